@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.functions import surrogate_key
-from lectern.plans import models, reports
+from lectern.operators import incremental as inc
+from lectern.plans import analytics, checks, models, reports, validation
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
 
@@ -181,3 +182,211 @@ def report_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful revenue per billing month and plan with its share of the total."""
     return reports.report_monthly_revenue(Warehouse(spark, data_dir).fct_transactions)
+
+
+# --------------------------------------------------------------- analytics
+
+def monthly_active_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct readers, sessions and pages per month."""
+    return analytics.monthly_active_readers(Sources(spark, data_dir).sessions)
+
+
+def daily_active_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distinct readers and the trailing seven-day distinct count."""
+    return analytics.daily_active_readers(Sources(spark, data_dir).sessions)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of signup cohorts."""
+    src = Sources(spark, data_dir)
+    return analytics.signup_cohort_retention(src.users, src.sessions)
+
+
+def subscription_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended subscriptions per month, plan and reason."""
+    return analytics.subscription_churn_by_month(Sources(spark, data_dir).subscriptions)
+
+
+def active_subscriptions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions active at 2024-12-31 23:59:59 per plan."""
+    return analytics.active_subscriptions_as_of(Sources(spark, data_dir).subscriptions)
+
+
+def monthly_recurring_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List-price MRR per month start and plan."""
+    return analytics.monthly_recurring_revenue(Sources(spark, data_dir).subscriptions)
+
+
+def payment_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rate per payment month and method."""
+    return analytics.payment_failure_rates(Sources(spark, data_dir).payments)
+
+
+def refund_rates_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collected and refunded amounts per plan."""
+    src = Sources(spark, data_dir)
+    return analytics.refund_rates_by_plan(src.payments, src.subscriptions)
+
+
+def genre_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per genre and month as a share of the month."""
+    src = Sources(spark, data_dir)
+    return analytics.genre_monthly_share(src.sessions, src.books)
+
+
+def author_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-author reach and ratings."""
+    w = Warehouse(spark, data_dir)
+    return analytics.author_performance(w.dim_authors, w.book_performance, w.src.sessions,
+                                        w.src.books, w.src.reviews)
+
+
+def language_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading per book language."""
+    src = Sources(spark, data_dir)
+    return analytics.language_engagement(src.sessions, src.books, src.lookup("languages"))
+
+
+def country_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading and revenue per user country."""
+    w = Warehouse(spark, data_dir)
+    return analytics.country_engagement(w.user_stats, w.src.lookup("country_codes"))
+
+
+def device_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, readers and minutes per day and device."""
+    return analytics.device_usage_by_day(Warehouse(spark, data_dir).fct_reading_sessions)
+
+
+def book_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-book reader funnel."""
+    return analytics.book_completion_funnel(Sources(spark, data_dir).sessions)
+
+
+def reading_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive reading days per user."""
+    return analytics.reading_streaks(Sources(spark, data_dir).sessions)
+
+
+def time_to_first_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from signup to first read per signup month."""
+    src = Sources(spark, data_dir)
+    return analytics.time_to_first_read(src.users, src.sessions)
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-book rating histogram."""
+    return analytics.rating_distribution(Sources(spark, data_dir).reviews)
+
+
+def revenue_by_country_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful payments per user country and currency."""
+    src = Sources(spark, data_dir)
+    return analytics.revenue_by_country_currency(src.payments, src.users)
+
+
+def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan changes between consecutive subscriptions."""
+    return analytics.plan_transitions(Sources(spark, data_dir).subscriptions)
+
+
+def new_book_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and readers in each book's first week."""
+    src = Sources(spark, data_dir)
+    return analytics.new_book_first_week(src.books, src.sessions)
+
+
+def session_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute boundaries per session and days since signup."""
+    src = Sources(spark, data_dir)
+    return analytics.session_minutes(src.sessions, src.users)
+
+
+def reviews_without_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews by users who never read the book."""
+    src = Sources(spark, data_dir)
+    return analytics.reviews_without_reading(src.reviews, src.sessions)
+
+
+def paid_subscriptions_without_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid-plan subscriptions with no payment."""
+    src = Sources(spark, data_dir)
+    return analytics.paid_subscriptions_without_payment(src.subscriptions, src.payments)
+
+
+# ----------------------------------------------------------------- checks
+
+_FEED_NAMES = list(schemas.FEEDS)
+
+
+def dq_unique_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids in each feed as delivered."""
+    src = Sources(spark, data_dir)
+    return checks.unique_report({n: src.raw(n) for n in _FEED_NAMES})
+
+
+def dq_not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every feed column."""
+    src = Sources(spark, data_dir)
+    return checks.not_null_report({n: src.raw(n) for n in _FEED_NAMES})
+
+
+def dq_accepted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the declared lists in the loaded tables."""
+    src = Sources(spark, data_dir)
+    return checks.accepted_values_report({n: src.loaded(n) for n in _FEED_NAMES})
+
+
+def dq_relationships_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan foreign keys in the loaded tables."""
+    src = Sources(spark, data_dir)
+    tables = {n: src.loaded(n) for n in _FEED_NAMES}
+    tables["genres"] = src.lookup("genres")
+    return checks.relationships_report(tables)
+
+
+def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All declared checks over the loaded and built tables."""
+    w = Warehouse(spark, data_dir)
+    tables = {n: w.src.loaded(n) for n in _FEED_NAMES}
+    tables.update({n: w.src.lookup(n) for n in schemas.LOOKUPS})
+    for n in ["dim_users", "dim_authors", "dim_books", "dim_date", "fct_reading_sessions",
+              "fct_reviews", "fct_transactions", "daily_book_stats", "daily_user_stats",
+              "book_performance", "user_stats"]:
+        tables[n] = getattr(w, n)
+    return checks.suite(tables)
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null dimension and calendar keys per fact."""
+    w = Warehouse(spark, data_dir)
+    specs = [("fct_reading_sessions", w.fct_reading_sessions,
+              ["user_sk", "book_sk", "start_date_fk"]),
+             ("fct_reviews", w.fct_reviews, ["user_sk", "book_sk", "created_at_date_fk"]),
+             ("fct_transactions", w.fct_transactions, ["user_sk", "start_date_sk"])]
+    from lectern.operators.quality import null_counts, union_all
+    return union_all([null_counts(df, cols).select(F.lit(name).alias("fact_name"),
+                                                   "column_name", "null_rows")
+                      for name, df, cols in specs])
+
+
+def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined session feed rows with their reasons."""
+    src = Sources(spark, data_dir)
+    _, bad = validation.split_sessions(src.feed("reading_sessions"), src.users, src.books)
+    return bad.select("session_id", "reasons")
+
+
+# ------------------------------------------------------ incremental reads
+
+def read_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users feed rows changed after 2024-06-30."""
+    return inc.after_cursor(Sources(spark, data_dir).feed("users"), "last_change_at",
+                            "2024-06-30")
+
+
+def sessions_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded sessions later than a target holding those before 2024-07-01."""
+    s = Sources(spark, data_dir).sessions
+    target = s.where(F.col("started_at") < F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
+    return inc.after_high_water(s, target, "started_at", "started_at")

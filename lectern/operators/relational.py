@@ -41,15 +41,14 @@ def share_of_total(df: DataFrame, measure: str, name: str,
     so no window collects a partition in one task."""
     if partition:
         tot = df.groupBy(*partition).agg(F.sum(measure).alias("_tot"))
-        cond = [df[p].eqNullSafe(tot[p]) for p in partition]
+        tot = tot.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(partition)], "_tot")
+        cond = [F.col(p).eqNullSafe(F.col(f"_p{i}")) for i, p in enumerate(partition)]
         joined = df.join(tot, cond, "left")
-        for p in partition:
-            joined = joined.drop(tot[p])
     else:
         tot = df.agg(F.sum(measure).alias("_tot"))
         joined = df.withColumn("_tot", tot.select("_tot").scalar())
     share = F.try_divide(F.col(measure).cast("double"), F.col("_tot").cast("double")) * F.lit(scale)
-    return joined.withColumn(name, share).drop("_tot")
+    return joined.select(*df.columns, share.alias(name))
 
 
 def mode_of(col: str) -> Column:

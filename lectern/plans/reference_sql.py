@@ -221,6 +221,232 @@ REPORT_MONTHLY_REVENUE_SQL = (
     + " AS pct_of_total_revenue, top_payment_method FROM rev "
     "ORDER BY month NULLS LAST, plan_type NULLS LAST")
 
+
+# ----------------------------------------------------------------- analytics
+
+_S = _with("reading_sessions")
+_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
+
+MONTHLY_ACTIVE_READERS_SQL = (
+    f"{_S} SELECT {_MONTH.format('started_at')} AS month, count(DISTINCT user_id) AS "
+    "active_readers, count(*) AS sessions, sum(pages_read) AS pages FROM "
+    "loaded_reading_sessions WHERE started_at IS NOT NULL GROUP BY 1")
+DAILY_ACTIVE_READERS_SQL = (
+    f"{_S}, ud AS (SELECT DISTINCT user_id, CAST(started_at AS DATE) AS day FROM "
+    "loaded_reading_sessions WHERE started_at IS NOT NULL AND user_id IS NOT NULL), "
+    "days AS (SELECT day, count(*) AS active_readers FROM ud GROUP BY day) "
+    "SELECT d.day, d.active_readers, (SELECT count(DISTINCT u.user_id) FROM ud u WHERE "
+    "u.day BETWEEN d.day - 6 AND d.day) AS weekly_readers FROM days d")
+SIGNUP_COHORT_RETENTION_SQL = (
+    f"{_with('users', 'reading_sessions')}, u AS (SELECT user_id, "
+    f"{_MONTH.format('signup_at')} AS cohort_month FROM loaded_users WHERE signup_at IS NOT "
+    "NULL), sz AS (SELECT cohort_month, count(*) AS cohort_size FROM u GROUP BY 1), "
+    f"a AS (SELECT DISTINCT user_id, {_MONTH.format('started_at')} AS m FROM "
+    "loaded_reading_sessions WHERE started_at IS NOT NULL AND user_id IS NOT NULL) "
+    "SELECT u.cohort_month, CAST(date_diff('month', u.cohort_month, a.m) AS INTEGER) AS "
+    "months_since_signup, sz.cohort_size, count(*) AS retained_users, "
+    "count(*) / sz.cohort_size AS retention_rate FROM a JOIN u ON a.user_id = u.user_id "
+    "JOIN sz ON u.cohort_month = sz.cohort_month WHERE a.m >= u.cohort_month "
+    "GROUP BY 1, 2, 3")
+SUBSCRIPTION_CHURN_BY_MONTH_SQL = (
+    f"{_with('subscriptions')} SELECT {_MONTH.format('ended_at')} AS month, plan_type, "
+    "cancel_reason, count(*) AS ended_subscriptions, count(DISTINCT user_id) AS ended_users "
+    "FROM loaded_subscriptions WHERE ended_at IS NOT NULL AND is_active = false "
+    "GROUP BY 1, 2, 3")
+ACTIVE_SUBSCRIPTIONS_AS_OF_SQL = (
+    f"{_with('subscriptions')} SELECT plan_type, count(*) AS active_subscriptions, "
+    "count(DISTINCT user_id) AS active_users, CAST(sum(CAST(price AS DECIMAL(18,2))) AS "
+    "DOUBLE) AS list_value FROM loaded_subscriptions WHERE started_at <= TIMESTAMP "
+    "'2024-12-31 23:59:59' AND (ended_at IS NULL OR ended_at > TIMESTAMP "
+    "'2024-12-31 23:59:59') GROUP BY 1")
+MONTHLY_RECURRING_REVENUE_SQL = (
+    f"{_with('subscriptions')}, months AS (SELECT CAST(unnest(generate_series(DATE "
+    "'2021-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS DATE) AS month) "
+    "SELECT m.month, s.plan_type, count(*) AS subscriptions, CAST(sum(CAST(s.price AS "
+    "DECIMAL(18,2))) AS DOUBLE) AS mrr FROM months m JOIN loaded_subscriptions s ON "
+    "s.started_at <= CAST(m.month AS TIMESTAMP) AND (s.ended_at IS NULL OR s.ended_at > "
+    "CAST(m.month AS TIMESTAMP)) GROUP BY 1, 2")
+PAYMENT_FAILURE_RATES_SQL = (
+    f"{_with('payments')} SELECT {_MONTH.format('paid_at')} AS month, payment_method, "
+    "count(*) AS attempts, count(CASE WHEN status = 'failed' THEN 1 END) AS failed, "
+    "count(CASE WHEN status = 'failed' THEN 1 END) / count(*) AS failure_rate "
+    "FROM loaded_payments WHERE paid_at IS NOT NULL GROUP BY 1, 2")
+REFUND_RATES_BY_PLAN_SQL = (
+    f"{_with('payments', 'subscriptions')}, g AS (SELECT s.plan_type, coalesce(sum(CASE "
+    "WHEN p.status = 'success' THEN CAST(p.amount AS DECIMAL(18,2)) END), 0) AS c, "
+    "coalesce(sum(CASE WHEN p.status = 'refunded' THEN CAST(p.amount AS DECIMAL(18,2)) "
+    "END), 0) AS r FROM loaded_payments p JOIN loaded_subscriptions s ON p.subscription_id "
+    "= s.subscription_id GROUP BY 1) SELECT plan_type, CAST(c AS DOUBLE) AS collected, "
+    "CAST(r AS DOUBLE) AS refunded, CAST(r AS DOUBLE) / nullif(CAST(c + r AS DOUBLE), 0) "
+    "AS refund_share FROM g")
+GENRE_MONTHLY_SHARE_SQL = (
+    f"{_with('reading_sessions', 'books')}, g AS (SELECT "
+    f"{_MONTH.format('s.started_at')} AS month, b.genre_id, count(*) AS sessions, "
+    "count(DISTINCT s.user_id) AS readers FROM loaded_reading_sessions s LEFT JOIN "
+    "loaded_books b ON s.book_id = b.book_id WHERE s.started_at IS NOT NULL GROUP BY 1, 2) "
+    "SELECT month, genre_id, sessions, readers, sessions / sum(sessions) OVER "
+    "(PARTITION BY month) * 100 AS share_pct FROM g")
+AUTHOR_PERFORMANCE_SQL = (
+    f"{WAREHOUSE}, {BOOK_PERFORMANCE} SELECT a.author_id, a.name, (SELECT count(*) FROM "
+    "loaded_books b WHERE b.author_id = a.author_id) AS total_books, "
+    "(SELECT count(DISTINCT s.user_id) FROM loaded_reading_sessions s JOIN loaded_books b "
+    "ON s.book_id = b.book_id WHERE b.author_id = a.author_id) AS readers, "
+    "coalesce((SELECT sum(total_sessions) FROM book_performance bp WHERE bp.author_id = "
+    "a.author_id), 0) AS sessions, coalesce((SELECT sum(total_reviews) FROM "
+    "book_performance bp WHERE bp.author_id = a.author_id), 0) AS reviews, "
+    "(SELECT avg(r.rating) FROM loaded_reviews r JOIN loaded_books b ON r.book_id = "
+    "b.book_id WHERE b.author_id = a.author_id) AS avg_rating FROM loaded_authors a")
+LANGUAGE_ENGAGEMENT_SQL = (
+    f"{_with('reading_sessions', 'books')} SELECT b.language_code, "
+    "(SELECT language_name FROM languages l WHERE l.language_code = b.language_code) AS "
+    "language_name, count(DISTINCT s.book_id) AS books_read, count(DISTINCT s.user_id) AS "
+    "readers, count(*) AS sessions, sum(s.pages_read) AS pages FROM "
+    "loaded_reading_sessions s LEFT JOIN loaded_books b ON s.book_id = b.book_id "
+    "GROUP BY b.language_code")
+COUNTRY_ENGAGEMENT_SQL = (
+    f"{WAREHOUSE}, {USER_STATS} SELECT u.country_code, (SELECT continent FROM "
+    "country_codes c WHERE c.country_code = u.country_code) AS continent, count(*) AS "
+    "users, count(CASE WHEN u.is_active THEN 1 END) AS active_users, sum(total_sessions) "
+    "AS sessions, sum(total_pages_read) AS pages, CAST(sum(CAST(lifetime_payments AS "
+    "DECIMAL(18,2))) AS DOUBLE) AS lifetime_payments, avg(books_completed) AS "
+    "avg_books_completed FROM user_stats u GROUP BY u.country_code")
+DEVICE_USAGE_BY_DAY_SQL = (
+    f"{WAREHOUSE}, g AS (SELECT CAST(started_at AS DATE) AS day, device_type, count(*) AS "
+    "sessions, count(DISTINCT user_sk) AS readers, sum(session_duration_min) AS minutes "
+    "FROM fct_reading_sessions WHERE started_at IS NOT NULL GROUP BY 1, 2) SELECT *, "
+    "sessions / sum(sessions) OVER (PARTITION BY day) * 100 AS share_pct FROM g")
+BOOK_COMPLETION_FUNNEL_SQL = (
+    f"{_S}, p AS (SELECT book_id, user_id, max(completion_pct) AS best, "
+    "bool_or(completion_pct = 100) AS done FROM loaded_reading_sessions WHERE user_id IS "
+    "NOT NULL AND book_id IS NOT NULL GROUP BY 1, 2) SELECT book_id, count(*) AS started, "
+    "count(CASE WHEN best >= 25 THEN 1 END) AS past_25, count(CASE WHEN best >= 50 THEN 1 "
+    "END) AS past_50, count(CASE WHEN best >= 75 THEN 1 END) AS past_75, count(CASE WHEN "
+    "done THEN 1 END) AS finished FROM p GROUP BY book_id")
+READING_STREAKS_SQL = (
+    f"{_S}, d AS (SELECT user_id, CAST(started_at AS DATE) AS day, count(*) AS n FROM "
+    "loaded_reading_sessions WHERE user_id IS NOT NULL AND started_at IS NOT NULL "
+    "GROUP BY 1, 2), g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id "
+    "ORDER BY day) AS INTEGER) AS grp FROM d) SELECT user_id, min(day) AS streak_start, "
+    "max(day) AS streak_end, CAST(count(*) AS INTEGER) AS days, sum(n) AS sessions "
+    "FROM g GROUP BY user_id, grp")
+TIME_TO_FIRST_READ_SQL = (
+    f"{_with('users', 'reading_sessions')}, u AS (SELECT user_id, signup_at FROM "
+    "loaded_users WHERE signup_at IS NOT NULL), f AS (SELECT u.user_id, min(s.started_at) "
+    "AS fr FROM u JOIN loaded_reading_sessions s ON s.user_id = u.user_id AND "
+    "s.started_at >= u.signup_at GROUP BY 1), x AS (SELECT "
+    f"{_MONTH.format('u.signup_at')} AS signup_month, CAST(CAST(f.fr AS DATE) - "
+    "CAST(u.signup_at AS DATE) AS BIGINT) AS d FROM u LEFT JOIN f ON u.user_id = "
+    "f.user_id) SELECT signup_month, count(*) AS signups, count(d) AS readers, "
+    "CAST(quantile_disc(d, 0.5) AS BIGINT) AS median_days, count(CASE WHEN d <= 7 THEN 1 "
+    "END) AS within_7_days FROM x GROUP BY 1")
+RATING_DISTRIBUTION_SQL = (
+    f"{_with('reviews')}, g AS (SELECT book_id, rating, count(*) AS reviews FROM "
+    "loaded_reviews WHERE book_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2) "
+    "SELECT *, reviews / sum(reviews) OVER (PARTITION BY book_id) AS share FROM g")
+REVENUE_BY_COUNTRY_CURRENCY_SQL = (
+    f"{_with('payments', 'users')} SELECT u.country_code, p.currency, count(*) AS "
+    "payments, count(DISTINCT p.user_id) AS payers, CAST(sum(CAST(p.amount AS "
+    "DECIMAL(18,2))) AS DOUBLE) AS amount FROM loaded_payments p LEFT JOIN loaded_users u "
+    "ON p.user_id = u.user_id WHERE p.status = 'success' GROUP BY 1, 2")
+PLAN_TRANSITIONS_SQL = (
+    f"{_with('subscriptions')}, o AS (SELECT user_id, lag(plan_type) OVER (PARTITION BY "
+    "user_id ORDER BY started_at, subscription_id) AS from_plan, plan_type AS to_plan, "
+    "row_number() OVER (PARTITION BY user_id ORDER BY started_at, subscription_id) AS n "
+    "FROM loaded_subscriptions WHERE user_id IS NOT NULL AND started_at IS NOT NULL) "
+    "SELECT from_plan, to_plan, count(*) AS transitions, count(DISTINCT user_id) AS users "
+    "FROM o WHERE n > 1 GROUP BY 1, 2")
+NEW_BOOK_FIRST_WEEK_SQL = (
+    f"{_with('books', 'reading_sessions')} SELECT b.book_id, b.added_to_platform_at, "
+    "count(s.session_id) AS sessions, count(DISTINCT s.user_id) AS readers FROM "
+    "loaded_books b LEFT JOIN loaded_reading_sessions s ON s.book_id = b.book_id AND "
+    "s.started_at >= CAST(b.added_to_platform_at AS TIMESTAMP) AND s.started_at < "
+    "CAST(b.added_to_platform_at + 7 AS TIMESTAMP) WHERE b.added_to_platform_at IS NOT "
+    "NULL GROUP BY 1, 2")
+SESSION_MINUTES_SQL = (
+    f"{_with('reading_sessions', 'users')} SELECT s.session_id, "
+    + _minutes("s.started_at", "s.ended_at") + " AS minutes, CAST(CAST(s.started_at AS "
+    "DATE) - CAST(u.signup_at AS DATE) AS BIGINT) AS days_since_signup FROM "
+    "loaded_reading_sessions s LEFT JOIN loaded_users u ON s.user_id = u.user_id")
+REVIEWS_WITHOUT_READING_SQL = (
+    f"{_with('reviews', 'reading_sessions')} SELECT r.review_id, r.user_id, r.book_id, "
+    "r.is_verified_reader FROM loaded_reviews r WHERE r.user_id IS NOT NULL AND r.book_id "
+    "IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded_reading_sessions s WHERE s.user_id = "
+    "r.user_id AND s.book_id = r.book_id)")
+PAID_SUBSCRIPTIONS_WITHOUT_PAYMENT_SQL = (
+    f"{_with('subscriptions', 'payments')} SELECT subscription_id, user_id, plan_type, "
+    "started_at, is_active FROM loaded_subscriptions s WHERE plan_type IN ('basic', "
+    "'premium') AND NOT EXISTS (SELECT 1 FROM loaded_payments p WHERE p.subscription_id = "
+    "s.subscription_id)")
+READ_CHANGED_ROWS_SQL = (
+    "SELECT " + ", ".join(schemas.FEEDS["users"].columns) + " FROM users WHERE "
+    "last_change_at > DATE '2024-06-30'")
+SESSIONS_AFTER_HIGH_WATER_SQL = (
+    f"{_S} SELECT * FROM loaded_reading_sessions WHERE started_at > (SELECT "
+    "max(started_at) FROM loaded_reading_sessions WHERE started_at < TIMESTAMP "
+    "'2024-07-01 00:00:00') OR (SELECT max(started_at) FROM loaded_reading_sessions WHERE "
+    "started_at < TIMESTAMP '2024-07-01 00:00:00') IS NULL")
+
+# ------------------------------------------------------------------ checks
+
+_FEED_KEYS = {n: s.key for n, s in schemas.FEEDS.items()}
+
+DQ_UNIQUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST({k} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM {n} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for n, k in _FEED_KEYS.items())
+_RAW_COLUMNS = {n: s.columns + (["genre", "language"] if n == "books" else [])
+                for n, s in schemas.FEEDS.items()}
+DQ_NOT_NULL_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_rows, "
+    f"count(*) AS total_rows FROM {n}" for n, cols in _RAW_COLUMNS.items() for c in cols)
+_ACCEPTED = [
+    ("authors", "nationality", "'RU','KR','CL','AT','AR','BR','PL','EG','DE','UA','ES',"
+     "'SG','US','NZ','NL','IN','CA','FR','MX','ZA','NG','IT'"),
+    ("users", "device_type", "'mobile','desktop','tablet','e-reader'"),
+    ("subscriptions", "plan_type", "'free','basic','premium'"),
+    ("payments", "status", "'success','failed','refunded'"),
+    ("reviews", "rating", "1,2,3,4,5"),
+]
+DQ_ACCEPTED_VALUES_REPORT_SQL = ALL_LOADS + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS bad_value, "
+    f"count(*) AS bad_rows FROM loaded_{t} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) "
+    f"GROUP BY {c}" for t, c, vals in _ACCEPTED)
+_RELS = [("books", "author_id", "loaded_authors", "author_id"),
+         ("books", "genre_id", "genres", "genre_id"),
+         ("subscriptions", "user_id", "loaded_users", "user_id"),
+         ("payments", "user_id", "loaded_users", "user_id"),
+         ("reading_sessions", "user_id", "loaded_users", "user_id"),
+         ("reviews", "user_id", "loaded_users", "user_id"),
+         ("payments", "subscription_id", "loaded_subscriptions", "subscription_id"),
+         ("reading_sessions", "book_id", "loaded_books", "book_id"),
+         ("reviews", "book_id", "loaded_books", "book_id")]
+DQ_RELATIONSHIPS_REPORT_SQL = ALL_LOADS + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS child_table, '{c}' AS child_column, CAST({c} AS VARCHAR) AS "
+    f"orphan_value, count(*) AS orphan_rows FROM loaded_{t} x WHERE {c} IS NOT NULL AND NOT "
+    f"EXISTS (SELECT 1 FROM {p} y WHERE y.{f} = x.{c}) GROUP BY {c}"
+    for t, c, p, f in _RELS)
+ORPHAN_FACT_KEYS_SQL = WAREHOUSE + " " + " UNION ALL ".join(
+    f"SELECT '{t}' AS fact_name, '{c}' AS column_name, count(*) - count({c}) AS null_rows "
+    f"FROM {t}" for t, cols in [
+        ("fct_reading_sessions", ["user_sk", "book_sk", "start_date_fk"]),
+        ("fct_reviews", ["user_sk", "book_sk", "created_at_date_fk"]),
+        ("fct_transactions", ["user_sk", "start_date_sk"])] for c in cols)
+VALIDATE_SESSIONS_SQL = (
+    f"{_with('users', 'books')}, r AS (SELECT s.session_id, list_sort(list_distinct("
+    "list_filter([CASE WHEN s.user_id IS NULL THEN 'null_user' END, CASE WHEN s.user_id IS "
+    "NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded_users u WHERE u.user_id = s.user_id) "
+    "THEN 'unknown_user' END, CASE WHEN s.book_id IS NULL THEN 'null_book' END, CASE WHEN "
+    "s.book_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded_books b WHERE b.book_id = "
+    "s.book_id) THEN 'unknown_book' END, CASE WHEN s.ended_at IS NULL THEN 'open' END, "
+    "CASE WHEN s.ended_at < s.started_at THEN 'negative_duration' END, CASE WHEN "
+    "s.pages_read IS NULL OR s.pages_read < 0 THEN 'bad_pages' END, CASE WHEN "
+    "s.completion_pct IS NULL OR s.completion_pct < 0 OR s.completion_pct > 100 THEN "
+    "'bad_completion' END, CASE WHEN s.device_type IS NOT NULL AND s.device_type NOT IN "
+    "('mobile','desktop','tablet','e-reader') THEN 'bad_device' END, CASE WHEN "
+    "CAST(s.started_at AS DATE) NOT BETWEEN DATE '2019-01-01' AND DATE '2030-12-31' THEN "
+    "'outside_calendar' END], lambda x: x IS NOT NULL))) AS reasons FROM reading_sessions s) "
+    "SELECT session_id, reasons FROM r WHERE len(reasons) > 0")
+
 ORACLE_SQL: dict[str, str] = {
     **LOAD_SQL,
     "conform_books": CONFORM_BOOKS_SQL,
@@ -241,4 +467,35 @@ ORACLE_SQL: dict[str, str] = {
     "report_top_users": REPORT_TOP_USERS_SQL,
     "report_genres": REPORT_GENRES_SQL,
     "report_monthly_revenue": REPORT_MONTHLY_REVENUE_SQL,
+    "monthly_active_readers": MONTHLY_ACTIVE_READERS_SQL,
+    "daily_active_readers": DAILY_ACTIVE_READERS_SQL,
+    "signup_cohort_retention": SIGNUP_COHORT_RETENTION_SQL,
+    "subscription_churn_by_month": SUBSCRIPTION_CHURN_BY_MONTH_SQL,
+    "active_subscriptions_as_of": ACTIVE_SUBSCRIPTIONS_AS_OF_SQL,
+    "monthly_recurring_revenue": MONTHLY_RECURRING_REVENUE_SQL,
+    "payment_failure_rates": PAYMENT_FAILURE_RATES_SQL,
+    "refund_rates_by_plan": REFUND_RATES_BY_PLAN_SQL,
+    "genre_monthly_share": GENRE_MONTHLY_SHARE_SQL,
+    "author_performance": AUTHOR_PERFORMANCE_SQL,
+    "language_engagement": LANGUAGE_ENGAGEMENT_SQL,
+    "country_engagement": COUNTRY_ENGAGEMENT_SQL,
+    "device_usage_by_day": DEVICE_USAGE_BY_DAY_SQL,
+    "book_completion_funnel": BOOK_COMPLETION_FUNNEL_SQL,
+    "reading_streaks": READING_STREAKS_SQL,
+    "time_to_first_read": TIME_TO_FIRST_READ_SQL,
+    "rating_distribution": RATING_DISTRIBUTION_SQL,
+    "revenue_by_country_currency": REVENUE_BY_COUNTRY_CURRENCY_SQL,
+    "plan_transitions": PLAN_TRANSITIONS_SQL,
+    "new_book_first_week": NEW_BOOK_FIRST_WEEK_SQL,
+    "session_minutes": SESSION_MINUTES_SQL,
+    "reviews_without_reading": REVIEWS_WITHOUT_READING_SQL,
+    "paid_subscriptions_without_payment": PAID_SUBSCRIPTIONS_WITHOUT_PAYMENT_SQL,
+    "read_changed_rows": READ_CHANGED_ROWS_SQL,
+    "sessions_after_high_water": SESSIONS_AFTER_HIGH_WATER_SQL,
+    "dq_unique_report": DQ_UNIQUE_REPORT_SQL,
+    "dq_not_null_report": DQ_NOT_NULL_REPORT_SQL,
+    "dq_accepted_values_report": DQ_ACCEPTED_VALUES_REPORT_SQL,
+    "dq_relationships_report": DQ_RELATIONSHIPS_REPORT_SQL,
+    "orphan_fact_keys": ORPHAN_FACT_KEYS_SQL,
+    "validate_sessions": VALIDATE_SESSIONS_SQL,
 }
