@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
-from lectern.plans import analytics, checks, models, reports, validation
+from lectern.config import scratch_folder
+from lectern.plans import analytics, checks, models, refresh, reports, validation
+from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
 
@@ -390,3 +392,41 @@ def sessions_after_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Sources(spark, data_dir).sessions
     target = s.where(F.col("started_at") < F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
     return inc.after_high_water(s, target, "started_at", "started_at")
+
+
+# ------------------------------------------------- stored warehouse jobs
+
+def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, scratch_folder(spark, purpose))
+
+
+def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed raw tables in a new warehouse folder; list their columns."""
+    return refresh.create_raw_tables(spark, _fresh_store(spark, "raw-tables"))
+
+
+def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the four lookups into a new warehouse folder; list their keys."""
+    src = Sources(spark, data_dir)
+    return refresh.load_seeds(spark, src.lookup, _fresh_store(spark, "seeds"))
+
+
+def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all seven feeds into a new warehouse folder; return saved cursors."""
+    src = Sources(spark, data_dir)
+    return refresh.load_all(spark, src.feed, _fresh_store(spark, "cursors"))
+
+
+def refresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First daily refresh into a new warehouse folder; rows per written table."""
+    src = Sources(spark, data_dir)
+    return refresh.refresh_daily(spark, src.feed, src.lookup, _fresh_store(spark, "daily"))
+
+
+def refresh_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily then hourly refresh into a new warehouse folder; rows per table
+    written by the hourly job."""
+    src = Sources(spark, data_dir)
+    store = _fresh_store(spark, "hourly")
+    refresh.refresh_daily(spark, src.feed, src.lookup, store)
+    return refresh.refresh_hourly(spark, src.feed, store)

@@ -145,7 +145,7 @@ def insert_new(target: DataFrame, batch: DataFrame, key: str, cursor: str) -> Da
 
 def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Source rows whose key is absent from the target (merge by key)."""
-    return source.join(target.select(key), key, "left_anti")
+    return source.join(target.select(key), key, "left_anti").select(*source.columns)
 
 
 def after_high_water(source: DataFrame, target: DataFrame, source_col: str,
@@ -165,4 +165,5 @@ def replace_keys(target: DataFrame, fresh: DataFrame, key: str | list[str]) -> D
     all of ``fresh``, so one key may own several rows."""
     keys = [key] if isinstance(key, str) else list(key)
     touched = fresh.select(*keys).distinct()
-    return target.join(touched, keys, "left_anti").unionByName(fresh.select(*target.columns))
+    kept = target.join(touched, keys, "left_anti").select(*target.columns)
+    return kept.unionByName(fresh.select(*target.columns))

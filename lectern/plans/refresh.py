@@ -104,6 +104,31 @@ def extend_insert_fact(store: TableStore, name: str, key: str, built: DataFrame,
     return fresh.drop(DATE_PART)
 
 
+def repair_fact_keys(store: TableStore, name: str, id_col: str, key_cols: list[str],
+                     built: DataFrame, date_col: str) -> DataFrame:
+    """Rebuild stored fact rows whose dimension keys were NULL when written but
+    resolve now (a user or book that arrived later). Only those rows are
+    rebuilt; the fact is rewritten only when there is something to repair.
+    Returns the repaired rows."""
+    stored = _fact(store, name)
+    missing = F.lit(False)
+    for k in key_cols:
+        missing = missing | F.col(k).isNull()
+    holes = stored.where(missing).select(id_col, *[F.col(k).alias(f"_old_{k}")
+                                                   for k in key_cols])
+    now = built.join(holes, id_col)
+    resolved = F.lit(False)
+    for k in key_cols:
+        resolved = resolved | (F.col(f"_old_{k}").isNull() & F.col(k).isNotNull())
+    fixed = (now.where(resolved).select(*built.columns)
+             .withColumn(DATE_PART, F.to_date(date_col)).checkpoint(eager=True))
+    if not fixed.isEmpty():
+        current = store.read(name)
+        kept = current.join(fixed.select(id_col), id_col, "left_anti").select(*current.columns)
+        store.write(name, kept.unionByName(fixed), partition_by=[DATE_PART])
+    return fixed.drop(DATE_PART)
+
+
 def replace_transactions(spark: SparkSession, store: TableStore, subscriptions: DataFrame,
                          payments: DataFrame, dim_users_df: DataFrame,
                          changed_ids: DataFrame | None) -> None:
@@ -134,7 +159,7 @@ def recompute_days(store: TableStore, name: str, builder, fact: DataFrame,
     fresh = builder(fact_days)
     current = store.read(name)
     kept = current.join(days, current["session_date"].eqNullSafe(days["session_date"]),
-                        "left_anti")
+                        "left_anti").select(*current.columns)
     store.write(name, kept.unionByName(fresh))
 
 
@@ -160,18 +185,29 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     fact_sessions = models.fct_reading_sessions(sessions, dim_users_df, dim_books_df)
     new_sessions = extend_insert_fact(store, "fct_reading_sessions", "session_id",
                                       fact_sessions, "started_at")
-    new_reviews_built = models.fct_reviews(reviews, dim_users_df, dim_books_df)
-    extend_insert_fact(store, "fct_reviews", "review_id", new_reviews_built, "created_at")
+    repaired = repair_fact_keys(store, "fct_reading_sessions", "session_id",
+                                ["user_sk", "book_sk"], fact_sessions, "started_at")
+    reviews_built = models.fct_reviews(reviews, dim_users_df, dim_books_df)
+    extend_insert_fact(store, "fct_reviews", "review_id", reviews_built, "created_at")
+    repair_fact_keys(store, "fct_reviews", "review_id", ["user_sk", "book_sk"],
+                     reviews_built, "created_at")
 
     # subscriptions whose raw row or payments changed since the fact was built
     seen = store.read_cursor("fct_transactions.subscriptions")
     seen_pay = store.read_cursor("fct_transactions.payments")
     changed = None
     if seen is not None and seen_pay is not None:
+        # subscriptions written with an unknown user whose user is now known
+        late_users = (store.read("fct_transactions").where(F.col("user_sk").isNull())
+                      .select("subscription_id")
+                      .join(subscriptions.select("subscription_id", "user_id"), "subscription_id")
+                      .join(dim_users_df.select("user_id"), "user_id", "left_semi")
+                      .select("subscription_id"))
         changed = (inc.after_cursor(subscriptions, "last_change_at", seen, inclusive=True)
                    .select("subscription_id")
                    .unionByName(inc.after_cursor(payments, "last_change_at", seen_pay,
-                                                 inclusive=True).select("subscription_id")))
+                                                 inclusive=True).select("subscription_id"))
+                   .unionByName(late_users))
     sub_top = subscriptions.agg(F.max("last_change_at")).collect()[0][0]
     pay_top = payments.agg(F.max("last_change_at")).collect()[0][0]
     replace_transactions(spark, store, subscriptions, payments, dim_users_df, changed)
@@ -179,7 +215,8 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     store.save_cursor("fct_transactions.payments", pay_top)
 
     fact = _fact(store, "fct_reading_sessions")
-    touched = new_sessions.select(F.to_date("started_at").alias("session_date"))
+    touched = (new_sessions.select(F.to_date("started_at").alias("session_date"))
+               .unionByName(repaired.select(F.to_date("started_at").alias("session_date"))))
     recompute_days(store, "daily_book_stats", models.daily_book_stats, fact, touched)
     recompute_days(store, "daily_user_stats", models.daily_user_stats, fact, touched)
 
@@ -195,3 +232,42 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
         "dim_users", "dim_books", "subscriptions", "users", "books"]}
     store.write("check_report_hourly", checks.suite(tables))
     return _counts(spark, written)
+
+
+def create_raw_tables(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Create the seven typed raw tables where absent (existing ones keep their
+    rows) and list their declared columns: table_name, column_name, position,
+    data_type."""
+    rows = []
+    for name, spec in schemas.FEEDS.items():
+        store.create_if_absent(name, spec.schema)
+        for i, f in enumerate(store.read(name).schema.fields, start=1):
+            rows.append((name, f.name, i, f.dataType.simpleString()))
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string")
+
+
+def load_seeds(spark: SparkSession, lookups: FeedReader, store: TableStore) -> DataFrame:
+    """Overwrite the four lookup tables with their typed input and list every
+    loaded key: table_name, key_value."""
+    parts = []
+    for name, schema in schemas.LOOKUPS.items():
+        store.write(name, lookups(name))
+        first = schema.fields[0].name
+        parts.append(store.read(name).select(F.lit(name).alias("table_name"),
+                                             F.col(first).cast("string").alias("key_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_all(spark: SparkSession, feeds: FeedReader, store: TableStore) -> DataFrame:
+    """Load every raw feed from its saved cursor and return the saved cursors:
+    table_name, cursor (dates at midnight)."""
+    rows = []
+    for name, spec in schemas.FEEDS.items():
+        load_feed(spark, store, feeds(name), spec)
+        saved = store.read_cursor(name)
+        rows.append((name, dt.datetime.fromisoformat(saved) if saved else None))
+    return spark.createDataFrame(rows, "table_name string, cursor timestamp_ntz")
