@@ -81,6 +81,32 @@ def collapse_upserts(batch: DataFrame, key: str, cursor: str,
     return g.select(*cols)
 
 
+def extreme_versions(versions: DataFrame, key: str, cursor: str) -> DataFrame:
+    """At most two full rows per key: the version standing for the earliest
+    cursor and the one standing for the latest (one row when they coincide).
+
+    ``collapse_upserts`` of these rows equals ``collapse_upserts`` of all the
+    versions, and extremes of a union are extremes of the parts' extremes, so
+    keeping only these makes later merges exact whatever order versions arrive
+    in, and replaying a batch changes nothing.
+    """
+    cols = versions.columns
+    others = _other_cols(versions, key, cursor)
+    g = versions.groupBy(key).agg(
+        F.max(F.struct((-cursor_order(versions, cursor)).alias("_o"),
+                       *[F.col(c) for c in others], F.col(cursor).alias("_c"))).alias("_f"),
+        F.max(F.struct(F.col(cursor).alias("_o"), *[F.col(c) for c in others])).alias("_l"))
+
+    def row(side: str, cursor_field: str) -> Column:
+        return F.struct(*[F.col(key).alias(key) if c == key
+                          else F.col(f"{side}.{cursor_field}").alias(c) if c == cursor
+                          else F.col(f"{side}.{c}").alias(c) for c in cols])
+
+    both = F.array_distinct(F.array(row("_f", "_c"), row("_l", "_o")))
+    return g.select(F.explode(both).alias("_v")).select(*[F.col(f"_v.{c}").alias(c)
+                                                          for c in cols])
+
+
 def collapse_inserts(batch: DataFrame, key: str, cursor: str) -> DataFrame:
     """One row per key: the version with the earliest cursor; among ties the
     smallest by the remaining columns (table order, NULL smallest)."""

@@ -69,8 +69,59 @@ def relationships_report(tables: dict[str, DataFrame]) -> DataFrame:
         for child, col, parent, field in RELATIONSHIP_CHECKS])
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+KEYS = {"authors": "author_id", "books": "book_id", "users": "user_id",
+        "subscriptions": "subscription_id", "payments": "payment_id",
+        "reading_sessions": "session_id", "reviews": "review_id",
+        "genres": "genre_id", "languages": "language_code",
+        "country_codes": "country_code", "subscription_types": "plan_type",
+        "dim_users": "user_sk", "dim_authors": "author_sk", "dim_books": "book_sk",
+        "dim_date": "date_key", "fct_reading_sessions": "session_sk",
+        "fct_reviews": "review_sk", "fct_transactions": "transaction_sk",
+        "daily_book_stats": "book_dstat_sk", "daily_user_stats": "user_dstat_sk",
+        "book_performance": "book_sk", "user_stats": "user_sk"}
+
+NOT_NULL = {
+    "fct_reading_sessions": ["user_sk", "book_sk", "start_date_fk", "started_at"],
+    "fct_reviews": ["user_sk", "book_sk", "created_at_date_fk", "rating"],
+    "fct_transactions": ["subscription_id", "user_sk", "start_date_sk", "payment_status"],
+    "dim_books": ["author_id", "genre_id", "title"],
+    "dim_users": ["email", "country_code", "signup_at"],
+}
+
+MART_VALUE_CHECKS = [
+    ("fct_transactions", "payment_status", PAYMENT_STATUSES + ["free"]),
+    ("fct_reading_sessions", "device_type", DEVICE_TYPES),
+    ("fct_transactions", "plan_type", PLAN_TYPES),
+]
+
+FACT_REFERENCES = [
+    ("fct_reading_sessions", "user_sk", "dim_users", "user_sk"),
+    ("fct_reading_sessions", "book_sk", "dim_books", "book_sk"),
+    ("fct_reviews", "user_sk", "dim_users", "user_sk"),
+    ("fct_reviews", "book_sk", "dim_books", "book_sk"),
+    ("fct_transactions", "user_sk", "dim_users", "user_sk"),
+]
+
+_OUT = ["table_name", "column_name", "check_name", "failures"]
+
+
+def _row_checks(table: str, df: DataFrame) -> DataFrame | None:
+    """Not-null and accepted-value checks of one table in a single pass."""
+    checks_: list[tuple[str, str, "F.Column"]] = []
+    key = KEYS.get(table)
+    for c in ([key] if key else []) + NOT_NULL.get(table, []):
+        checks_.append((c, "not_null", F.count_if(F.col(c).isNull())))
+    for t, c, vals in ACCEPTED_VALUE_CHECKS + MART_VALUE_CHECKS:
+        if t == table:
+            allowed = [v for v in vals if v is not None]
+            checks_.append((c, "accepted_values",
+                            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(allowed))))
+    if not checks_:
+        return None
+    row = df.agg(*[agg.alias(f"_c{i}") for i, (_, _, agg) in enumerate(checks_)])
+    stack = ", ".join(f"'{c}', '{name}', _c{i}" for i, (c, name, _) in enumerate(checks_))
+    return row.selectExpr(f"'{table}' AS table_name",
+                          f"stack({len(checks_)}, {stack}) AS (column_name, check_name, failures)")
 
 
 def suite(tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,70 +129,27 @@ def suite(tables: dict[str, DataFrame]) -> DataFrame:
     column and check with the number of failing rows (0 when it passes).
 
     ``tables`` holds the loaded raw tables, the lookups and whichever built
-    tables are present (dim_*, fct_*, daily_*, book_performance, user_stats).
+    tables are present. Not-null and accepted-value checks of a table share one
+    aggregation; uniqueness is one grouped count per key; relationships are
+    anti joins of per-value counts.
     """
     rows: list[DataFrame] = []
-
-    def add(table: str, column: str, check: str, failures: DataFrame) -> None:
-        rows.append(failures.select(F.lit(table).alias("table_name"),
-                                    F.lit(column).alias("column_name"),
-                                    F.lit(check).alias("check_name"),
-                                    F.col("failures").cast("bigint")))
-
-    keys = {"authors": "author_id", "books": "book_id", "users": "user_id",
-            "subscriptions": "subscription_id", "payments": "payment_id",
-            "reading_sessions": "session_id", "reviews": "review_id",
-            "genres": "genre_id", "languages": "language_code",
-            "country_codes": "country_code", "subscription_types": "plan_type",
-            "dim_users": "user_sk", "dim_authors": "author_sk", "dim_books": "book_sk",
-            "dim_date": "date_key", "fct_reading_sessions": "session_sk",
-            "fct_reviews": "review_sk", "fct_transactions": "transaction_sk",
-            "daily_book_stats": "book_dstat_sk", "daily_user_stats": "user_dstat_sk",
-            "book_performance": "book_sk", "user_stats": "user_sk"}
-    for t, k in keys.items():
-        if t not in tables:
-            continue
-        df = tables[t]
-        add(t, k, "unique", q.duplicates(df, k).agg(
-            F.coalesce(F.sum("occurrences"), F.lit(0)).alias("failures")))
-        add(t, k, "not_null", _count(q.null_rows(df, k)))
-    not_null = {
-        "fct_reading_sessions": ["user_sk", "book_sk", "start_date_fk", "started_at"],
-        "fct_reviews": ["user_sk", "book_sk", "created_at_date_fk", "rating"],
-        "fct_transactions": ["subscription_id", "user_sk", "start_date_sk", "payment_status"],
-        "dim_books": ["author_id", "genre_id", "title"],
-        "dim_users": ["email", "country_code", "signup_at"],
-    }
-    for t, cols in not_null.items():
-        if t in tables:
-            for c in cols:
-                add(t, c, "not_null", _count(q.null_rows(tables[t], c)))
-    for t, c, vals in ACCEPTED_VALUE_CHECKS:
-        if t in tables:
-            add(t, c, "accepted_values",
-                q.not_accepted(tables[t], c, vals).agg(
-                    F.coalesce(F.sum("bad_rows"), F.lit(0)).alias("failures")))
-    extra_values = [("fct_transactions", "payment_status", PAYMENT_STATUSES + ["free"]),
-                    ("fct_reading_sessions", "device_type", DEVICE_TYPES),
-                    ("fct_transactions", "plan_type", PLAN_TYPES)]
-    for t, c, vals in extra_values:
-        if t in tables:
-            add(t, c, "accepted_values",
-                q.not_accepted(tables[t], c, vals).agg(
-                    F.coalesce(F.sum("bad_rows"), F.lit(0)).alias("failures")))
-    for child, col, parent, field in RELATIONSHIP_CHECKS:
-        if child in tables and parent in tables:
-            add(child, col, f"relationships:{parent}.{field}",
-                q.orphans(tables[child], col, tables[parent], field).agg(
-                    F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")))
-    fact_refs = [("fct_reading_sessions", "user_sk", "dim_users", "user_sk"),
-                 ("fct_reading_sessions", "book_sk", "dim_books", "book_sk"),
-                 ("fct_reviews", "user_sk", "dim_users", "user_sk"),
-                 ("fct_reviews", "book_sk", "dim_books", "book_sk"),
-                 ("fct_transactions", "user_sk", "dim_users", "user_sk")]
-    for child, col, parent, field in fact_refs:
+    for t, df in tables.items():
+        rc = _row_checks(t, df)
+        if rc is not None:
+            rows.append(rc)
+        key = KEYS.get(t)
+        if key:
+            dup = q.duplicates(df, key).agg(F.coalesce(F.sum("occurrences"), F.lit(0))
+                                            .alias("failures"))
+            rows.append(dup.select(F.lit(t).alias("table_name"), F.lit(key).alias("column_name"),
+                                   F.lit("unique").alias("check_name"), "failures"))
+    for child, col, parent, field in RELATIONSHIP_CHECKS + FACT_REFERENCES:
         if child in tables and parent in tables:
-            add(child, col, f"relationships:{parent}.{field}",
-                q.orphans(tables[child], col, tables[parent], field).agg(
-                    F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")))
-    return q.union_all(rows)
+            orphan = q.orphans(tables[child], col, tables[parent], field).agg(
+                F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures"))
+            rows.append(orphan.select(
+                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                F.lit(f"relationships:{parent}.{field}").alias("check_name"), "failures"))
+    return q.union_all([r.select(*[F.col(c) for c in _OUT[:3]],
+                                 F.col("failures").cast("bigint")) for r in rows])

@@ -7,7 +7,8 @@ operators.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.operators import incremental as inc
@@ -33,6 +34,63 @@ def apply_batch(target: DataFrame, batch: DataFrame, spec: schemas.FeedSpec,
     return inc.insert_new(target, fresh, spec.key, spec.cursor)
 
 
+def versions_table(name: str) -> str:
+    """Name of the table holding the extreme versions of an upserted table."""
+    return f"{name}__versions"
+
+
+def merge_upsert(store, spec: schemas.FeedSpec, batch: DataFrame) -> DataFrame:
+    """Merge a batch of an upsert feed into ``store``; exact in any arrival order.
+
+    The extreme versions per key are kept beside the table; the table is their
+    collapse. Returns the batch rows (the touched keys).
+    """
+    state = versions_table(spec.name)
+    prior = store.read(state).select(*spec.columns) if store.exists(state) \
+        else batch.limit(0)
+    merged = inc.extreme_versions(prior.unionByName(batch), spec.key, spec.cursor)
+    merged = merged.checkpoint(eager=True)
+    store.write(state, merged)
+    store.write(spec.name, inc.collapse_upserts(merged, spec.key, spec.cursor,
+                                                spec.update_cols))
+    return batch
+
+
+def merge_insert(store, spec: schemas.FeedSpec, batch: DataFrame) -> DataFrame:
+    """Merge a batch of an insert-only feed into ``store``: unseen keys are
+    appended as a new segment; a version that precedes the stored one (earlier
+    cursor, or equal cursor and smaller remaining columns) replaces it.
+    Returns the rows added or replaced, old and new versions (touched keys)."""
+    collapsed = inc.collapse_inserts(batch, spec.key, spec.cursor)
+    if not store.exists(spec.name):
+        collapsed = collapsed.checkpoint(eager=True)
+        store.write(spec.name, collapsed)
+        return collapsed
+    current = store.read(spec.name).select(*spec.columns)
+    others = [c for c in spec.columns if c not in (spec.key, spec.cursor)]
+
+    def order(prefix: str) -> Column:
+        return F.struct(F.col(f"{prefix}.{spec.cursor}").alias("_o"),
+                        *[F.col(f"{prefix}.{c}").alias(c) for c in others])
+
+    joined = collapsed.alias("b").join(
+        current.alias("t"), F.col(f"b.{spec.key}") == F.col(f"t.{spec.key}"), "inner")
+    earlier = (joined.where(order("b") < order("t"))
+               .select(*[F.col(f"b.{c}").alias(c) for c in spec.columns])
+               .checkpoint(eager=True))
+    new = (collapsed.join(current.select(spec.key), spec.key, "left_anti")
+           .select(*spec.columns).checkpoint(eager=True))
+    if not earlier.isEmpty():
+        replaced = current.join(earlier.select(spec.key), spec.key, "left_semi") \
+            .checkpoint(eager=True)
+        kept = current.join(earlier.select(spec.key), spec.key, "left_anti").select(*spec.columns)
+        store.write(spec.name, kept.unionByName(earlier).unionByName(new))
+        return new.unionByName(earlier).unionByName(replaced)
+    if not new.isEmpty():
+        store.append(spec.name, new)
+    return new
+
+
 class Sources:
     """The feeds and lookups of one data folder, and their first-build loads.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.operators import incremental as inc
 from lectern.plans import checks, models
-from lectern.plans.loads import apply_batch
+from lectern.plans.loads import merge_insert, merge_upsert
 from lectern.sources.store import TableStore
 
 FeedReader = Callable[[str], DataFrame]
@@ -29,15 +29,6 @@ HOURLY_FEEDS = ["payments", "reading_sessions", "reviews"]
 DATE_PART = "_date"
 
 
-def _empty(spark: SparkSession, spec: schemas.FeedSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
-def _stored(spark: SparkSession, store: TableStore, spec: schemas.FeedSpec) -> DataFrame:
-    return store.read(spec.name).select(*spec.columns) if store.exists(spec.name) \
-        else _empty(spark, spec)
-
-
 def load_feed(spark: SparkSession, store: TableStore, feed: DataFrame,
               spec: schemas.FeedSpec) -> int:
     """Apply the feed rows at or after the saved cursor to the raw table, write
@@ -48,9 +39,10 @@ def load_feed(spark: SparkSession, store: TableStore, feed: DataFrame,
     top = batch.agg(F.max(spec.cursor).alias("c")).collect()[0]["c"]
     if top is None and store.exists(spec.name):
         return store.read(spec.name).count()
-    target = _stored(spark, store, spec)
-    new = apply_batch(target, batch, spec, since=since, inclusive=saved is not None)
-    store.write(spec.name, new)
+    if spec.mode == "upsert":
+        merge_upsert(store, spec, batch)
+    else:
+        merge_insert(store, spec, batch)
     store.save_cursor(spec.name, top)
     return store.read(spec.name).count()
 
@@ -105,27 +97,31 @@ def extend_insert_fact(store: TableStore, name: str, key: str, built: DataFrame,
 
 
 def repair_fact_keys(store: TableStore, name: str, id_col: str, key_cols: list[str],
-                     built: DataFrame, date_col: str) -> DataFrame:
+                     raw: DataFrame, build, date_col: str) -> DataFrame:
     """Rebuild stored fact rows whose dimension keys were NULL when written but
-    resolve now (a user or book that arrived later). Only those rows are
-    rebuilt; the fact is rewritten only when there is something to repair.
-    Returns the repaired rows."""
+    resolve now (a user or book that arrived later).
+
+    Only the raw rows behind NULL keys are rebuilt (``build`` maps raw rows to
+    fact rows); the fact is rewritten only when some key now resolves.
+    Returns the repaired rows.
+    """
     stored = _fact(store, name)
     missing = F.lit(False)
     for k in key_cols:
         missing = missing | F.col(k).isNull()
     holes = stored.where(missing).select(id_col, *[F.col(k).alias(f"_old_{k}")
                                                    for k in key_cols])
-    now = built.join(holes, id_col)
+    rebuilt = build(raw.join(holes.select(id_col), id_col, "left_semi"))
     resolved = F.lit(False)
     for k in key_cols:
         resolved = resolved | (F.col(f"_old_{k}").isNull() & F.col(k).isNotNull())
-    fixed = (now.where(resolved).select(*built.columns)
-             .withColumn(DATE_PART, F.to_date(date_col)).checkpoint(eager=True))
-    if not fixed.isEmpty():
-        current = store.read(name)
-        kept = current.join(fixed.select(id_col), id_col, "left_anti").select(*current.columns)
-        store.write(name, kept.unionByName(fixed), partition_by=[DATE_PART])
+    fixed = rebuilt.join(holes, id_col).where(resolved).select(*rebuilt.columns)
+    if fixed.isEmpty():
+        return fixed
+    fixed = fixed.withColumn(DATE_PART, F.to_date(date_col)).checkpoint(eager=True)
+    current = store.read(name)
+    kept = current.join(fixed.select(id_col), id_col, "left_anti").select(*current.columns)
+    store.write(name, kept.unionByName(fixed), partition_by=[DATE_PART])
     return fixed.drop(DATE_PART)
 
 
@@ -185,12 +181,14 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     fact_sessions = models.fct_reading_sessions(sessions, dim_users_df, dim_books_df)
     new_sessions = extend_insert_fact(store, "fct_reading_sessions", "session_id",
                                       fact_sessions, "started_at")
-    repaired = repair_fact_keys(store, "fct_reading_sessions", "session_id",
-                                ["user_sk", "book_sk"], fact_sessions, "started_at")
+    repaired = repair_fact_keys(
+        store, "fct_reading_sessions", "session_id", ["user_sk", "book_sk"], sessions,
+        lambda raw: models.fct_reading_sessions(raw, dim_users_df, dim_books_df), "started_at")
     reviews_built = models.fct_reviews(reviews, dim_users_df, dim_books_df)
     extend_insert_fact(store, "fct_reviews", "review_id", reviews_built, "created_at")
-    repair_fact_keys(store, "fct_reviews", "review_id", ["user_sk", "book_sk"],
-                     reviews_built, "created_at")
+    repair_fact_keys(
+        store, "fct_reviews", "review_id", ["user_sk", "book_sk"], reviews,
+        lambda raw: models.fct_reviews(raw, dim_users_df, dim_books_df), "created_at")
 
     # subscriptions whose raw row or payments changed since the fact was built
     seen = store.read_cursor("fct_transactions.subscriptions")

@@ -75,13 +75,19 @@ class TableStore:
         nxt = (versions[-1][0] + 1) if versions else 1
         return f"{self.root}/{name}/{kind}{nxt:08d}"
 
+    @staticmethod
+    def _writer(df: DataFrame, partition_by: list[str] | None):
+        if partition_by:
+            # one writer per partition value where possible: adaptive execution
+            # splits a large value over several tasks and merges small ones
+            df = df.hint("rebalance", *partition_by)
+            return df.write.mode("errorifexists").partitionBy(*partition_by)
+        return df.write.mode("errorifexists")
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new full snapshot of ``name``; return its folder."""
         path = self._next(name, "v")
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        self._writer(df, partition_by).parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -89,10 +95,7 @@ class TableStore:
         if not self.exists(name):
             return self.write(name, df, partition_by)
         path = self._next(name, "a")
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        self._writer(df, partition_by).parquet(path)
         return path
 
     def create_if_absent(self, name: str, schema: StructType) -> bool:
