@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
-from lectern.config import scratch_folder
+from lectern.config import checkpoint_root, scratch_folder
 from lectern.plans import analytics, checks, models, refresh, reports, validation
 from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
@@ -430,3 +430,47 @@ def refresh_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _fresh_store(spark, "hourly")
     refresh.refresh_daily(spark, src.feed, src.lookup, store)
     return refresh.refresh_hourly(spark, src.feed, store)
+
+
+# -------------------------------------------- pairs, graphs and sketches
+
+def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping session pairs per user."""
+    checkpoint_root(spark)
+    return analytics.overlapping_sessions(Sources(spark, data_dir).sessions)
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked by normalised email or username."""
+    checkpoint_root(spark)
+    return analytics.duplicate_accounts(Sources(spark, data_dir).users)
+
+
+def book_pair_co_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book pairs with two or more shared readers."""
+    checkpoint_root(spark)
+    return analytics.book_pair_co_readers(Sources(spark, data_dir).sessions)
+
+
+def book_co_reading_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of books on the co-reading graph."""
+    checkpoint_root(spark)
+    pairs = analytics.book_pair_co_readers(Sources(spark, data_dir).sessions)
+    return analytics.book_co_reading_rank(pairs)
+
+
+def approx_daily_unique_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct readers per day and book-day."""
+    checkpoint_root(spark)
+    return analytics.approx_daily_unique_readers(Sources(spark, data_dir).sessions)
+
+
+def approx_session_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate session-minute percentiles per device."""
+    return analytics.approx_session_minutes_quantiles(
+        Warehouse(spark, data_dir).fct_reading_sessions)
+
+
+def approx_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with at least one percent of sessions."""
+    return analytics.approx_top_books(Sources(spark, data_dir).sessions)

@@ -329,3 +329,103 @@ def paid_subscriptions_without_payment(subscriptions: DataFrame,
     p = payments.select("subscription_id").where(F.col("subscription_id").isNotNull())
     return s.join(p, "subscription_id", "left_anti").select(
         "subscription_id", "user_id", "plan_type", "started_at", "is_active")
+
+
+# ------------------------------------------------ pairs, graphs, sketches
+
+def overlapping_sessions(sessions: DataFrame) -> DataFrame:
+    """Pairs of a user's sessions whose reading times overlap, with the whole
+    seconds of overlap."""
+    from lectern.operators.intervals import overlapping_pairs
+    p = overlapping_pairs(sessions, "user_id", "session_id", "started_at", "ended_at")
+    return p.select("user_id", F.col("a").alias("session_a"), F.col("b").alias("session_b"),
+                    F.floor(F.col("overlap_us") / F.lit(1_000_000)).cast("bigint")
+                    .alias("overlap_seconds"))
+
+
+def _normalised(c: str) -> "F.Column":
+    return F.lower(F.trim(F.col(c)))
+
+
+def duplicate_accounts(users: DataFrame) -> DataFrame:
+    """Accounts linked through shared normalised emails or usernames, grouped
+    into connected components (groups of two or more)."""
+    from lectern.operators.graph import connected_components
+    tokens = users.select("user_id", F.concat(F.lit("e:"), _normalised("email")).alias("token"),
+                          _normalised("email").alias("_v")).unionByName(
+        users.select("user_id", F.concat(F.lit("u:"), _normalised("username")).alias("token"),
+                     _normalised("username").alias("_v")))
+    tokens = tokens.where(F.col("_v").isNotNull() & (F.col("_v") != "")).drop("_v")
+    # only tokens held by two or more accounts can link anything
+    shared = tokens.groupBy("token").agg(F.count_distinct("user_id").alias("n")) \
+        .where(F.col("n") > 1).select("token")
+    edges = tokens.join(shared, "token", "left_semi")
+    comp = connected_components(edges, "user_id", "token")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").where(F.col("group_size") > 1).select(
+        "user_id", F.col("component").alias("account_group"), "group_size")
+
+
+def book_pair_co_readers(sessions: DataFrame, heavy_threshold: int = 500) -> DataFrame:
+    """Book pairs with at least two shared readers and their Jaccard index."""
+    from lectern.operators.pairs import co_occurring_pairs
+    p = co_occurring_pairs(sessions, "user_id", "book_id", 2, heavy_threshold)
+    return p.select(F.col("item_a").alias("book_a"), F.col("item_b").alias("book_b"),
+                    F.col("shared").alias("shared_readers"), "jaccard")
+
+
+def book_co_reading_rank(pairs: DataFrame) -> DataFrame:
+    """Weighted PageRank of books on the co-reading graph (edges both ways,
+    weighted by shared readers), with each book's number of neighbours."""
+    from lectern.operators.graph import pagerank
+    e = pairs.select(F.col("book_a").alias("src"), F.col("book_b").alias("dst"),
+                     F.col("shared_readers").alias("weight")).unionByName(
+        pairs.select(F.col("book_b").alias("src"), F.col("book_a").alias("dst"),
+                     F.col("shared_readers").alias("weight")))
+    e = e.checkpoint(eager=True)
+    ranks = pagerank(e, damping=0.85, tol=1e-10)
+    degree = e.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    return ranks.join(degree, ranks["node"] == degree["src"]).select(
+        F.col("node").alias("book_id"), "score", "degree")
+
+
+def approx_daily_unique_readers(sessions: DataFrame) -> DataFrame:
+    """Estimated distinct readers per day and book from HLL sketches, and per
+    day by merging that day's book sketches."""
+    from lectern.operators.sketches import distinct_sketch, sketch_estimate, union_sketches
+    s = sessions.where(F.col("user_id").isNotNull() & F.col("started_at").isNotNull())
+    per_book = s.groupBy(F.to_date("started_at").alias("day"), "book_id").agg(
+        distinct_sketch("user_id").alias("sk"))
+    per_book = per_book.checkpoint(eager=True)
+    per_day = per_book.groupBy("day").agg(union_sketches("sk").alias("sk"))
+    books = per_book.select(F.lit("book").alias("scope"), "day", "book_id",
+                            sketch_estimate("sk").alias("readers_estimate"))
+    days = per_day.select(F.lit("day").alias("scope"), "day",
+                          F.lit(None).cast("string").alias("book_id"),
+                          sketch_estimate("sk").alias("readers_estimate"))
+    return books.unionByName(days)
+
+
+def approx_session_minutes_quantiles(fct_sessions: DataFrame,
+                                     probs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate percentiles of session minutes per device type (rank error
+    at most 1/10,000), with the exact count."""
+    from lectern.operators.sketches import quantiles
+    s = fct_sessions.where(F.col("session_duration_min").isNotNull())
+    g = s.groupBy("device_type").agg(quantiles("session_duration_min", list(probs)).alias("qs"),
+                                     F.count(F.lit(1)).alias("n"))
+    qs = F.array(*[F.lit(p) for p in probs])
+    return g.select("device_type", F.posexplode("qs").alias("i", "minutes"), "n", qs.alias("_q")) \
+        .select("device_type", F.element_at("_q", F.col("i") + 1).alias("q"),
+                F.col("minutes").cast("bigint").alias("minutes"), "n")
+
+
+def approx_top_books(sessions: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Books holding at least ``min_share`` of all sessions. Per-book counts
+    are partially aggregated on the map side, so they are exact and cheap; the
+    total is a scalar subquery."""
+    counts = sessions.groupBy("book_id").agg(F.count(F.lit(1)).alias("c"))
+    total = sessions.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("book_id").isNotNull() & (F.col("c") >= total * F.lit(min_share))) \
+        .select("book_id", F.col("c").cast("double").alias("sessions_estimate"),
+                (F.col("c") / total).alias("share_estimate"))
