@@ -11,7 +11,7 @@ from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
 from lectern.config import checkpoint_root, scratch_folder
-from lectern.plans import analytics, checks, models, refresh, reports, validation
+from lectern.plans import analytics, checks, learning, models, refresh, reports, validation
 from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
@@ -474,3 +474,32 @@ def approx_session_minutes_quantiles(spark: SparkSession, data_dir: str) -> Data
 def approx_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books with at least one percent of sessions."""
     return analytics.approx_top_books(Sources(spark, data_dir).sessions)
+
+
+# ---------------------------------------------------------------- learning
+
+def subscription_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability of held-out subscriptions active on 2024-07-01."""
+    src = Sources(spark, data_dir)
+    f = learning.churn_features(src.subscriptions, src.users, src.sessions, src.reviews,
+                                src.payments)
+    return learning.churn_model(f)
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of reviews written from 2024-11-01."""
+    src = Sources(spark, data_dir)
+    return learning.rating_predictions(src.reviews, src.sessions)
+
+
+def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten unread books per reader."""
+    checkpoint_root(spark)
+    src = Sources(spark, data_dir)
+    return learning.recommendations(src.sessions, src.reviews)
+
+
+def reader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reader segments by behaviour."""
+    w = Warehouse(spark, data_dir)
+    return learning.reader_segments(w.user_stats, w.src.subscriptions)
