@@ -447,6 +447,56 @@ VALIDATE_SESSIONS_SQL = (
     "'outside_calendar' END], lambda x: x IS NOT NULL))) AS reasons FROM reading_sessions s) "
     "SELECT session_id, reasons FROM r WHERE len(reasons) > 0")
 
+
+# --------------------------------------------------- stored warehouse jobs
+
+def _count(label: str, source: str) -> str:
+    return f"SELECT '{label}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {source}"
+
+
+LOAD_CURSORS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(max({s.cursor}) AS TIMESTAMP) AS cursor "
+    f"FROM {n} WHERE {s.cursor} > {_since(s)}" for n, s in schemas.FEEDS.items())
+CREATE_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, '{f.name}' AS column_name, CAST({i} AS INTEGER) AS position, "
+    f"'{f.dataType.simpleString()}' AS data_type"
+    for n, s in schemas.FEEDS.items() for i, f in enumerate(s.schema.fields, start=1))
+LOAD_SEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST({sc.fields[0].name} AS VARCHAR) AS key_value FROM {n}"
+    for n, sc in schemas.LOOKUPS.items())
+REFRESH_DAILY_SQL = ALL_LOADS + " " + " UNION ALL ".join(
+    [_count(n, f"loaded_{n}") for n in ("authors", "books", "users", "subscriptions")]
+    + [_count(n, n) for n in schemas.LOOKUPS]
+    + [_count("dim_authors", "loaded_authors"), _count("dim_books", "loaded_books"),
+       _count("dim_users", "loaded_users"),
+       "SELECT 'dim_date' AS table_name, CAST(4383 AS BIGINT) AS row_count"])
+_HOURLY_COUNTS = " UNION ALL ".join(
+    [_count("payments", "loaded_payments"), _count("reading_sessions", "loaded_reading_sessions"),
+     _count("reviews", "loaded_reviews"), _count("fct_reading_sessions", "fct_reading_sessions"),
+     _count("fct_reviews", "fct_reviews"), _count("fct_transactions", "fct_transactions"),
+     _count("daily_book_stats", "(SELECT DISTINCT book_sk, CAST(started_at AS DATE) "
+                                "FROM fct_reading_sessions)"),
+     _count("daily_user_stats", "(SELECT DISTINCT user_sk, CAST(started_at AS DATE) "
+                                "FROM fct_reading_sessions)"),
+     _count("book_performance", "dim_books"), _count("user_stats", "dim_users")])
+REFRESH_HOURLY_SQL = f"{WAREHOUSE} {_HOURLY_COUNTS}"
+OVERLAPPING_SESSIONS_SQL = (
+    f"{_S}, v AS (SELECT * FROM loaded_reading_sessions WHERE user_id IS NOT NULL AND "
+    "started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at > started_at) "
+    "SELECT a.user_id, a.session_id AS session_a, b.session_id AS session_b, "
+    "CAST(floor((epoch_us(least(a.ended_at, b.ended_at)) - epoch_us(greatest(a.started_at, "
+    "b.started_at))) / 1000000) AS BIGINT) AS overlap_seconds FROM v a JOIN v b ON "
+    "a.user_id = b.user_id AND a.session_id < b.session_id AND a.started_at < b.ended_at "
+    "AND b.started_at < a.ended_at")
+BOOK_PAIR_CO_READERS_SQL = (
+    f"{_S}, rb AS (SELECT DISTINCT user_id, book_id FROM loaded_reading_sessions WHERE "
+    "user_id IS NOT NULL AND book_id IS NOT NULL), r AS (SELECT book_id, count(*) AS n FROM "
+    "rb GROUP BY 1), p AS (SELECT a.book_id AS book_a, b.book_id AS book_b, count(*) AS "
+    "shared_readers FROM rb a JOIN rb b ON a.user_id = b.user_id AND a.book_id < b.book_id "
+    "GROUP BY 1, 2 HAVING count(*) >= 2) SELECT p.book_a, p.book_b, p.shared_readers, "
+    "p.shared_readers / (ra.n + rb2.n - p.shared_readers) AS jaccard FROM p JOIN r ra ON "
+    "p.book_a = ra.book_id JOIN r rb2 ON p.book_b = rb2.book_id")
+
 ORACLE_SQL: dict[str, str] = {
     **LOAD_SQL,
     "conform_books": CONFORM_BOOKS_SQL,
@@ -498,4 +548,11 @@ ORACLE_SQL: dict[str, str] = {
     "dq_relationships_report": DQ_RELATIONSHIPS_REPORT_SQL,
     "orphan_fact_keys": ORPHAN_FACT_KEYS_SQL,
     "validate_sessions": VALIDATE_SESSIONS_SQL,
+    "load_cursors": LOAD_CURSORS_SQL,
+    "create_raw_tables": CREATE_RAW_TABLES_SQL,
+    "load_seeds": LOAD_SEEDS_SQL,
+    "refresh_daily": REFRESH_DAILY_SQL,
+    "refresh_hourly": REFRESH_HOURLY_SQL,
+    "overlapping_sessions": OVERLAPPING_SESSIONS_SQL,
+    "book_pair_co_readers": BOOK_PAIR_CO_READERS_SQL,
 }
