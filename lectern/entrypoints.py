@@ -373,9 +373,13 @@ def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined session feed rows with their reasons."""
+    """Validate the sessions feed into a new warehouse folder: failing rows are
+    quarantined with their reasons, passing rows load. Returns the quarantine."""
     src = Sources(spark, data_dir)
-    _, bad = validation.split_sessions(src.feed("reading_sessions"), src.users, src.books)
+    store = _fresh_store(spark, "validated")
+    store.write("users", src.users)
+    store.write("books", src.books)
+    bad = refresh.quarantine_sessions(spark, src.feed("reading_sessions"), store)
     return bad.select("session_id", "reasons")
 
 

@@ -193,3 +193,21 @@ def replace_keys(target: DataFrame, fresh: DataFrame, key: str | list[str]) -> D
     touched = fresh.select(*keys).distinct()
     kept = target.join(touched, keys, "left_anti").select(*target.columns)
     return kept.unionByName(fresh.select(*target.columns))
+
+
+def bounded_replace(target: DataFrame, fresh: DataFrame, key: str | list[str], date_col: str,
+                    oldest) -> DataFrame:
+    """Delete+insert restricted to recent rows: target rows whose key occurs in
+    ``fresh`` are replaced only when their ``date_col`` is on or after
+    ``oldest``; older target rows always stay.
+
+    Pass the earliest date ``fresh`` touches as ``oldest`` (the caller widens
+    the window to it), otherwise an old key present in both would be kept
+    twice.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    recent = F.col(date_col) >= F.lit(oldest)
+    touched = fresh.select(*keys).distinct()
+    old = target.where(~recent | F.col(date_col).isNull())
+    new = target.where(recent).join(touched, keys, "left_anti").select(*target.columns)
+    return old.unionByName(new).unionByName(fresh.select(*target.columns))

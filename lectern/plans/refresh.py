@@ -27,6 +27,10 @@ FeedReader = Callable[[str], DataFrame]
 DAILY_FEEDS = ["authors", "books", "users", "subscriptions"]
 HOURLY_FEEDS = ["payments", "reading_sessions", "reviews"]
 DATE_PART = "_date"
+BOOK_DAY_COLUMNS = ["book_dstat_sk", "book_sk", "session_date", "total_sessions",
+                    "unique_readers", "total_pages_read"]
+USER_DAY_COLUMNS = ["user_dstat_sk", "user_sk", "session_date", "total_sessions",
+                    "total_pages_read", "total_min_spent"]
 
 
 def load_feed(spark: SparkSession, store: TableStore, feed: DataFrame,
@@ -142,21 +146,27 @@ def replace_transactions(spark: SparkSession, store: TableStore, subscriptions:
     store.write("fct_transactions", inc.replace_keys(current, fresh, "subscription_id"))
 
 
+def read_rollup(store: TableStore, name: str, columns: list[str]) -> DataFrame:
+    """A rollup stored partitioned by session_date, in its declared column order."""
+    return store.read(name).select(*columns)
+
+
 def recompute_days(store: TableStore, name: str, builder, fact: DataFrame,
                    touched_days: DataFrame) -> None:
     """Recompute a daily rollup for every touched day from the whole fact and
-    replace those days, so no day stays partial, however old."""
-    days = touched_days.select(F.col("session_date")).distinct()
+    replace those days, so no day stays partial, however old. The rollup is
+    stored partitioned by session_date."""
+    days = touched_days.select(F.col("session_date").alias("_d")).distinct()
     if not store.exists(name):
-        store.write(name, builder(fact), partition_by=None)
+        store.write(name, builder(fact), partition_by=["session_date"])
         return
-    fact_days = fact.join(days, F.to_date(fact["started_at"]).eqNullSafe(days["session_date"]),
+    fact_days = fact.join(days, F.to_date(fact["started_at"]).eqNullSafe(days["_d"]),
                           "left_semi")
     fresh = builder(fact_days)
-    current = store.read(name)
-    kept = current.join(days, current["session_date"].eqNullSafe(days["session_date"]),
-                        "left_anti").select(*current.columns)
-    store.write(name, kept.unionByName(fresh))
+    current = store.read(name).select(*fresh.columns)
+    kept = current.join(days, current["session_date"].eqNullSafe(days["_d"]),
+                        "left_anti").select(*fresh.columns)
+    store.write(name, kept.unionByName(fresh), partition_by=["session_date"])
 
 
 def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
@@ -219,6 +229,7 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     recompute_days(store, "daily_user_stats", models.daily_user_stats, fact, touched)
 
     reviews_fact, tx = _fact(store, "fct_reviews"), store.read("fct_transactions")
+
     store.write("book_performance", models.book_performance(dim_books_df, fact, reviews_fact))
     store.write("user_stats", models.user_stats(dim_users_df, fact, reviews_fact, tx, as_of))
     for name in ["fct_reading_sessions", "fct_reviews", "fct_transactions", "daily_book_stats",
@@ -226,8 +237,10 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
         written.append((name, store.read(name).count()))
     tables = {n: (_fact(store, n)) for n in [
         *HOURLY_FEEDS, "fct_reading_sessions", "fct_reviews", "fct_transactions",
-        "daily_book_stats", "daily_user_stats", "book_performance", "user_stats",
-        "dim_users", "dim_books", "subscriptions", "users", "books"]}
+        "book_performance", "user_stats", "dim_users", "dim_books", "subscriptions",
+        "users", "books"]}
+    tables["daily_book_stats"] = read_rollup(store, "daily_book_stats", BOOK_DAY_COLUMNS)
+    tables["daily_user_stats"] = read_rollup(store, "daily_user_stats", USER_DAY_COLUMNS)
     store.write("check_report_hourly", checks.suite(tables))
     return _counts(spark, written)
 
@@ -269,3 +282,16 @@ def load_all(spark: SparkSession, feeds: FeedReader, store: TableStore) -> DataF
         saved = store.read_cursor(name)
         rows.append((name, dt.datetime.fromisoformat(saved) if saved else None))
     return spark.createDataFrame(rows, "table_name string, cursor timestamp_ntz")
+
+
+def quarantine_sessions(spark: SparkSession, feed: DataFrame, store: TableStore) -> DataFrame:
+    """Validate a sessions feed batch against the stored users and books: rows
+    breaking a rule go to ``reading_sessions_quarantine`` with their reasons,
+    and only passing rows load into ``reading_sessions``. Returns the
+    quarantined rows as stored."""
+    from lectern.plans.validation import split_sessions
+    spec = schemas.FEEDS["reading_sessions"]
+    valid, bad = split_sessions(feed, store.read("users"), store.read("books"))
+    store.append("reading_sessions_quarantine", bad)
+    merge_insert(store, spec, inc.after_cursor(valid, spec.cursor, schemas.INITIAL_CURSOR))
+    return store.read("reading_sessions_quarantine")

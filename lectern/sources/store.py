@@ -98,6 +98,12 @@ class TableStore:
         self._writer(df, partition_by).parquet(path)
         return path
 
+    def publish_view(self, name: str) -> DataFrame:
+        """Register the current version of ``name`` as a temporary view."""
+        df = self.read(name)
+        df.createOrReplaceTempView(name)
+        return df
+
     def create_if_absent(self, name: str, schema: StructType) -> bool:
         """Create an empty typed table unless one exists; True when created."""
         if self.exists(name):

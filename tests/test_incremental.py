@@ -117,3 +117,13 @@ def test_merges_are_exact_in_any_arrival_order(spark, versions, seed):
             merge_insert(store, ins, df)
     assert rows(store.read("t")) == want
     assert rows(store.read("t_ins")) == want_first
+
+
+def test_bounded_replace_keeps_old_rows_and_replaces_recent(spark):
+    schema = "k string, d date, v int"
+    target = spark.createDataFrame([("a", D(2024, 1, 1), 1), ("a", D(2024, 3, 1), 2),
+                                    ("b", D(2024, 3, 2), 3)], schema)
+    fresh = spark.createDataFrame([("a", D(2024, 3, 1), 20)], schema)
+    got = inc.bounded_replace(target, fresh, "k", "d", D(2024, 2, 1))
+    assert rows(got) == [("a", D(2024, 1, 1), 1), ("a", D(2024, 3, 1), 20),
+                         ("b", D(2024, 3, 2), 3)]
