@@ -53,7 +53,9 @@ def test_overlapping_sessions_match_self_join(spark):
     s = Sources(spark, sf_dir("odd")).sessions
     got = analytics.overlapping_sessions(s)
     a, b = s.alias("a"), s.alias("b")
-    ok = lambda p: (F.col(f"{p}.ended_at") > F.col(f"{p}.started_at"))
+
+    def ok(p):
+        return F.col(f"{p}.ended_at") > F.col(f"{p}.started_at")
     want = (a.join(b, (F.col("a.user_id") == F.col("b.user_id"))
                    & (F.col("a.session_id") < F.col("b.session_id")))
             .where(ok("a") & ok("b") & (F.col("a.started_at") < F.col("b.ended_at"))
