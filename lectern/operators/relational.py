@@ -21,17 +21,54 @@ def attach_metrics(dim: DataFrame, metrics: list[DataFrame], key: str,
     return out
 
 
-def dense_rank_desc(df: DataFrame, measure: str, name: str) -> DataFrame:
-    """Dense rank of ``measure``, highest first, over the whole table (bigint).
+def dense_rank_desc(df: DataFrame, measure: str, name: str,
+                    buckets: int | None = None) -> DataFrame:
+    """Dense rank of ``measure``, highest first, over the whole table (bigint)."""
+    return dense_ranks_desc(df, {measure: name}, buckets)
 
-    Only the distinct values are ranked, then joined back; the rank window runs
-    over far fewer rows than the table.
+
+def dense_ranks_desc(df: DataFrame, ranks: dict[str, str],
+                     buckets: int | None = None) -> DataFrame:
+    """Dense ranks of several numeric measures, highest first, NULLs last, over
+    the whole table: ``{measure: rank column}``.
+
+    A single ordered window would rank every distinct value in one task.
+    Instead, one distributed pass takes approximate quantiles of all measures
+    (``buckets`` - 1 bounds each, a few hundred floats on the driver). Each
+    distinct value falls in a value range, ranks are taken within the ranges
+    in parallel, and each range's offset is a running count over the small
+    table of range sizes (one row per range, broadcast). A range holds at
+    most about rows / ``buckets`` values, however skewed the measure is.
     """
-    values = df.select(measure).distinct()
-    ranked = values.select(
-        F.col(measure).alias("_v"),
-        F.dense_rank().over(Window.orderBy(F.desc_nulls_last(measure))).cast("bigint").alias(name))
-    return df.join(ranked, df[measure].eqNullSafe(ranked["_v"]), "left").drop("_v")
+    n = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probs = [i / n for i in range(1, n)]
+    measures = list(ranks)
+    cuts = df.approxQuantile(measures, probs, 1.0 / (4 * n)) if probs else [[] for _ in measures]
+    out = df
+    for measure, bounds in zip(measures, cuts):
+        ranked = _ranged_dense_rank(df.select(F.col(measure).alias("_v")).distinct(),
+                                    sorted(set(bounds), reverse=True), ranks[measure])
+        out = out.join(ranked, out[measure].eqNullSafe(ranked["_v"]), "left").drop("_v")
+    return out
+
+
+def _ranged_dense_rank(values: DataFrame, bounds: list[float], name: str) -> DataFrame:
+    """``values`` (column ``_v``, distinct) with their descending dense rank;
+    ``bounds`` are descending cut points of the value ranges."""
+    x = F.col("_v").cast("double")
+    cut = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    in_range = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(
+        F.size(F.filter(cut, lambda b: b > x)))
+    tagged = values.withColumn("_r", in_range.cast("int"))
+    local = tagged.withColumn(
+        "_l", F.dense_rank().over(Window.partitionBy("_r").orderBy(F.desc_nulls_last("_v"))))
+    sizes = tagged.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per value range: at most len(bounds) + 2 rows, so the window and
+    # the broadcast are bounded by the range count, not the data
+    offsets = sizes.select("_r", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o"))
+    return (local.join(F.broadcast(offsets), "_r")
+            .select("_v", (F.col("_o") + F.col("_l")).cast("bigint").alias(name)))
 
 
 def share_of_total(df: DataFrame, measure: str, name: str,

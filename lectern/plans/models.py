@@ -21,7 +21,7 @@ from lectern.functions import (
     round2,
     surrogate_key,
 )
-from lectern.operators.relational import attach_metrics, dense_rank_desc
+from lectern.operators.relational import attach_metrics, dense_ranks_desc
 
 DEFAULT_AS_OF = dt.date(2025, 2, 1)
 
@@ -269,7 +269,7 @@ def user_stats(dim_users_df: DataFrame, fct_sessions: DataFrame,
             "days_since_last_session", "total_reviews", "avg_rating_given",
             "lifetime_payments", "tenure_as_paying_user", "total_failed_payments"]
     joined = joined.select(*cols)
-    ranked = dense_rank_desc(joined, "total_pages_read", "pages_read_rank")
-    ranked = dense_rank_desc(ranked, "books_completed", "books_completed_rank")
-    ranked = dense_rank_desc(ranked, "lifetime_payments", "revenue_rank")
+    ranked = dense_ranks_desc(joined, {"total_pages_read": "pages_read_rank",
+                                       "books_completed": "books_completed_rank",
+                                       "lifetime_payments": "revenue_rank"})
     return ranked.select(*cols, "pages_read_rank", "books_completed_rank", "revenue_rank")
