@@ -249,6 +249,19 @@ def language_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.language_engagement(src.sessions, src.books, src.lookup("languages"))
 
 
+def reading_sessions_by_genre_and_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, readers, books and pages per book genre and reader country."""
+    src = Sources(spark, data_dir)
+    return analytics.reading_sessions_by_genre_and_country(
+        src.sessions, src.books, src.users, src.lookup("genres"), src.lookup("country_codes"))
+
+
+def subscription_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments collected, failed and refunded per subscription while it ran."""
+    src = Sources(spark, data_dir)
+    return analytics.subscription_lifecycle(src.subscriptions, src.payments)
+
+
 def country_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading and revenue per user country."""
     w = Warehouse(spark, data_dir)

@@ -170,6 +170,73 @@ def language_engagement(sessions: DataFrame, books: DataFrame,
         "language_code", "language_name", "books_read", "readers", "sessions", "pages")
 
 
+def reading_sessions_by_genre_and_country(sessions: DataFrame, books: DataFrame, users: DataFrame,
+                                 genres: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Sessions, readers, books and pages per book genre and reader country.
+
+    Genre and country are taken as stored on the loaded book and user (NULL
+    when the book or user is unknown), then named from the genres and
+    country_codes lookups by exact code. Sessions are first summed per
+    (book, reader) pair, so the dimension joins see one row per pair rather
+    than per session; the hot book's sessions collapse to one row per reader.
+    """
+    pairs = sessions.groupBy("book_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_s"), F.sum("pages_read").alias("_p"))
+    j = (pairs.join(books.select("book_id", "genre_id"), "book_id", "left")
+         .join(users.select("user_id", "country_code"), "user_id", "left"))
+    g = j.groupBy("genre_id", "country_code").agg(
+        F.sum("_s").alias("sessions"),
+        F.count_distinct("user_id").alias("readers"),
+        F.count_distinct("book_id").alias("books"),
+        F.sum("_p").alias("pages"))
+    # both lookups are fixed-size code lists
+    names = F.broadcast(genres.select("genre_id", "genre_name"))
+    places = F.broadcast(country_codes.select("country_code", "continent"))
+    return (g.join(names, "genre_id", "left").join(places, "country_code", "left")
+            .select("genre_id", "genre_name", "country_code", "continent", "sessions",
+                    "readers", "books", "pages"))
+
+
+def subscription_lifecycle(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per subscription, the payments made while it ran: all of them, and how
+    many were collected (success), failed and refunded, with the collected and
+    refunded amounts (exact to cents) and the last payment time.
+
+    A payment counts when its subscription has not ended or it was paid at or
+    before ``ended_at``; a payment without ``paid_at`` counts only for a
+    subscription still running. Payments of unknown subscriptions are left
+    out; subscriptions without payments show zeros. Payments are aggregated
+    per subscription before the join, so both join sides have one row per key.
+    """
+    ends = subscriptions.select("subscription_id", F.col("ended_at").alias("_end"))
+    p = payments.join(ends, "subscription_id").where(
+        F.col("_end").isNull() | (F.col("paid_at") <= F.col("_end")))
+    cents = F.col("amount").cast("decimal(18,2)")
+
+    def n_with(status: str):
+        return F.count(F.when(F.col("status") == status, True))
+
+    agg = p.groupBy("subscription_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        n_with("success").alias("collected"),
+        n_with("failed").alias("failed"),
+        n_with("refunded").alias("refunded"),
+        F.sum(F.when(F.col("status") == "success", cents)).alias("_ca"),
+        F.sum(F.when(F.col("status") == "refunded", cents)).alias("_ra"),
+        F.max("paid_at").alias("last_paid_at"))
+    out = subscriptions.join(agg, "subscription_id", "left")
+    zero = F.lit(0).cast("bigint")
+    money = F.lit(0).cast("decimal(18,2)")
+    return out.select(
+        "subscription_id", "user_id", "plan_type", "started_at", "ended_at",
+        F.col("ended_at").isNotNull().alias("ended"), "cancel_reason",
+        *[F.coalesce(F.col(c), zero).alias(c)
+          for c in ("payments", "collected", "failed", "refunded")],
+        F.coalesce(F.col("_ca"), money).cast("double").alias("collected_amount"),
+        F.coalesce(F.col("_ra"), money).cast("double").alias("refunded_amount"),
+        "last_paid_at")
+
+
 def country_engagement(user_stats_df: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Reading and revenue per user country and continent."""
     g = user_stats_df.groupBy("country_code").agg(

@@ -303,6 +303,30 @@ LANGUAGE_ENGAGEMENT_SQL = (
     "readers, count(*) AS sessions, sum(s.pages_read) AS pages FROM "
     "loaded_reading_sessions s LEFT JOIN loaded_books b ON s.book_id = b.book_id "
     "GROUP BY b.language_code")
+READING_SESSIONS_BY_GENRE_AND_COUNTRY_SQL = (
+    f"{_with('reading_sessions', 'books', 'users')} SELECT b.genre_id, (SELECT genre_name "
+    "FROM genres g WHERE g.genre_id = b.genre_id) AS genre_name, u.country_code, (SELECT "
+    "continent FROM country_codes c WHERE c.country_code = u.country_code) AS continent, "
+    "count(*) AS sessions, count(DISTINCT s.user_id) AS readers, count(DISTINCT s.book_id) "
+    "AS books, sum(s.pages_read) AS pages FROM loaded_reading_sessions s LEFT JOIN "
+    "loaded_books b ON s.book_id = b.book_id LEFT JOIN loaded_users u ON s.user_id = "
+    "u.user_id GROUP BY b.genre_id, u.country_code")
+SUBSCRIPTION_LIFECYCLE_SQL = (
+    f"{_with('subscriptions', 'payments')}, p AS (SELECT p.*, s.ended_at AS e FROM "
+    "loaded_payments p JOIN loaded_subscriptions s ON p.subscription_id = s.subscription_id "
+    "WHERE s.ended_at IS NULL OR p.paid_at <= s.ended_at), a AS (SELECT subscription_id, "
+    "count(*) AS payments, count(CASE WHEN status = 'success' THEN 1 END) AS collected, "
+    "count(CASE WHEN status = 'failed' THEN 1 END) AS failed, count(CASE WHEN status = "
+    "'refunded' THEN 1 END) AS refunded, sum(CASE WHEN status = 'success' THEN "
+    "CAST(amount AS DECIMAL(18,2)) END) AS ca, sum(CASE WHEN status = 'refunded' THEN "
+    "CAST(amount AS DECIMAL(18,2)) END) AS ra, max(paid_at) AS last_paid_at FROM p GROUP "
+    "BY subscription_id) SELECT s.subscription_id, s.user_id, s.plan_type, s.started_at, "
+    "s.ended_at, s.ended_at IS NOT NULL AS ended, s.cancel_reason, coalesce(a.payments, 0) "
+    "AS payments, coalesce(a.collected, 0) AS collected, coalesce(a.failed, 0) AS failed, "
+    "coalesce(a.refunded, 0) AS refunded, CAST(coalesce(a.ca, 0) AS DOUBLE) AS "
+    "collected_amount, CAST(coalesce(a.ra, 0) AS DOUBLE) AS refunded_amount, "
+    "a.last_paid_at FROM loaded_subscriptions s LEFT JOIN a ON s.subscription_id = "
+    "a.subscription_id")
 COUNTRY_ENGAGEMENT_SQL = (
     f"{WAREHOUSE}, {USER_STATS} SELECT u.country_code, (SELECT continent FROM "
     "country_codes c WHERE c.country_code = u.country_code) AS continent, count(*) AS "
@@ -529,6 +553,8 @@ ORACLE_SQL: dict[str, str] = {
     "author_performance": AUTHOR_PERFORMANCE_SQL,
     "language_engagement": LANGUAGE_ENGAGEMENT_SQL,
     "country_engagement": COUNTRY_ENGAGEMENT_SQL,
+    "reading_sessions_by_genre_and_country": READING_SESSIONS_BY_GENRE_AND_COUNTRY_SQL,
+    "subscription_lifecycle": SUBSCRIPTION_LIFECYCLE_SQL,
     "device_usage_by_day": DEVICE_USAGE_BY_DAY_SQL,
     "book_completion_funnel": BOOK_COMPLETION_FUNNEL_SQL,
     "reading_streaks": READING_STREAKS_SQL,

@@ -7,7 +7,8 @@ from tests.conftest import sf_dir
 
 JOBS = ["fct_reading_sessions", "fct_transactions", "user_stats", "book_performance",
         "report_monthly_revenue", "daily_active_readers", "monthly_recurring_revenue",
-        "overlapping_sessions", "dq_relationships_report", "new_book_first_week"]
+        "overlapping_sessions", "dq_relationships_report", "new_book_first_week",
+        "reading_sessions_by_genre_and_country", "subscription_lifecycle"]
 
 
 def _plan(df) -> str:
