@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.config import checkpoint_root
+
 
 def attach_metrics(dim: DataFrame, metrics: list[DataFrame], key: str,
                    zero_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -33,20 +35,25 @@ def dense_ranks_desc(df: DataFrame, ranks: dict[str, str],
     the whole table: ``{measure: rank column}``.
 
     A single ordered window would rank every distinct value in one task.
-    Instead, one distributed pass takes approximate quantiles of all measures
-    (``buckets`` - 1 bounds each, a few hundred floats on the driver). Each
-    distinct value falls in a value range, ranks are taken within the ranges
-    in parallel, and each range's offset is a running count over the small
-    table of range sizes (one row per range, broadcast). A range holds at
-    most about rows / ``buckets`` values, however skewed the measure is.
+    Instead the table is checkpointed once (its inputs are computed once and
+    lineage is cut), one pass over it takes approximate quantiles of all
+    measures (``buckets`` - 1 cut points each, a few hundred floats on the
+    driver), each distinct value falls in a value range, ranks are taken
+    within the ranges in parallel, and each range's offset is a running count
+    over the small table of range sizes (one row per range, broadcast). A
+    range holds at most about rows / ``buckets`` values, however skewed the
+    measure is. ``buckets`` defaults to the shuffle partitions.
     """
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True)
     n = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / n for i in range(1, n)]
     measures = list(ranks)
-    cuts = df.approxQuantile(measures, probs, 1.0 / (4 * n)) if probs else [[] for _ in measures]
-    out = df
+    cuts = (base.approxQuantile(measures, probs, 1.0 / (4 * n)) if probs
+            else [[] for _ in measures])
+    out = base
     for measure, bounds in zip(measures, cuts):
-        ranked = _ranged_dense_rank(df.select(F.col(measure).alias("_v")).distinct(),
+        ranked = _ranged_dense_rank(base.select(F.col(measure).alias("_v")).distinct(),
                                     sorted(set(bounds), reverse=True), ranks[measure])
         out = out.join(ranked, out[measure].eqNullSafe(ranked["_v"]), "left").drop("_v")
     return out
@@ -57,6 +64,8 @@ def _ranged_dense_rank(values: DataFrame, bounds: list[float], name: str) -> Dat
     ``bounds`` are descending cut points of the value ranges."""
     x = F.col("_v").cast("double")
     cut = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    # the number of cut points above the value: a range id that never grows
+    # with the value
     in_range = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(
         F.size(F.filter(cut, lambda b: b > x)))
     tagged = values.withColumn("_r", in_range.cast("int"))
