@@ -13,12 +13,15 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
     to a token it holds; two nodes sharing a token are linked).
 
     Min-label propagation: each token takes the smallest label of its nodes,
-    each node the smallest label of its tokens, until no label changes.
+    each node the smallest label of its tokens, until no label changes; the
+    rounds needed follow the longest chain of links. Raises if labels still
+    change after ``max_rounds`` rounds rather than return split components.
     Returns node, component (the smallest node id in its component).
     """
     e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct()
     e = e.checkpoint(eager=True)
     labels = e.select("n").distinct().select("n", F.col("n").alias("label"))
+    changed = 1
     for _ in range(max_rounds):
         tok = e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl"))
         cand = e.join(tok, "t").groupBy("n").agg(F.min("tl").alias("cl"))
@@ -30,6 +33,9 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
         labels = new.drop("_chg")
         if changed == 0:
             break
+    if changed:
+        # labels still moving: the components would be split, so fail loudly
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 

@@ -5,6 +5,7 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators.graph import connected_components, pagerank
@@ -66,6 +67,15 @@ def test_overlapping_sessions_match_self_join(spark):
     assert got.where(F.col("overlap_seconds") < 0).count() == 0
 
 
+def test_connected_components_refuse_to_stop_early(spark):
+    # a made-up chain of six accounts needs several rounds to settle
+    edges = [(f"u{i}", f"t{i}") for i in range(6)] + [(f"u{i + 1}", f"t{i}") for i in range(5)]
+    df = spark.createDataFrame(edges, "node string, token string")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        connected_components(df, max_rounds=1)
+    assert {r.component for r in connected_components(df).collect()} == {"u0"}
+
+
 def test_connected_components_match_union_find(spark):
     # made-up accounts: a chain linked through alternating emails and usernames
     edges = [("a", "e1"), ("b", "e1"), ("b", "n1"), ("c", "n1"), ("c", "e2"), ("d", "e2"),
