@@ -56,3 +56,4 @@ def test_dense_rank_window_is_partitioned_by_value_range(spark):
     # the rank window runs per value range; the one unpartitioned window sums
     # the small table of range sizes
     assert all("windowspecdefinition(_r" in ln for ln in rank_windows)
+
