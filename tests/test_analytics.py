@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lectern.plans.analytics import subscription_lifecycle
+from lectern.plans.analytics import reading_sessions_by_genre_and_country, subscription_lifecycle
 
 
 def test_subscription_lifecycle_counts_payments_while_running(spark):
@@ -36,3 +36,30 @@ def test_subscription_lifecycle_counts_payments_while_running(spark):
     assert (s2.payments, s2.collected, s2.failed, s2.refunded) == (3, 2, 0, 0)
     assert s2.collected_amount == 39.98 and not s2.ended
     assert (s3.payments, s3.collected, s3.collected_amount, s3.last_paid_at) == (0, 0, 0.0, None)
+
+
+def test_reading_by_genre_and_country_keeps_unknowns_as_null_groups(spark):
+    # made-up sessions: B9 is an unknown book, one session has no user, U3's
+    # country is not in the lookup, and U1 reads B1 three times
+    sessions = spark.createDataFrame([
+        ("B1", "U1", 10), ("B1", "U1", 5), ("B1", "U1", None), ("B1", "U2", 7),
+        ("B2", "U1", 3), ("B9", "U1", 1), ("B1", None, 2), ("B2", "U3", 4),
+    ], "book_id string, user_id string, pages_read int")
+    books = spark.createDataFrame([("B1", "GEN01"), ("B2", "GEN01")],
+                                  "book_id string, genre_id string")
+    users = spark.createDataFrame([("U1", "DE"), ("U2", "DE"), ("U3", "de")],
+                                  "user_id string, country_code string")
+    genres = spark.createDataFrame([("GEN01", "Fantasy")], "genre_id string, genre_name string")
+    countries = spark.createDataFrame([("DE", "Europe")], "country_code string, continent string")
+    got = {(r.genre_id, r.country_code): r for r in reading_sessions_by_genre_and_country(
+        sessions, books, users, genres, countries).collect()}
+    assert set(got) == {("GEN01", "DE"), (None, "DE"), ("GEN01", None), ("GEN01", "de")}
+    de = got[("GEN01", "DE")]
+    assert (de.sessions, de.readers, de.books, de.pages) == (5, 2, 2, 25)
+    assert (de.genre_name, de.continent) == ("Fantasy", "Europe")
+    # the unknown book has no genre but is still a distinct book id read
+    unknown_book = got[(None, "DE")]
+    assert (unknown_book.sessions, unknown_book.books, unknown_book.genre_name) == (1, 1, None)
+    no_user = got[("GEN01", None)]
+    assert (no_user.sessions, no_user.readers, no_user.pages) == (1, 0, 2)
+    assert got[("GEN01", "de")].continent is None
