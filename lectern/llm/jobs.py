@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.common import read_table
 from lectern.llm.mixing import mix
+from lectern.llm.near_copies import near_copy_groups
 from lectern.llm.packing import pack
 
 
@@ -22,3 +23,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies that every document belongs to."""
+    return near_copy_groups(read_table(spark, data_dir, "documents"))
