@@ -6,37 +6,55 @@ cheap to plan and survive lost executors."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.config import checkpoint_root
 
-def connected_components(edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 200) -> DataFrame:
+
+def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Connected components of an undirected graph given as pairs of node ids.
+
+    Alternating stars: every node hands its larger neighbours to the smallest node
+    it knows, then its smaller ones, until each component is one star around its
+    smallest node. The pairs never grow in number, and long chains shrink by
+    halves, so few rounds are needed whatever the shape. Pairs with a null or with
+    two equal ids add nothing. Returns node, component (the smallest node id) for
+    every node that has an edge to another.
+    """
+    checkpoint_root(edges.sparkSession)
+    # always (larger, smaller)
+    e = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+         .distinct().checkpoint(eager=True))
+    seen = None
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        hub = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.join(hub, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
+        hub = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(hub, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(hub.select("u", F.col("m").alias("v"))).distinct())
+        e = small.checkpoint(eager=True)
+        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == seen:
+            break
+        seen = now
+    stars = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return stars.unionByName(e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """Components of a bipartite graph of nodes and tokens (an edge links a node
     to a token it holds; two nodes sharing a token are linked).
 
-    Min-label propagation: each token takes the smallest label of its nodes,
-    each node the smallest label of its tokens, until no label changes; the
-    rounds needed follow the longest chain of links. Raises if labels still
-    change after ``max_rounds`` rounds rather than return split components.
-    Returns node, component (the smallest node id in its component).
+    Each token links its nodes to its smallest one, so a token held by many nodes
+    gives one pair per node. Returns node, component (the smallest node id in its
+    component).
     """
-    e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("n").distinct().select("n", F.col("n").alias("label"))
-    changed = 1
-    for _ in range(max_rounds):
-        tok = e.join(labels, "n").groupBy("t").agg(F.min("label").alias("tl"))
-        cand = e.join(tok, "t").groupBy("n").agg(F.min("tl").alias("cl"))
-        new = (labels.join(cand, "n", "left")
-               .select("n", F.least("label", F.coalesce("cl", "label")).alias("label"),
-                       (F.coalesce(F.col("cl"), F.col("label")) < F.col("label")).alias("_chg"))
-               .checkpoint(eager=True))
-        changed = new.where("_chg").limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    if changed:
-        # labels still moving: the components would be split, so fail loudly
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    e = edges.select(F.col(node).alias("n"), F.col(token).alias("t"))
+    hub = e.groupBy("t").agg(F.min("n").alias("m"))
+    found = linked_components(e.join(hub, "t").select(F.col("n").alias("a"), F.col("m").alias("b")))
+    return (e.select(F.col("n").alias("node")).distinct().join(found, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
