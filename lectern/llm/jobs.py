@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lectern.llm.common import read_table
 from lectern.llm.mixing import mix
 from lectern.llm.near_copies import near_copy_groups
+from lectern.llm.nearest import nearest
 from lectern.llm.packing import pack
+from lectern.llm.urls import judge_urls
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +30,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
     return near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_urls(read_table(spark, data_dir, "pages"))
