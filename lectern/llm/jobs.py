@@ -10,6 +10,7 @@ from lectern.llm.mixing import mix
 from lectern.llm.near_copies import near_copy_groups
 from lectern.llm.nearest import nearest
 from lectern.llm.packing import pack
+from lectern.llm.perplexity import judge_quality
 from lectern.llm.urls import judge_urls
 
 
@@ -40,3 +41,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, perplexity and verdict of every document."""
+    return judge_quality(read_table(spark, data_dir, "documents"))

@@ -53,6 +53,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+def segment_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray,
+                   inside: np.ndarray) -> np.ndarray:
+    """One hash per segment ``data[begin:end]``. Segments follow each other without
+    overlap, and ``inside`` marks their bytes."""
+    n, length = len(data), end - begin
+    if not len(begin):
+        return np.zeros(0, U64)
+    # byte value times a power of its place in the segment, summed per segment
+    place = np.zeros(n, np.int64)
+    place[begin[0]:] = np.arange(begin[0], n) - np.repeat(begin, np.diff(begin, append=n))
+    powers = np.cumprod(np.full(int(length.max()) + 1, 0x9E3779B97F4A7C15, U64))
+    value = _BYTE[data] * powers[np.minimum(place, len(powers) - 1)]
+    value[~inside] = 0
+    # one more byte, so that an empty segment at the very end has a place to begin
+    total = np.add.reduceat(np.append(value, U64(0)), begin)
+    total[length == 0] = 0
+    return mix(total + length.astype(U64))
+
+
 def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     """The words of each text. ``fold_case`` lower-cases A-Z before hashing."""
     data, offsets = text_bytes(texts)
@@ -66,18 +85,41 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     after = np.concatenate((solid[1:], [False])) if n else solid
     begin = np.flatnonzero(solid & (~before | edge[:-1]))
     end = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    first = np.searchsorted(begin, offsets)
-    if not len(begin):
-        return Words(np.zeros(0, U64), first, begin, end, data, offsets)
-    # byte value times a power of its place in the word, summed per word
-    length = end - begin
-    place = np.zeros(n, np.int64)
-    place[begin[0]:] = np.arange(begin[0], n) - np.repeat(begin, np.diff(begin, append=n))
-    powers = np.cumprod(np.full(int(length.max()), 0x9E3779B97F4A7C15, U64))
-    value = _BYTE[data] * powers[np.minimum(place, len(powers) - 1)]
-    value[~solid] = 0       # white space behind a word
-    return Words(mix(np.add.reduceat(value, begin) + length.astype(U64)), first, begin, end,
-                 data, offsets)
+    return Words(segment_hashes(data, begin, end, solid), np.searchsorted(begin, offsets),
+                 begin, end, data, offsets)
+
+
+class Lines(NamedTuple):
+    hashes: np.ndarray          # uint64 per line
+    text: np.ndarray            # int64: index of the line's text
+    begin: np.ndarray           # int64: byte where each line begins
+    end: np.ndarray
+
+
+def split_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
+    """The lines of each text: what lies between line feeds, so an empty text has one."""
+    feed = data == 10
+    feeds = np.flatnonzero(feed)
+    begin = np.sort(np.concatenate((offsets[:-1], feeds + 1)), kind="stable")
+    # a text's lines: its feeds and one more
+    count = np.diff(np.searchsorted(feeds, offsets)) + 1
+    text = np.repeat(np.arange(len(offsets) - 1), count)
+    last = np.cumsum(count) - 1
+    end = np.append(begin[1:], len(data)) - 1
+    end[last] = offsets[1:]
+    return Lines(segment_hashes(data, begin, end, ~feed), text, begin, end)
+
+
+def repeats(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per item, whether its hash occurs elsewhere in its group, and whether it occurs
+    earlier in it."""
+    order = np.lexsort((np.arange(len(hashes)), hashes, group))
+    g, h = group[order], hashes[order]
+    same = (g[1:] == g[:-1]) & (h[1:] == h[:-1])
+    twice, later = np.zeros(len(h), bool), np.zeros(len(h), bool)
+    later[order[1:]] = same
+    twice[order[:-1]] = same
+    return twice | later, later
 
 
 def windows(words: Words, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
