@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.common import read_table
+from lectern.llm.line_quality import score_quality
+from lectern.llm.main_text import main_text
 from lectern.llm.mixing import mix
 from lectern.llm.near_copies import near_copy_groups
 from lectern.llm.nearest import nearest
@@ -46,3 +48,13 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of every document."""
     return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text(read_table(spark, data_dir, "pages"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document as the labels mark it."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
