@@ -26,6 +26,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, most: int = 1 << 18) -> DataFrame:
+    """A stored table as one side of a join: sent to all tasks if it has at most
+    ``most`` rows, so that the other side stays where it is, and shuffled like any
+    other table beyond that."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """``df`` with a running row number from 0 over the whole table in the given
     order. The table is cut into ranges that are numbered side by side; only the

@@ -18,15 +18,15 @@ column's documents against its most central one, then, with the groups found so
 far, only pairs that lie in different groups. No link between groups is lost, and
 links inside a group would not change the result."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.config import checkpoint_root
-from lectern.llm.common import stored
+from lectern.llm.common import small_side, stored
 from lectern.llm.words import U64, mix, shingles, small_batches, split_words
 from lectern.operators.graph import linked_components
 
@@ -66,19 +66,26 @@ def common_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def shingle_sets(docs: DataFrame, counts, percent: int, whole: bool) -> DataFrame:
-    """Each document's set: doc_id, n (its size), s1 and s2 (hashes of the set), and
-    ``keys``, rare shingles first: all, or the part that a similar document must
-    share. ``counts`` is the broadcast result of ``common_counts``."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # the top six bits order by how common a shingle is, the others tell them apart
-        level = np.ceil(np.log2(counts.value + 1)).astype(U64) << U64(58)
+def rare_first(counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from shingle hashes to sort keys: the top six bits order by how common
+    a shingle is, the others tell shingles apart."""
+    level = np.ceil(np.log2(counts + 1)).astype(U64) << U64(58)
+    return lambda h: level[(h & U64(SLOTS - 1)).astype(np.int64)] | (h >> U64(6))
+
 
-        def key(h: np.ndarray) -> np.ndarray:
-            return level[(h & U64(SLOTS - 1)).astype(np.int64)] | (h >> U64(6))
+def shingle_sets(docs: DataFrame, counts, percent: int, whole: bool) -> DataFrame:
+    """Each document's set beside the columns of ``docs`` other than text: n (its size),
+    s1 and s2 (hashes of the set), and ``keys``, rare shingles first: all, or the part
+    that a similar document must share. ``counts`` is the broadcast result of
+    ``common_counts``."""
+    beside = docs.drop("text").schema
+    kind = ", ".join([f"{c.name} {c.dataType.simpleString()}" for c in beside]
+                     + ["n long, s1 long, s2 long, keys array<long>"])
 
-        for batch in small_batches(batches, 1):
-            text, keys = shingles(split_words(batch.column(1), fold_case=True), key=key)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = rare_first(counts.value)
+        for batch in small_batches(batches, 0):
+            text, keys = shingles(split_words(batch.column(0), fold_case=True), key=key)
             n = np.bincount(text, minlength=batch.num_rows)
             first = np.concatenate(([0], np.cumsum(n)))
             s1, s2 = np.zeros(len(n), U64), np.zeros(len(n), U64)
@@ -91,13 +98,12 @@ def shingle_sets(docs: DataFrame, counts, percent: int, whole: bool) -> DataFram
                 place = np.arange(len(keys)) - first[text]
                 keys, first = keys[place < take[text]], np.concatenate(([0], np.cumsum(take)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(s1.view(np.int64)),
+                [*batch.columns[1:], pa.array(n, pa.int64()), pa.array(s1.view(np.int64)),
                  pa.array(s2.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys.view(np.int64)))],
-                ["doc_id", "n", "s1", "s2", "keys"])
+                [*beside.names, "n", "s1", "s2", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id long, n long, s1 long, s2 long, keys array<long>")
+    return docs.select("text", *beside.names).mapInArrow(build, kind)
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -123,9 +129,10 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     it has fewer words. A null, empty or blank text has an empty set and is linked
     with nothing. Rows that repeat are documents of their own; rows that share a
     doc_id each keep their own set. Returns one row per row of ``docs``: doc_id,
-    n_shingles, component_id (the smallest doc_id in the group)."""
+    n_shingles, component_id (the smallest doc_id in the group), text_hash."""
     spark = docs.sparkSession
     checkpoint_root(spark)
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     counts = spark.sparkContext.broadcast(common_counts(docs))
     sets = stored(shingle_sets(docs, counts, percent, whole=False), "near-copies-sets")
     # one row per different set; the number is stored, so it stays the same
@@ -134,8 +141,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .withColumn("node", F.monotonically_increasing_id()), "near-copies-unique")
 
     columns = unique.select("node", "n", F.posexplode("keys").alias("pos", "key"))
-    often = columns.groupBy("key").count().where("count > 1").select("key")
-    shared = stored(columns.join(often, "key", "left_semi"), "near-copies-columns")
+    held = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    shared = stored(columns.withColumn("held", held).where("held > 1").drop("held"), "near-copies-columns")
 
     centre = shared.groupBy("key").agg(F.min(F.struct("pos", "n", "node")).alias("c"))
     centre = centre.select("key", "c.*")
@@ -166,7 +173,27 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     by_set = named.join(smallest, "component").select("s1", "s2", "n", "component_id")
     return (sets.drop("keys").join(by_set, ["s1", "s2", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+                    F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-copies: the one of the smallest
+    doc_id. All columns stay. Documents without words, or without a doc_id and near-copies
+    that have one, stay too."""
+    groups = stored(near_copy_groups(docs, percent).where("n_shingles > 0 and component_id is not null"),
+                    "near-copies-groups")
+    row = F.struct("doc_id", "text_hash")
+    first = groups.where("doc_id is not null").groupBy("component_id").agg(F.min(row).alias("first"))
+    others = groups.join(first, "component_id").where(~row.eqNullSafe(F.col("first")))
+    again = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    marked = {kind: small_side(stored(df.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+                                      .distinct(), f"near-copies-{kind}"))
+              for kind, df in (("others", others), ("again", again))}
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    kept = docs.join(marked["others"], same, "left_anti")
+    # rows that repeat an id and its text: one of them
+    return (kept.join(marked["again"], same, "left_anti")
+            .unionByName(kept.join(marked["again"], same, "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -179,12 +206,12 @@ def _verified(docs: DataFrame, unique: DataFrame, counts, pairs: DataFrame,
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = stored(pairs, "near-copies-pairs")
     nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                   .join(unique.drop("keys"), "node"), "near-copies-nodes")
-    texts = docs.select("doc_id", "text").join(nodes.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = (shingle_sets(texts, counts, percent, whole=True)
-            .join(nodes.select("node", "s1", "s2", "n"), ["s1", "s2", "n"])
-            .groupBy("node", "n").agg(F.first("keys").alias("keys")))
-    sets = stored(sets, "near-copies-full")
+                   .join(unique.select("node", "doc_id", F.col("s1").alias("of_node")), "node"),
+                   "near-copies-nodes")
+    # a doc_id that several texts share brings all of them; the set's hash tells them apart
+    sets = shingle_sets(docs.join(nodes, "doc_id").select("text", "node", "of_node"),
+                        counts, percent, whole=True).where("s1 = of_node")
+    sets = stored(sets.select("node", "n", "keys"), "near-copies-full")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("na"),
                                    F.col("keys").alias("ka")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("n").alias("nb"),
