@@ -12,6 +12,7 @@ from lectern.llm.mixing import mix
 from lectern.llm.near_copies import near_copy_groups
 from lectern.llm.nearest import nearest
 from lectern.llm.packing import pack
+from lectern.llm.passages import shared_passages
 from lectern.llm.perplexity import judge_quality
 from lectern.llm.urls import judge_urls
 
@@ -32,7 +33,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
-    return near_copy_groups(read_table(spark, data_dir, "documents"))
+    return near_copy_groups(read_table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document as the labels mark it."""
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document has too."""
+    return shared_passages(read_table(spark, data_dir, "documents"))

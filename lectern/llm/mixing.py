@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.config import checkpoint_root
-from lectern.llm.common import numbered, stored, word_count
+from lectern.llm.common import numbered, small_side, stored, word_count
 
 MAX_REPEAT = 3          # no document is taken more often than this
 GROUP_ROWS = 8192       # documents settled together in one group of the tree
@@ -174,6 +174,7 @@ def take_mix(docs: DataFrame, max_repeat: int = MAX_REPEAT) -> DataFrame:
     plan = (mix(docs, max_repeat).where("copies > 0")
             .groupBy(F.xxhash64("doc_id", "source", "text_hash").alias("_key"))
             .agg(F.max("copies").cast("int").alias("_copies")))
+    plan = small_side(stored(plan, "mix-plan"))
     key = F.xxhash64("doc_id", "source", F.xxhash64("text"))
     packed = docs.select(F.struct("*").alias("_doc"), key.alias("_key")).join(plan, "_key")
     return (packed.select(F.explode(F.array_repeat("_doc", F.col("_copies"))).alias("_doc"))
