@@ -4,11 +4,10 @@ A passage is found by min-hash signatures of its shingles. The subsequences of a
 text that have their minimum at the same place form one compact window: these are
 the nodes of the Cartesian tree over the text's hashes, and only those wide enough to
 hold a passage matter, about two per passage length. Windows of different documents
-with the same minimum are joined; where the windows of enough hash functions overlap,
-the two texts are compared shingle by shingle.
+with the same minimum are joined under several hash functions; where their windows
+overlap, the two texts are compared shingle by shingle.
 
-The hashes put common shingles last, so a passage is recognised by what is particular
-to it. Each window is compared with two others, not with all: those of the first and
+Each window is compared with two others, not with all: those of the first and
 the last document before it by doc_id. Of a passage in many documents, the first
 stays and each of the rest points to an earlier one."""
 
@@ -21,12 +20,11 @@ from pyspark.sql import functions as F
 
 from lectern.config import checkpoint_root
 from lectern.llm.common import small_side, stored
-from lectern.llm.near_copies import common_counts, rare_first
 from lectern.llm.words import U64, WINDOW, mix, small_batches, split_words, windows
 
 PASSAGE = 50                    # words in the shortest passage
-HASHES = 4                      # hash functions
-AGREE = 2                       # of which so many must meet in a passage
+HASHES = 4                      # hash functions; a passage at the least similarity meets in one of
+                                # them with probability 1 - 0.2 ** 4
 PERCENT = 80                    # Jaccard similarity of the shingles of two passages
 GRID = 64                       # spans to compare begin and end on multiples of this
 
@@ -91,30 +89,26 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     lower-cased. Null, empty and short texts have no passages. Rows without a doc_id take
     no part, and neither do repetitions within one document or among rows of one doc_id.
     A passage with several sources may be listed for each; an empty table gives no rows."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    counts = spark.sparkContext.broadcast(common_counts(docs))
     width = PASSAGE - WINDOW + 1
-    kind = "sig long, k int, doc_id long, c int, l int, r int"
+    kind = "sig long, doc_id long, c int, l int, r int"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = rare_first(counts.value)
         for batch in small_batches(batches, 1):
             words = split_words(batch.column(1), fold_case=True)
             h, at = windows(words)
             first = np.searchsorted(at, words.first)
             text = np.searchsorted(words.first, at, side="right") - 1
             ids = batch.column(0).to_numpy()
-            level = key(h) & ~U64((1 << 58) - 1)
             for k in range(HASHES):
                 spread = mix(h + U64(k * 2 + 1))
-                c, l, r = compact_windows(level | (spread >> U64(6)), first, width)
+                c, l, r = compact_windows(spread, first, width)
                 start = first[text[c]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(spread[c].view(np.int64)), pa.array(np.full(len(c), k, np.int32)),
+                    [pa.array(spread[c].view(np.int64)),
                      pa.array(ids[text[c]]), *[pa.array((x - start).astype(np.int32)) for x in (c, l, r)]],
-                    ["sig", "k", "doc_id", "c", "l", "r"])
+                    ["sig", "doc_id", "c", "l", "r"])
 
     # of all windows in documents with a smaller id, the first and the last
     smaller = Window.partitionBy("sig").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
@@ -125,17 +119,17 @@ def shared_passages(docs: DataFrame) -> DataFrame:
            .withColumn("left", F.least(F.expr("c - l"), F.expr("s.c - s.l")))
            .withColumn("right", F.least(F.expr("r - c"), F.expr("s.r - s.c")))
            .where(F.col("left") + F.col("right") + 1 >= width)
-           .selectExpr("doc_id", "s.doc_id source_doc_id", "k", "c - left a", "c + right b",
+           .selectExpr("doc_id", "s.doc_id source_doc_id", "c - left a", "c + right b",
                        "s.c - left sa", "s.c + right sb"))
     met = stored(met, "passages-met")
     # stretches of overlapping windows between two documents
-    pair = Window.partitionBy("doc_id", "source_doc_id").orderBy("a", "b", "k")
+    pair = Window.partitionBy("doc_id", "source_doc_id").orderBy("a", "b", "sa", "sb")
     reach = F.max("b").over(pair.rowsBetween(Window.unboundedPreceding, -1))
     parts = (met.withColumn("new", F.coalesce(F.col("a") > reach, F.lit(True)).cast("int"))
              .withColumn("part", F.sum("new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy("doc_id", "source_doc_id", "part")
-             .agg(F.count_distinct("k").alias("agree"), F.min("a").alias("a"), F.max("b").alias("b"),
-                  F.min("sa").alias("sa"), F.max("sb").alias("sb")).where(F.col("agree") >= AGREE))
+             .agg(F.min("a").alias("a"), F.max("b").alias("b"),
+                  F.min("sa").alias("sa"), F.max("sb").alias("sb")))
     grid = {c: f"cast(floor({c} / {GRID}) * {GRID} as int) {c}" for c in ("a", "sa")}
     grid |= {c: f"cast(ceil(({c} + 1) / {GRID}) * {GRID} as int) {c}" for c in ("b", "sb")}
     parts = stored(parts.selectExpr("doc_id", "source_doc_id", *grid.values()).distinct(), "passages-parts")
