@@ -21,39 +21,48 @@ log = logging.getLogger(__name__)
 
 # ------------------------------------------------------------------ loads
 
+def _loaded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Load a feed into a new warehouse folder: the typed table is created, the feed
+    applied and its largest cursor saved. Returns the stored table."""
+    store, spec = _fresh_store(spark, f"load-{name}"), schemas.FEEDS[name]
+    checkpoint_root(spark)
+    refresh.load_feed(spark, store, Sources(spark, data_dir).feed(name), spec)
+    return store.read(name).select(*spec.columns)
+
+
 def load_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors feed applied to an empty table (cursor added_at)."""
-    return Sources(spark, data_dir).authors
+    """Authors feed loaded into a new table (cursor added_at)."""
+    return _loaded(spark, data_dir, "authors")
 
 
 def load_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Books feed applied to an empty table (cursor added_to_platform_at)."""
-    return Sources(spark, data_dir).books
+    """Books feed loaded into a new table (cursor added_to_platform_at)."""
+    return _loaded(spark, data_dir, "books")
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users feed applied to an empty table (cursor last_change_at)."""
-    return Sources(spark, data_dir).users
+    """Users feed loaded into a new table (cursor last_change_at)."""
+    return _loaded(spark, data_dir, "users")
 
 
 def load_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions feed applied to an empty table (cursor last_change_at)."""
-    return Sources(spark, data_dir).subscriptions
+    """Subscriptions feed loaded into a new table (cursor last_change_at)."""
+    return _loaded(spark, data_dir, "subscriptions")
 
 
 def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments feed applied to an empty table; only status and cursor change."""
-    return Sources(spark, data_dir).payments
+    """Payments feed loaded into a new table; only status and cursor change."""
+    return _loaded(spark, data_dir, "payments")
 
 
 def load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions feed inserted into an empty table; first write wins."""
-    return Sources(spark, data_dir).sessions
+    """Sessions feed inserted into a new table; first write wins."""
+    return _loaded(spark, data_dir, "reading_sessions")
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews feed inserted into an empty table; first write wins."""
-    return Sources(spark, data_dir).reviews
+    """Reviews feed inserted into a new table; first write wins."""
+    return _loaded(spark, data_dir, "reviews")
 
 
 def conform_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +134,17 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session fact."""
-    return Warehouse(spark, data_dir).fct_reading_sessions
+    """Session fact, stored by start date."""
+    fact, store = Warehouse(spark, data_dir).fct_reading_sessions, _fresh_store(spark, "sessions")
+    refresh.write_fact(store, "fct_reading_sessions", fact, "started_at")
+    return store.read("fct_reading_sessions").select(*fact.columns)
 
 
 def fct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review fact."""
-    return Warehouse(spark, data_dir).fct_reviews
+    """Review fact, stored by creation date."""
+    fact, store = Warehouse(spark, data_dir).fct_reviews, _fresh_store(spark, "reviews")
+    refresh.write_fact(store, "fct_reviews", fact, "created_at")
+    return store.read("fct_reviews").select(*fact.columns)
 
 
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,13 +153,19 @@ def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-book rollup."""
-    return Warehouse(spark, data_dir).daily_book_stats
+    """Daily per-book rollup, stored by day."""
+    store = _fresh_store(spark, "book-days")
+    refresh.recompute_days(store, "daily_book_stats", models.daily_book_stats,
+                           Warehouse(spark, data_dir).fct_reading_sessions, [])
+    return refresh.read_rollup(store, "daily_book_stats", refresh.BOOK_DAY_COLUMNS)
 
 
 def daily_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-user rollup."""
-    return Warehouse(spark, data_dir).daily_user_stats
+    """Daily per-user rollup, stored by day."""
+    store = _fresh_store(spark, "user-days")
+    refresh.recompute_days(store, "daily_user_stats", models.daily_user_stats,
+                           Warehouse(spark, data_dir).fct_reading_sessions, [])
+    return refresh.read_rollup(store, "daily_user_stats", refresh.USER_DAY_COLUMNS)
 
 
 def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,8 +437,13 @@ def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
 
 
 def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed raw tables in a new warehouse folder; list their columns."""
-    return refresh.create_raw_tables(spark, _fresh_store(spark, "raw-tables"))
+    """Create the typed raw tables that a warehouse folder lacks, beside the authors and
+    reviews that it has loaded already; list the columns of all."""
+    checkpoint_root(spark)
+    src, store = Sources(spark, data_dir), _fresh_store(spark, "raw-tables")
+    for name in ("authors", "reviews"):
+        refresh.load_feed(spark, store, src.feed(name), schemas.FEEDS[name])
+    return refresh.create_raw_tables(spark, store)
 
 
 def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,14 +530,14 @@ def subscription_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings of reviews written from 2024-11-01."""
     src = Sources(spark, data_dir)
-    return learning.rating_predictions(src.reviews, src.sessions)
+    return learning.rating_predictions(src.reviews)
 
 
 def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten unread books per reader."""
+    """Top ten unread, available books per reader."""
     checkpoint_root(spark)
     src = Sources(spark, data_dir)
-    return learning.recommendations(src.sessions, src.reviews)
+    return learning.recommendations(src.sessions, src.reviews, src.books, src.users)
 
 
 def reader_segments(spark: SparkSession, data_dir: str) -> DataFrame:

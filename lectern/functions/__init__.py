@@ -8,10 +8,9 @@ from lectern.functions.dates import (
     day_of_week_sunday0,
     days_between,
     epoch_micros,
-    micros_to_timestamp,
     minute_boundaries,
     month_start,
-    to_utc_instant,
+    wall_clock,
 )
 from lectern.functions.numeric import exact_money_sum, ratio, round2
 
@@ -24,11 +23,10 @@ __all__ = [
     "days_between",
     "epoch_micros",
     "exact_money_sum",
-    "micros_to_timestamp",
     "minute_boundaries",
     "month_start",
     "ratio",
     "round2",
     "surrogate_key",
-    "to_utc_instant",
+    "wall_clock",
 ]

@@ -21,27 +21,20 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: dt.datetime | dt.date | str) -> Column:
+    """A zoneless timestamp literal with exactly this reading. It is built from text,
+    because Spark shifts a Python datetime by the time zone of the driver's machine."""
+    text = value if isinstance(value, str) else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zoneless timestamp (bigint)."""
     return F.timestamp_diff(
-        "MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(ts).cast("timestamp_ntz")
+        "MICROSECOND", wall_clock(_EPOCH), _c(ts).cast("timestamp_ntz")
     )
 
 
-def micros_to_timestamp(micros: Column | str) -> Column:
-    """Inverse of ``epoch_micros``: a zoneless timestamp."""
-    return F.timestamp_add("MICROSECOND", _c(micros), F.lit(_EPOCH).cast("timestamp_ntz"))
-
-
-def to_utc_instant(ts: Column | str) -> Column:
-    """Read a zoneless timestamp as UTC and return a zoned ``timestamp``.
-
-    Streaming watermarks only accept zoned timestamps; this conversion does not
-    depend on the session time zone.
-    """
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def _floor_div(x: Column, d: int) -> Column:
     return (x - F.pmod(x, F.lit(d))) / F.lit(d)
 

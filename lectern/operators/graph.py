@@ -3,6 +3,8 @@ weighted PageRank. Each round is a join and an aggregation; lineage is cut
 with ``checkpoint()`` into the session's checkpoint folder so long runs stay
 cheap to plan and survive lost executors."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,7 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
-             check_every: int = 10) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, check_every: int = 10) -> DataFrame:
     """Weighted PageRank over directed edges; returns node, score (sum 1).
 
     Each node passes its score to its out-neighbours in proportion to edge
@@ -82,7 +83,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     any_sinks = not sinks.isEmpty()
     ranks = nodes.select("v", F.lit(1.0 / n).alias("r"))
     base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         spread = F.lit(0.0)
         if any_sinks:
             # score of nodes without out-edges is spread over all nodes; a
@@ -94,9 +95,10 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         new = (nodes.join(contrib.withColumnRenamed("d", "v"), "v", "left")
                .select("v", (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
                                                             + spread)).alias("r")))
-        if any_sinks or i % check_every == 0 or i == max_rounds:
+        if any_sinks or i % check_every in (0, check_every - 1):
+            # the round before the comparison too, so that it isn't computed twice
             new = new.checkpoint(eager=True)
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             delta = (new.join(ranks.withColumnRenamed("r", "r0"), "v")
                      .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).collect()[0][0])
             ranks = new

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from lectern.functions.dates import epoch_micros
+from lectern.functions.dates import epoch_micros, wall_clock
 
 
 def _cursor_literal(df: DataFrame, cursor: str, value) -> Column:
@@ -28,7 +28,7 @@ def _cursor_literal(df: DataFrame, cursor: str, value) -> Column:
             return F.lit(value.date() + dt.timedelta(days=1)), True
         return F.lit(value.date()), False
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        return F.lit(value).cast(dtype), False
+        return wall_clock(value).cast(dtype), False
     raise TypeError(f"cursor column {cursor} has unsupported type {dtype}")
 
 
@@ -118,57 +118,6 @@ def collapse_inserts(batch: DataFrame, key: str, cursor: str) -> DataFrame:
                                   for c in batch.columns if c != key])
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str, cursor: str,
-           update_cols: tuple[str, ...] | list[str]) -> DataFrame:
-    """Apply a batch of versions to a keyed table.
-
-    New keys are inserted (collapsed as in ``collapse_upserts``). For stored
-    keys only ``update_cols`` change, even to NULL, and only when the batch's
-    latest version is not older than the stored row, so replaying a batch
-    changes nothing. Nothing is deleted. Stored rows pass through a left join
-    whose build side is the collapsed batch (broadcast by the planner when it
-    is small, a sort-merge join otherwise).
-    """
-    cols = target.columns
-    batch = batch.select(*cols)
-    others = _other_cols(target, key, cursor)
-
-    def ordering(prefix: str = "") -> Column:
-        return F.struct(F.col(f"{prefix}{cursor}").alias("_o"),
-                        *[F.col(f"{prefix}{c}").alias(c) for c in others])
-
-    b = batch.groupBy(key).agg(
-        F.max(F.struct((-cursor_order(batch, cursor)).alias("_o"),
-                       *[F.col(c) for c in others], F.col(cursor).alias("_c"))).alias("_first"),
-        F.max(ordering()).alias("_last"),
-    )
-
-    def from_batch(c: str) -> Column:
-        if c in update_cols:
-            return F.col("b._last._o") if c == cursor else F.col(f"b._last.{c}")
-        return F.col("b._first._c") if c == cursor else F.col(f"b._first.{c}")
-
-    matched = target.alias("t").join(b.alias("b"), F.col(f"t.{key}") == F.col(f"b.{key}"), "left")
-    take_batch = F.col(f"b.{key}").isNotNull() & (F.col("b._last") >= ordering("t."))
-    kept = matched.select(*[
-        F.col(f"t.{c}").alias(c) if (c == key or c not in update_cols)
-        else F.when(take_batch, from_batch(c)).otherwise(F.col(f"t.{c}")).alias(c)
-        for c in cols
-    ])
-    fresh = (b.alias("b").join(target.select(key), key, "left_anti")
-             .select(*[F.col(f"b.{key}").alias(key) if c == key else from_batch(c).alias(c)
-                       for c in cols]))
-    return kept.unionByName(fresh)
-
-
-def insert_new(target: DataFrame, batch: DataFrame, key: str, cursor: str) -> DataFrame:
-    """Append keys the target lacks; the first stored version never changes."""
-    cols = target.columns
-    b = collapse_inserts(batch.select(*cols), key, cursor)
-    fresh = b.join(target.select(key), key, "left_anti").select(*cols)
-    return target.unionByName(fresh)
-
-
 def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Source rows whose key is absent from the target (merge by key)."""
     return source.join(target.select(key), key, "left_anti").select(*source.columns)

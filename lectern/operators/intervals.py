@@ -19,7 +19,6 @@ from lectern.functions import epoch_micros
 
 BASE_WIDTH_US = 15 * 60 * 1_000_000
 GROWTH = 4
-MAX_LEVEL = 30
 
 
 def _width(level) -> "F.Column":
@@ -36,11 +35,11 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
     length = F.col("e") - F.col("s")
     level = F.greatest(F.lit(0), F.ceil(F.log(float(GROWTH),
                                               length / F.lit(float(BASE_WIDTH_US))))).cast("int")
-    iv = iv.withColumn("lvl", F.least(level, F.lit(MAX_LEVEL)))
+    iv = iv.withColumn("lvl", level)
     w = _width(F.col("lvl"))
     covers = iv.select("k", "id", "s", "e", "lvl", F.explode(F.sequence(
         F.floor(F.col("s") / w), F.floor((F.col("e") - 1) / w))).alias("bucket"))
-    # the levels in use are at most MAX_LEVEL + 1 values, so listing them is bounded
+    # a level per power of GROWTH in the interval lengths: at most 20 in 64-bit microseconds
     levels = sorted(r[0] for r in iv.select("lvl").distinct().collect())
     if not levels:
         return iv.select(F.col("k").alias(key), F.col("id").alias("a"), F.col("id").alias("b"),

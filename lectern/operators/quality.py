@@ -53,8 +53,3 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFr
     keys = parent.select(F.col(field).alias("_v")).where(F.col("_v").isNotNull())
     return (counts.join(keys, "_v", "left_anti")
             .select(F.col("_v").cast("string").alias("orphan_value"), "orphan_rows"))
-
-
-def null_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions import exact_money_sum, minute_boundaries, month_start, ratio
+from lectern.functions import exact_money_sum, minute_boundaries, month_start, ratio, wall_clock
 from lectern.operators.relational import attach_metrics, share_of_total
 
 
@@ -66,7 +66,7 @@ def subscription_churn_by_month(subscriptions: DataFrame) -> DataFrame:
 
 def active_at(instant) -> "F.Column":
     """Started at or before ``instant`` and not ended by then."""
-    t = F.lit(instant).cast("timestamp_ntz") if not hasattr(instant, "_jc") else instant
+    t = wall_clock(instant) if not hasattr(instant, "_jc") else instant
     return (F.col("started_at") <= t) & (F.col("ended_at").isNull() | (F.col("ended_at") > t))
 
 
@@ -411,7 +411,7 @@ def overlapping_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def _normalised(c: str) -> "F.Column":
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def duplicate_accounts(users: DataFrame) -> DataFrame:
@@ -433,10 +433,10 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
         "user_id", F.col("component").alias("account_group"), "group_size")
 
 
-def book_pair_co_readers(sessions: DataFrame, heavy_threshold: int = 500) -> DataFrame:
+def book_pair_co_readers(sessions: DataFrame) -> DataFrame:
     """Book pairs with at least two shared readers and their Jaccard index."""
     from lectern.operators.pairs import co_occurring_pairs
-    p = co_occurring_pairs(sessions, "user_id", "book_id", 2, heavy_threshold)
+    p = co_occurring_pairs(sessions, "user_id", "book_id", 2)
     return p.select(F.col("item_a").alias("book_a"), F.col("item_b").alias("book_b"),
                     F.col("shared").alias("shared_readers"), "jaccard")
 

@@ -25,15 +25,6 @@ def load_batch(batch: DataFrame, spec: schemas.FeedSpec,
     return inc.collapse_inserts(fresh, spec.key, spec.cursor)
 
 
-def apply_batch(target: DataFrame, batch: DataFrame, spec: schemas.FeedSpec,
-                since=schemas.INITIAL_CURSOR, inclusive: bool = False) -> DataFrame:
-    """Apply a conformed feed batch to a stored raw table."""
-    fresh = inc.after_cursor(batch, spec.cursor, since, inclusive=inclusive)
-    if spec.mode == "upsert":
-        return inc.upsert(target, fresh, spec.key, spec.cursor, spec.update_cols)
-    return inc.insert_new(target, fresh, spec.key, spec.cursor)
-
-
 def versions_table(name: str) -> str:
     """Name of the table holding the extreme versions of an upserted table."""
     return f"{name}__versions"

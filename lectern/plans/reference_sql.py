@@ -100,55 +100,6 @@ FCT_TRANSACTIONS = (
     "p.billing_period_end FROM loaded_subscriptions s "
     "LEFT JOIN loaded_payments p ON s.subscription_id = p.subscription_id "
     "LEFT JOIN dim_users u ON s.user_id = u.user_id)")
-BOOK_PERFORMANCE = (
-    "reach AS (SELECT book_sk, count(DISTINCT user_sk) AS total_readers, count(*) AS "
-    "total_sessions, avg(completion_pct) AS avg_completion_pct, "
-    + _r2("count(DISTINCT CASE WHEN completion_pct = 100 THEN user_sk END) / "
-          "nullif(count(DISTINCT user_sk), 0)")
-    + " AS completion_rate, avg(pages_read) AS avg_pages_per_session "
-    "FROM fct_reading_sessions WHERE book_sk IS NOT NULL GROUP BY book_sk), "
-    "social AS (SELECT book_sk, count(*) AS total_reviews, avg(rating) AS avg_rating, "
-    + _r2("count(CASE WHEN is_verified_reader THEN 1 END) / count(*)")
-    + " * 100 AS verified_review_rate FROM fct_reviews WHERE book_sk IS NOT NULL "
-    "GROUP BY book_sk), "
-    "bp AS (SELECT b.*, coalesce(r.total_readers, 0) AS total_readers, "
-    "coalesce(r.total_sessions, 0) AS total_sessions, r.avg_completion_pct, "
-    "r.completion_rate, r.avg_pages_per_session, coalesce(s.total_reviews, 0) AS "
-    "total_reviews, s.avg_rating, s.verified_review_rate FROM dim_books b "
-    "LEFT JOIN reach r ON b.book_sk = r.book_sk LEFT JOIN social s ON b.book_sk = s.book_sk), "
-    "book_performance AS (SELECT *, avg(avg_rating) OVER (PARTITION BY genre_id) AS "
-    "genre_avg_rating, avg(completion_rate) OVER (PARTITION BY genre_id) AS "
-    "genre_avg_completion_rate FROM bp)")
-USER_STATS = (
-    "m AS (SELECT user_sk, count(*) AS total_sessions, sum(pages_read) AS total_pages_read, "
-    "avg(session_duration_min) AS avg_session_duration_min, avg(completion_pct) AS "
-    "avg_completion_pct, count(DISTINCT book_sk) AS books_started, count(DISTINCT CASE WHEN "
-    "completion_pct = 100 THEN book_sk END) AS books_completed, "
-    "CAST(DATE '2025-02-01' - CAST(max(started_at) AS DATE) AS BIGINT) AS "
-    "days_since_last_session FROM fct_reading_sessions WHERE user_sk IS NOT NULL "
-    "GROUP BY user_sk), "
-    "rv AS (SELECT user_sk, count(*) AS total_reviews, avg(rating) AS avg_rating_given "
-    "FROM fct_reviews WHERE user_sk IS NOT NULL GROUP BY user_sk), "
-    "pm AS (SELECT user_sk, CAST(sum(CAST(payment_amount AS DECIMAL(18,2))) AS DOUBLE) AS "
-    "lifetime_payments, CAST(CAST(max(started_at) AS DATE) - CAST(min(started_at) AS DATE) "
-    "AS BIGINT) AS tenure_as_paying_user, count(CASE WHEN payment_status = 'failed' THEN 1 "
-    "END) AS total_failed_payments FROM fct_transactions WHERE user_sk IS NOT NULL "
-    "GROUP BY user_sk), "
-    "us AS (SELECT u.user_sk, u.user_id, u.country_code, u.signup_at, u.birth_year, "
-    "u.preferred_genres, u.device_type, u.is_active, u.deleted_at, "
-    "coalesce(m.total_sessions, 0) AS total_sessions, coalesce(m.total_pages_read, 0) AS "
-    "total_pages_read, m.avg_session_duration_min, m.avg_completion_pct, "
-    "coalesce(m.books_started, 0) AS books_started, coalesce(m.books_completed, 0) AS "
-    "books_completed, m.days_since_last_session, coalesce(rv.total_reviews, 0) AS "
-    "total_reviews, rv.avg_rating_given, coalesce(pm.lifetime_payments, 0) AS "
-    "lifetime_payments, pm.tenure_as_paying_user, coalesce(pm.total_failed_payments, 0) AS "
-    "total_failed_payments FROM dim_users u LEFT JOIN m ON u.user_sk = m.user_sk "
-    "LEFT JOIN rv ON u.user_sk = rv.user_sk LEFT JOIN pm ON u.user_sk = pm.user_sk), "
-    "user_stats AS (SELECT *, dense_rank() OVER (ORDER BY total_pages_read DESC) AS "
-    "pages_read_rank, dense_rank() OVER (ORDER BY books_completed DESC) AS "
-    "books_completed_rank, dense_rank() OVER (ORDER BY lifetime_payments DESC) AS "
-    "revenue_rank FROM us)")
-
 ALL_LOADS = _with("authors", "books", "users", "subscriptions", "payments",
                   "reading_sessions", "reviews")
 WAREHOUSE = ", ".join([ALL_LOADS, DIM_USERS, DIM_BOOKS, FCT_SESSIONS, FCT_REVIEWS,
@@ -193,24 +144,12 @@ DAILY_USER_STATS_SQL = (
     + " AS user_dstat_sk, user_sk, CAST(started_at AS DATE) AS session_date, count(*) AS "
     "total_sessions, sum(pages_read) AS total_pages_read, sum(session_duration_min) AS "
     "total_min_spent FROM fct_reading_sessions GROUP BY user_sk, CAST(started_at AS DATE)")
-BOOK_PERFORMANCE_SQL = f"{WAREHOUSE}, {BOOK_PERFORMANCE} SELECT * FROM book_performance"
-USER_STATS_SQL = f"{WAREHOUSE}, {USER_STATS} SELECT * FROM user_stats"
 REPORT_ROW_COUNTS_SQL = f"{WAREHOUSE}, {DIM_USERS.replace('dim_users AS', 'du AS')} " + \
     " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {src}" for t, src in [
             ("dim_users", "dim_users"), ("dim_authors", "loaded_authors"),
             ("dim_books", "dim_books"), ("fct_reading_sessions", "fct_reading_sessions"),
             ("fct_reviews", "fct_reviews"), ("fct_transactions", "fct_transactions")])
-REPORT_TOP_USERS_SQL = (
-    f"{WAREHOUSE}, {USER_STATS} SELECT user_id, country_code, total_pages_read, "
-    "books_completed, " + _r2("lifetime_payments") + " AS lifetime_payments, revenue_rank "
-    "FROM user_stats WHERE is_active ORDER BY revenue_rank, user_id LIMIT 10")
-REPORT_GENRES_SQL = (
-    f"{WAREHOUSE}, {BOOK_PERFORMANCE} SELECT g.genre_name, count(*) AS num_books, "
-    "count(DISTINCT b.author_id) AS num_authors, sum(b.total_readers) AS total_readers, "
-    "sum(b.total_sessions) AS total_sessions, " + _r2("avg(b.genre_avg_rating)")
-    + " AS genre_avg_rating FROM book_performance b JOIN genres g ON b.genre_id = g.genre_id "
-    "WHERE b.is_available GROUP BY g.genre_name ORDER BY genre_avg_rating DESC NULLS LAST")
 REPORT_MONTHLY_REVENUE_SQL = (
     f"{WAREHOUSE}, rev AS (SELECT CAST(date_trunc('month', billing_period_start) AS DATE) "
     "AS month, plan_type, sum(CAST(payment_amount AS DECIMAL(18,2))) AS r, "
@@ -286,16 +225,6 @@ GENRE_MONTHLY_SHARE_SQL = (
     "loaded_books b ON s.book_id = b.book_id WHERE s.started_at IS NOT NULL GROUP BY 1, 2) "
     "SELECT month, genre_id, sessions, readers, sessions / sum(sessions) OVER "
     "(PARTITION BY month) * 100 AS share_pct FROM g")
-AUTHOR_PERFORMANCE_SQL = (
-    f"{WAREHOUSE}, {BOOK_PERFORMANCE} SELECT a.author_id, a.name, (SELECT count(*) FROM "
-    "loaded_books b WHERE b.author_id = a.author_id) AS total_books, "
-    "(SELECT count(DISTINCT s.user_id) FROM loaded_reading_sessions s JOIN loaded_books b "
-    "ON s.book_id = b.book_id WHERE b.author_id = a.author_id) AS readers, "
-    "coalesce((SELECT sum(total_sessions) FROM book_performance bp WHERE bp.author_id = "
-    "a.author_id), 0) AS sessions, coalesce((SELECT sum(total_reviews) FROM "
-    "book_performance bp WHERE bp.author_id = a.author_id), 0) AS reviews, "
-    "(SELECT avg(r.rating) FROM loaded_reviews r JOIN loaded_books b ON r.book_id = "
-    "b.book_id WHERE b.author_id = a.author_id) AS avg_rating FROM loaded_authors a")
 LANGUAGE_ENGAGEMENT_SQL = (
     f"{_with('reading_sessions', 'books')} SELECT b.language_code, "
     "(SELECT language_name FROM languages l WHERE l.language_code = b.language_code) AS "
@@ -327,13 +256,6 @@ SUBSCRIPTION_LIFECYCLE_SQL = (
     "collected_amount, CAST(coalesce(a.ra, 0) AS DOUBLE) AS refunded_amount, "
     "a.last_paid_at FROM loaded_subscriptions s LEFT JOIN a ON s.subscription_id = "
     "a.subscription_id")
-COUNTRY_ENGAGEMENT_SQL = (
-    f"{WAREHOUSE}, {USER_STATS} SELECT u.country_code, (SELECT continent FROM "
-    "country_codes c WHERE c.country_code = u.country_code) AS continent, count(*) AS "
-    "users, count(CASE WHEN u.is_active THEN 1 END) AS active_users, sum(total_sessions) "
-    "AS sessions, sum(total_pages_read) AS pages, CAST(sum(CAST(lifetime_payments AS "
-    "DECIMAL(18,2))) AS DOUBLE) AS lifetime_payments, avg(books_completed) AS "
-    "avg_books_completed FROM user_stats u GROUP BY u.country_code")
 DEVICE_USAGE_BY_DAY_SQL = (
     f"{WAREHOUSE}, g AS (SELECT CAST(started_at AS DATE) AS day, device_type, count(*) AS "
     "sessions, count(DISTINCT user_sk) AS readers, sum(session_duration_min) AS minutes "
@@ -535,11 +457,7 @@ ORACLE_SQL: dict[str, str] = {
     "fct_transactions": FCT_TRANSACTIONS_SQL,
     "daily_book_stats": DAILY_BOOK_STATS_SQL,
     "daily_user_stats": DAILY_USER_STATS_SQL,
-    "book_performance": BOOK_PERFORMANCE_SQL,
-    "user_stats": USER_STATS_SQL,
     "report_row_counts": REPORT_ROW_COUNTS_SQL,
-    "report_top_users": REPORT_TOP_USERS_SQL,
-    "report_genres": REPORT_GENRES_SQL,
     "report_monthly_revenue": REPORT_MONTHLY_REVENUE_SQL,
     "monthly_active_readers": MONTHLY_ACTIVE_READERS_SQL,
     "daily_active_readers": DAILY_ACTIVE_READERS_SQL,
@@ -550,9 +468,7 @@ ORACLE_SQL: dict[str, str] = {
     "payment_failure_rates": PAYMENT_FAILURE_RATES_SQL,
     "refund_rates_by_plan": REFUND_RATES_BY_PLAN_SQL,
     "genre_monthly_share": GENRE_MONTHLY_SHARE_SQL,
-    "author_performance": AUTHOR_PERFORMANCE_SQL,
     "language_engagement": LANGUAGE_ENGAGEMENT_SQL,
-    "country_engagement": COUNTRY_ENGAGEMENT_SQL,
     "reading_sessions_by_genre_and_country": READING_SESSIONS_BY_GENRE_AND_COUNTRY_SQL,
     "subscription_lifecycle": SUBSCRIPTION_LIFECYCLE_SQL,
     "device_usage_by_day": DEVICE_USAGE_BY_DAY_SQL,

@@ -27,6 +27,7 @@ FeedReader = Callable[[str], DataFrame]
 DAILY_FEEDS = ["authors", "books", "users", "subscriptions"]
 HOURLY_FEEDS = ["payments", "reading_sessions", "reviews"]
 DATE_PART = "_date"
+TOUCHED_DAYS = "touched_days"        # days whose rollups are not yet recomputed
 BOOK_DAY_COLUMNS = ["book_dstat_sk", "book_sk", "session_date", "total_sessions",
                     "unique_readers", "total_pages_read"]
 USER_DAY_COLUMNS = ["user_dstat_sk", "user_sk", "session_date", "total_sessions",
@@ -37,11 +38,12 @@ def load_feed(spark: SparkSession, store: TableStore, feed: DataFrame,
               spec: schemas.FeedSpec) -> int:
     """Apply the feed rows at or after the saved cursor to the raw table, write
     it, then save the largest loaded cursor. Returns the table's row count."""
+    store.create_if_absent(spec.name, spec.schema)
     saved = store.read_cursor(spec.name)
     since = saved or schemas.INITIAL_CURSOR
     batch = inc.after_cursor(feed, spec.cursor, since, inclusive=saved is not None)
     top = batch.agg(F.max(spec.cursor).alias("c")).collect()[0]["c"]
-    if top is None and store.exists(spec.name):
+    if top is None:
         return store.read(spec.name).count()
     if spec.mode == "upsert":
         merge_upsert(store, spec, batch)
@@ -86,47 +88,46 @@ def _fact(store: TableStore, name: str) -> DataFrame:
     return df.drop(DATE_PART) if DATE_PART in df.columns else df
 
 
-def extend_insert_fact(store: TableStore, name: str, key: str, built: DataFrame,
-                       date_col: str) -> DataFrame:
-    """Append fact rows whose key the stored fact lacks, as a date-partitioned
-    segment. Returns the appended rows (to find touched days)."""
-    if store.exists(name):
-        fresh = inc.missing_keys(built, _fact(store, name), key)
-    else:
-        fresh = built
-    fresh = fresh.withColumn(DATE_PART, F.to_date(date_col)).checkpoint(eager=True)
-    if not fresh.isEmpty() or not store.exists(name):
-        store.append(name, fresh, partition_by=[DATE_PART])
-    return fresh.drop(DATE_PART)
+def write_fact(store: TableStore, name: str, fact: DataFrame, date_col: str) -> None:
+    """Write a whole fact, partitioned by the day of ``date_col``."""
+    store.write(name, fact.withColumn(DATE_PART, F.to_date(date_col)), partition_by=[DATE_PART])
 
 
-def repair_fact_keys(store: TableStore, name: str, id_col: str, key_cols: list[str],
-                     raw: DataFrame, build, date_col: str) -> DataFrame:
-    """Rebuild stored fact rows whose dimension keys were NULL when written but
-    resolve now (a user or book that arrived later).
+def update_fact(store: TableStore, name: str, spec: schemas.FeedSpec,
+                build: Callable[[DataFrame], DataFrame], date_col: str,
+                touched: str | None = None) -> None:
+    """Bring a stored fact up to date with its raw table.
 
-    Only the raw rows behind NULL keys are rebuilt (``build`` maps raw rows to
-    fact rows); the fact is rewritten only when some key now resolves.
-    Returns the repaired rows.
+    Rebuilt are the raw rows at or after the cursor up to which the fact is known to be
+    complete, and those behind fact rows without a user or book key, whose user or book
+    may have arrived since. Rows that are new, or differ from what is stored, replace the
+    stored ones. The days of both are added to the table ``touched`` before the fact
+    changes, so a run that stops at any point leaves them to the next one.
     """
-    stored = _fact(store, name)
-    missing = F.lit(False)
-    for k in key_cols:
-        missing = missing | F.col(k).isNull()
-    holes = stored.where(missing).select(id_col, *[F.col(k).alias(f"_old_{k}")
-                                                   for k in key_cols])
-    rebuilt = build(raw.join(holes.select(id_col), id_col, "left_semi"))
-    resolved = F.lit(False)
-    for k in key_cols:
-        resolved = resolved | (F.col(f"_old_{k}").isNull() & F.col(k).isNotNull())
-    fixed = rebuilt.join(holes, id_col).where(resolved).select(*rebuilt.columns)
-    if fixed.isEmpty():
-        return fixed
-    fixed = fixed.withColumn(DATE_PART, F.to_date(date_col)).checkpoint(eager=True)
-    current = store.read(name)
-    kept = current.join(fixed.select(id_col), id_col, "left_anti").select(*current.columns)
-    store.write(name, kept.unionByName(fixed), partition_by=[DATE_PART])
-    return fixed.drop(DATE_PART)
+    raw = store.read(spec.name).select(*spec.columns)
+    if not store.exists(name):
+        write_fact(store, name, build(raw), date_col)
+        return
+    stored = store.read(name)
+    complete = store.read_cursor(f"{name}.complete")
+    recent = raw if complete is None else inc.after_cursor(raw, spec.cursor, complete, inclusive=True)
+    ids = (recent.select(spec.key).unionByName(
+        stored.where("user_sk is null or book_sk is null").select(spec.key)).distinct())
+    built = build(raw.join(ids, spec.key, "left_semi"))
+    old = stored.join(ids, spec.key, "left_semi").select(*built.columns)
+    fresh = (built.exceptAll(old).withColumn(DATE_PART, F.to_date(date_col))
+             .checkpoint(eager=True))
+    if fresh.isEmpty():
+        return
+    replaced = stored.join(fresh.select(spec.key), spec.key, "left_semi")
+    if touched:
+        days = fresh.select(DATE_PART).unionByName(replaced.select(DATE_PART)).distinct()
+        store.append(touched, days.withColumnRenamed(DATE_PART, "day"))
+    if replaced.isEmpty():
+        store.append(name, fresh, partition_by=[DATE_PART])
+    else:
+        kept = stored.join(fresh.select(spec.key), spec.key, "left_anti")
+        store.write(name, kept.select(*fresh.columns).unionByName(fresh), partition_by=[DATE_PART])
 
 
 def replace_transactions(spark: SparkSession, store: TableStore, subscriptions: DataFrame,
@@ -152,21 +153,22 @@ def read_rollup(store: TableStore, name: str, columns: list[str]) -> DataFrame:
 
 
 def recompute_days(store: TableStore, name: str, builder, fact: DataFrame,
-                   touched_days: DataFrame) -> None:
-    """Recompute a daily rollup for every touched day from the whole fact and
-    replace those days, so no day stays partial, however old. The rollup is
-    stored partitioned by session_date."""
-    days = touched_days.select(F.col("session_date").alias("_d")).distinct()
+                   days: list[dt.date | None]) -> None:
+    """Recompute a daily rollup for the given days from the whole fact and replace them,
+    so no day stays partial, however old. ``fact`` holds its partition column, so only
+    these days are read. The rollup is stored partitioned by session_date."""
     if not store.exists(name):
-        store.write(name, builder(fact), partition_by=["session_date"])
+        store.write(name, builder(fact.drop(DATE_PART)), partition_by=["session_date"])
         return
-    fact_days = fact.join(days, F.to_date(fact["started_at"]).eqNullSafe(days["_d"]),
-                          "left_semi")
-    fresh = builder(fact_days)
+    if not days:
+        return
+
+    def among(col: str):
+        return F.coalesce(F.col(col).isin([d for d in days if d]), F.lit(None in days))
+    fresh = builder(fact.where(among(DATE_PART)).drop(DATE_PART))
     current = store.read(name).select(*fresh.columns)
-    kept = current.join(days, current["session_date"].eqNullSafe(days["_d"]),
-                        "left_anti").select(*fresh.columns)
-    store.write(name, kept.unionByName(fresh), partition_by=["session_date"])
+    store.write(name, current.where(~among("session_date")).unionByName(fresh),
+                partition_by=["session_date"])
 
 
 def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
@@ -185,20 +187,15 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     if stop_after_loads:
         return _counts(spark, written)
     dim_users_df, dim_books_df = store.read("dim_users"), store.read("dim_books")
-    sessions, reviews = store.read("reading_sessions"), store.read("reviews")
     subscriptions, payments = store.read("subscriptions"), store.read("payments")
 
-    fact_sessions = models.fct_reading_sessions(sessions, dim_users_df, dim_books_df)
-    new_sessions = extend_insert_fact(store, "fct_reading_sessions", "session_id",
-                                      fact_sessions, "started_at")
-    repaired = repair_fact_keys(
-        store, "fct_reading_sessions", "session_id", ["user_sk", "book_sk"], sessions,
-        lambda raw: models.fct_reading_sessions(raw, dim_users_df, dim_books_df), "started_at")
-    reviews_built = models.fct_reviews(reviews, dim_users_df, dim_books_df)
-    extend_insert_fact(store, "fct_reviews", "review_id", reviews_built, "created_at")
-    repair_fact_keys(
-        store, "fct_reviews", "review_id", ["user_sk", "book_sk"], reviews,
-        lambda raw: models.fct_reviews(raw, dim_users_df, dim_books_df), "created_at")
+    session_spec, review_spec = schemas.FEEDS["reading_sessions"], schemas.FEEDS["reviews"]
+    loaded = {n: store.read_cursor(n) for n in ("reading_sessions", "reviews")}
+    update_fact(store, "fct_reading_sessions", session_spec,
+                lambda raw: models.fct_reading_sessions(raw, dim_users_df, dim_books_df),
+                "started_at", touched=TOUCHED_DAYS)
+    update_fact(store, "fct_reviews", review_spec,
+                lambda raw: models.fct_reviews(raw, dim_users_df, dim_books_df), "created_at")
 
     # subscriptions whose raw row or payments changed since the fact was built
     seen = store.read_cursor("fct_transactions.subscriptions")
@@ -222,11 +219,17 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
     store.save_cursor("fct_transactions.subscriptions", sub_top)
     store.save_cursor("fct_transactions.payments", pay_top)
 
-    fact = _fact(store, "fct_reading_sessions")
-    touched = (new_sessions.select(F.to_date("started_at").alias("session_date"))
-               .unionByName(repaired.select(F.to_date("started_at").alias("session_date"))))
-    recompute_days(store, "daily_book_stats", models.daily_book_stats, fact, touched)
-    recompute_days(store, "daily_user_stats", models.daily_user_stats, fact, touched)
+    # one date per touched day, also those that a stopped run left behind
+    days = ([r.day for r in store.read(TOUCHED_DAYS).distinct().collect()]
+            if store.exists(TOUCHED_DAYS) else [])
+    fact = store.read("fct_reading_sessions")
+    recompute_days(store, "daily_book_stats", models.daily_book_stats, fact, days)
+    recompute_days(store, "daily_user_stats", models.daily_user_stats, fact, days)
+    if days:
+        store.write(TOUCHED_DAYS, store.read(TOUCHED_DAYS).limit(0))
+    store.save_cursor("fct_reading_sessions.complete", loaded["reading_sessions"])
+    store.save_cursor("fct_reviews.complete", loaded["reviews"])
+    fact = fact.drop(DATE_PART)
 
     reviews_fact, tx = _fact(store, "fct_reviews"), store.read("fct_transactions")
 

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+SEGMENTS = 24
+
+
 class TableStore:
     """Tables and load cursors of one warehouse folder."""
 
@@ -91,9 +94,13 @@ class TableStore:
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Add ``df`` to ``name`` as a new segment (the table must exist)."""
-        if not self.exists(name):
+        """Add ``df`` to ``name`` as a new segment. After ``SEGMENTS`` of them the table
+        is written as one snapshot again, so that reading it stays one short plan."""
+        live = self._live_paths(name)
+        if not live:
             return self.write(name, df, partition_by)
+        if len(live) > SEGMENTS:
+            return self.write(name, self.read(name).unionByName(df), partition_by)
         path = self._next(name, "a")
         self._writer(df, partition_by).parquet(path)
         return path

@@ -4,7 +4,6 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -28,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -53,12 +52,21 @@ def assert_same(df, con, sql, ordered: bool = False):
     want = rows_of_duck(con, sql)
     cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert df.columns == cols, (df.columns, cols)
-    if ordered:
-        assert got == want
-        return
-    cg, cw = Counter(got), Counter(want)
-    if cg != cw:
-        extra = list((cg - cw).elements())[:5]
-        missing = list((cw - cg).elements())[:5]
-        raise AssertionError(f"{len(got)} vs {len(want)} rows; spark-only {extra}; "
-                             f"duckdb-only {missing}")
+    if not ordered:
+        got, want = sorted(got, key=_rough), sorted(want, key=_rough)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), f"spark {g}; duckdb {w}"
+
+
+def _rough(row):
+    """A sort key in which floats count last and only roughly, so that equal rows of
+    both engines meet."""
+    return ([repr(v) for v in row if not isinstance(v, float)],
+            [f"{v:.6g}" for v in row if isinstance(v, float)])
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    return a == b

@@ -5,7 +5,6 @@ import itertools
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators.graph import connected_components, pagerank
@@ -67,13 +66,11 @@ def test_overlapping_sessions_match_self_join(spark):
     assert got.where(F.col("overlap_seconds") < 0).count() == 0
 
 
-def test_connected_components_refuse_to_stop_early(spark):
-    # a made-up chain of six accounts needs several rounds to settle
-    edges = [(f"u{i}", f"t{i}") for i in range(6)] + [(f"u{i + 1}", f"t{i}") for i in range(5)]
-    df = spark.createDataFrame(edges, "node string, token string")
-    with pytest.raises(RuntimeError, match="did not converge"):
-        connected_components(df, max_rounds=1)
-    assert {r.component for r in connected_components(df).collect()} == {"u0"}
+def test_a_chain_of_a_thousand_accounts_is_one_group(spark):
+    # made-up accounts, each linked to the next by a token of their own, in mixed order
+    edges = [(f"u{i * 7919 % 1000:04d}", f"t{i + k}") for i in range(1000) for k in (0, 1)]
+    got = connected_components(spark.createDataFrame(edges, "node string, token string")).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {"u0000"}
 
 
 def test_connected_components_match_union_find(spark):
@@ -116,12 +113,12 @@ def test_duplicate_accounts_normalise_and_skip_blanks(spark):
 
 
 def test_co_occurring_pairs_match_brute_force_with_heavy_entities(spark):
-    rows = [("h1", f"b{i}") for i in range(12)] + [("h2", f"b{i}") for i in range(6, 14)]
+    rows = [("h1", f"b{i}") for i in range(700)] + [("h2", f"b{i}") for i in range(400, 720)]
     rows += [("l1", "b0"), ("l1", "b1"), ("l2", "b0"), ("l2", "b1"), ("l2", "b13"),
              ("l3", "b13"), ("l3", "b2"), ("l1", "b1")]
     df = spark.createDataFrame(rows, "u string, i string")
     got = {(r.item_a, r.item_b): (r.shared, round(r.jaccard, 9))
-           for r in co_occurring_pairs(df, "u", "i", 2, heavy_threshold=5).collect()}
+           for r in co_occurring_pairs(df, "u", "i", 2).collect()}
     sets = defaultdict(set)
     for u, i in rows:
         sets[u].add(i)

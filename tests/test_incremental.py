@@ -50,24 +50,6 @@ def test_one_key_twice_in_a_batch_gives_one_row_whatever_the_order(spark):
         assert rows(got) == [("a1", "Y", 1, D(2024, 1, 2))]
 
 
-def test_upsert_replay_changes_nothing_and_null_overwrites(spark):
-    target = spark.createDataFrame([("a1", "Ann", 1970, D(2024, 1, 1))], SCHEMA)
-    batch = spark.createDataFrame([("a1", None, 1999, D(2024, 2, 1)),
-                                   ("a9", "New", 1990, D(2024, 2, 1))], SCHEMA)
-    once = inc.upsert(target, batch, "k", "c", ["name"])
-    assert rows(once) == [("a1", None, 1970, D(2024, 1, 1)), ("a9", "New", 1990, D(2024, 2, 1))]
-    twice = inc.upsert(once, batch, "k", "c", ["name"])
-    assert rows(twice) == rows(once)
-
-
-def test_insert_new_keeps_the_first_write(spark):
-    target = spark.createDataFrame([("s1", "a", 1, D(2024, 1, 1))], SCHEMA)
-    batch = spark.createDataFrame([("s1", "b", 2, D(2024, 1, 2)), ("s2", "c", 3, D(2024, 1, 2))],
-                                  SCHEMA)
-    got = inc.insert_new(target, batch, "k", "c")
-    assert rows(got) == [("s1", "a", 1, D(2024, 1, 1)), ("s2", "c", 3, D(2024, 1, 2))]
-
-
 def test_high_water_with_empty_and_null_targets(spark):
     src = spark.createDataFrame([("x", None, 1, D(2024, 1, 1)), ("y", None, 2, D(2024, 2, 1)),
                                  ("z", None, 3, None)], SCHEMA)

@@ -39,9 +39,22 @@ def test_rating_predictions_beat_the_mean(spark):
     assert j.where("predicted_rating < 1 or predicted_rating > 5").count() == 0
 
 
-def test_recommendations_exclude_read_books(spark):
+def test_recommendations_are_unread_available_and_complete(spark):
     d = sf_dir("sf0.01")
-    recs = E.book_recommendations(spark, d)
-    read = Sources(spark, d).sessions.select("user_id", "book_id")
-    assert recs.join(read, ["user_id", "book_id"]).count() == 0
-    assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+    src = Sources(spark, d)
+    recs = E.book_recommendations(spark, d).cache()
+    offered = {r.book_id for r in src.books.where("is_available").collect()}
+    read = {}
+    for r in src.sessions.select("user_id", "book_id").union(
+            src.reviews.where("rating between 1 and 5").select("user_id", "book_id")).distinct().collect():
+        if r.user_id and r.book_id:
+            read.setdefault(r.user_id, set()).add(r.book_id)
+    known = {r.user_id for r in src.users.select("user_id").collect()}
+    got = {}
+    for r in recs.collect():
+        got.setdefault(r.user_id, {})[r.rank] = r.book_id
+    assert got.keys() == {u for u in read if u in known and offered - read[u]}
+    for u, books in got.items():
+        assert len(set(books.values())) == min(10, len(offered - read[u])) == max(books)
+        assert set(books.values()) <= offered - read[u]
+    assert recs.where("score > 0").count() > recs.count() / 4

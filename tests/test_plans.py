@@ -3,6 +3,7 @@
 import pytest
 
 from lectern import entrypoints as E
+from lectern.plans.loads import Sources
 from tests.conftest import sf_dir
 
 JOBS = ["fct_reading_sessions", "fct_transactions", "user_stats", "book_performance",
@@ -24,7 +25,7 @@ def test_no_python_udf_and_no_cartesian(spark, name):
 
 
 def test_cursor_filter_and_pruning_reach_the_scan(spark):
-    df = E.load_subscriptions(spark, sf_dir("sf0.001")).select("subscription_id", "plan_type")
+    df = Sources(spark, sf_dir("sf0.001")).subscriptions.select("subscription_id", "plan_type")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(last_change_at), GreaterThan(last_change_at,2000-01-01)" \
         in plan
