@@ -7,9 +7,9 @@ hold a passage matter, about two per passage length. Windows of different docume
 with the same minimum are joined under several hash functions; where their windows
 overlap, the two texts are compared shingle by shingle.
 
-Each window is compared with two others, not with all: those of the first and
-the last document before it by doc_id. Of a passage in many documents, the first
-stays and each of the rest points to an earlier one."""
+Each window is compared with the one of the smallest doc_id, not with all others:
+of a passage in many documents, one stays and the rest point to it. Texts that are
+the same from end to end are one passage, and only the first of them is searched."""
 
 from collections.abc import Iterator
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.config import checkpoint_root
-from lectern.llm.common import small_side, stored
+from lectern.llm.common import small_side, stored, word_count
 from lectern.llm.words import U64, WINDOW, mix, small_batches, split_words, windows
 
 PASSAGE = 50                    # words in the shortest passage
@@ -90,7 +90,15 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     no part, and neither do repetitions within one document or among rows of one doc_id.
     A passage with several sources may be listed for each; an empty table gives no rows."""
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").where(
+        "doc_id is not null")
+    sizes = stored(docs.select("doc_id", "text_hash", word_count(F.col("text")).alias("n"))
+                   .where(F.col("n") >= PASSAGE), "passages-sizes")
+    first = sizes.groupBy("text_hash", "n").agg(F.min("doc_id").alias("source_doc_id"))
+    copies = stored(sizes.join(first, ["text_hash", "n"]).where("doc_id > source_doc_id")
+                    .selectExpr("doc_id", "0L start_word", "n end_word", "source_doc_id", "text_hash"),
+                    "passages-copies")
+    different = docs.join(small_side(copies), ["doc_id", "text_hash"], "left_anti")
     width = PASSAGE - WINDOW + 1
     kind = "sig long, doc_id long, c int, l int, r int"
 
@@ -110,12 +118,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                      pa.array(ids[text[c]]), *[pa.array((x - start).astype(np.int32)) for x in (c, l, r)]],
                     ["sig", "doc_id", "c", "l", "r"])
 
-    # of all windows in documents with a smaller id, the first and the last
-    smaller = Window.partitionBy("sig").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
-    place = F.struct("doc_id", "c", "l", "r")
-    met = (docs.mapInArrow(cut, kind)
-           .withColumn("s", F.array_distinct(F.array(F.min(place).over(smaller), F.max(place).over(smaller))))
-           .where("s[0] is not null").withColumn("s", F.explode("s"))
+    met = (different.select("doc_id", "text").mapInArrow(cut, kind)
+           .withColumn("s", F.min(F.struct("doc_id", "c", "l", "r")).over(Window.partitionBy("sig")))
+           .where("doc_id > s.doc_id")
            .withColumn("left", F.least(F.expr("c - l"), F.expr("s.c - s.l")))
            .withColumn("right", F.least(F.expr("r - c"), F.expr("s.r - s.c")))
            .where(F.col("left") + F.col("right") + 1 >= width)
@@ -138,6 +143,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         parts.selectExpr("source_doc_id doc_id", "sa a", "sb b")).distinct()
              .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
 
+    # half of each hash is enough here: a chance hit is one place of the many in a passage
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2):
             words = split_words(batch.column(2), fold_case=True)
@@ -149,11 +155,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
             at = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array(a, pa.int32()),
-                 pa.array(b, pa.int32()), pa.array([x.tobytes() for x in keys], pa.binary())],
+                 pa.array(b, pa.int32()), pa.array([x.astype(np.uint32).tobytes() for x in keys], pa.binary())],
                 ["doc_id", "text_hash", "a", "b", "keys"])
 
-    texts = stored(docs.join(small_side(stored(spans, "passages-spans")), "doc_id")
-                   .select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "spans")
+    texts = stored(different.join(small_side(stored(spans, "passages-spans")), "doc_id")
+                   .select("doc_id", "text_hash", "text", "spans")
                    .mapInArrow(shingled, "doc_id long, text_hash long, a int, b int, keys binary"),
                    "passages-texts")
     both = (parts.join(texts, ["doc_id", "a", "b"])
@@ -166,15 +172,16 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for i, (a, own, other) in enumerate(zip(*[batch.column(c).to_pylist() for c in (3, 4, 5)])):
-                hit = np.isin(np.frombuffer(own, U64), np.frombuffer(other, U64))
+                hit = np.isin(np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32))
                 found += [(i, a + x, a + y + WINDOW) for x, y in matching_runs(hit, width)]
             at, start, end = (pa.array(x, pa.int64()) for x in (zip(*found) if found else ((), (), ())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), start, end, batch.column(1).take(at), batch.column(2).take(at)],
                 ["doc_id", "start_word", "end_word", "source_doc_id", "text_hash"])
 
-    return both.mapInArrow(compare, "doc_id long, start_word long, end_word long, "
-                                    "source_doc_id long, text_hash long").distinct()
+    found = both.mapInArrow(compare, "doc_id long, start_word long, end_word long, "
+                                     "source_doc_id long, text_hash long")
+    return found.unionByName(copies).distinct()
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
