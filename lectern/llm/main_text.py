@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.common import stored
+from lectern.llm.common import small_side, stored
 from lectern.llm.words import small_batches
 
 LOW = 0.3                       # importance below which a branch is cut
@@ -195,6 +195,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     read = stored(parsed(pages).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
     kept = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("cut", F.array().cast("array<string>")), b.node))
     text = F.array_join(F.transform(kept, lambda b: b.text), " ")
-    return (read.join(low_branches(read), "host", "left")
+    return (read.join(small_side(stored(low_branches(read), "page-branches")), "host", "left")
             .select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
