@@ -380,15 +380,31 @@ def dq_relationships_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All declared checks over the loaded and built tables."""
-    w = Warehouse(spark, data_dir)
-    tables = {n: w.src.loaded(n) for n in _FEED_NAMES}
-    tables.update({n: w.src.lookup(n) for n in schemas.LOOKUPS})
-    for n in ["dim_users", "dim_authors", "dim_books", "dim_date", "fct_reading_sessions",
-              "fct_reviews", "fct_transactions", "daily_book_stats", "daily_user_stats",
-              "book_performance", "user_stats"]:
-        tables[n] = getattr(w, n)
-    return checks.suite(tables)
+    """All declared checks over the loaded and built tables, each of which is computed
+    and stored once."""
+    src, store = Sources(spark, data_dir), _fresh_store(spark, "checked")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        store.write(name, df)
+        return store.read(name)
+
+    t = {n: kept(n, src.loaded(n)) for n in _FEED_NAMES}
+    t |= {n: src.lookup(n) for n in schemas.LOOKUPS}
+    t["dim_users"] = kept("dim_users", models.dim_users(t["users"]))
+    t["dim_authors"] = kept("dim_authors", models.dim_authors(t["authors"], t["books"]))
+    t["dim_books"] = kept("dim_books", models.dim_books(t["books"], t["authors"]))
+    t["dim_date"] = models.dim_date(spark)
+    dims = t["dim_users"], t["dim_books"]
+    sessions = kept("fct_reading_sessions", models.fct_reading_sessions(t["reading_sessions"], *dims))
+    reviews = kept("fct_reviews", models.fct_reviews(t["reviews"], *dims))
+    payments = kept("fct_transactions", models.fct_transactions(t["subscriptions"], t["payments"], dims[0]))
+    t |= {"fct_reading_sessions": sessions, "fct_reviews": reviews, "fct_transactions": payments}
+    for name, df in {"daily_book_stats": models.daily_book_stats(sessions),
+                     "daily_user_stats": models.daily_user_stats(sessions),
+                     "book_performance": models.book_performance(dims[1], sessions, reviews),
+                     "user_stats": models.user_stats(dims[0], sessions, reviews, payments)}.items():
+        t[name] = kept(name, df)
+    return checks.suite(t)
 
 
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:

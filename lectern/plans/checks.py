@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern import schemas
+from lectern.functions import surrogate_key
 from lectern.operators import quality as q
 
 # Allowed values declared for the loaded raw tables. The author nationality
@@ -69,87 +70,150 @@ def relationships_report(tables: dict[str, DataFrame]) -> DataFrame:
         for child, col, parent, field in RELATIONSHIP_CHECKS])
 
 
-KEYS = {"authors": "author_id", "books": "book_id", "users": "user_id",
-        "subscriptions": "subscription_id", "payments": "payment_id",
-        "reading_sessions": "session_id", "reviews": "review_id",
-        "genres": "genre_id", "languages": "language_code",
-        "country_codes": "country_code", "subscription_types": "plan_type",
-        "dim_users": "user_sk", "dim_authors": "author_sk", "dim_books": "book_sk",
-        "dim_date": "date_key", "fct_reading_sessions": "session_sk",
-        "fct_reviews": "review_sk", "fct_transactions": "transaction_sk",
-        "daily_book_stats": "book_dstat_sk", "daily_user_stats": "user_dstat_sk",
-        "book_performance": "book_sk", "user_stats": "user_sk"}
+# ------------------------------------------------------------- declared suite
+
+COUNTRIES = AUTHOR_NATIONALITIES + ["AU", "BE", "GB", "JP", "NO", "PT", "SE"]
+YES_NO = [True, False]
+CANCEL_REASONS = ["too_expensive", "not_enough_content", "found_alternative", "technical_issues",
+                  "no_longer_needed"]
+
+# surrogate key of each staged table, ahead of the table's own columns
+STAGED_KEYS = {"authors": "author_sk", "books": "book_sk", "users": "user_sk",
+               "subscriptions": "subscription_sk", "payments": "payment_sk",
+               "reading_sessions": "session_sk", "reviews": "review_sk", "genres": "genre_sk",
+               "languages": "language_sk", "country_codes": "country_sk",
+               "subscription_types": "sub_plan_sk"}
+
+# columns whose values must all differ; none of them may be null either
+UNIQUE = {
+    "stg_authors": "author_sk author_id", "stg_books": "book_sk book_id",
+    "stg_users": "user_sk user_id email", "stg_subscriptions": "subscription_sk subscription_id",
+    "stg_payments": "payment_sk payment_id", "stg_reading_sessions": "session_sk",
+    "stg_reviews": "review_sk", "stg_genres": "genre_sk", "stg_languages": "language_sk",
+    "stg_country_codes": "country_sk",
+    "genres": "genre_id genre_name", "languages": "language_code language_name",
+    "country_codes": "country_code country_name", "subscription_types": "plan_type",
+    "dim_authors": "author_sk author_id", "dim_books": "book_sk book_id",
+    "dim_users": "user_sk user_id email username", "dim_date": "date_key",
+    "fct_reading_sessions": "session_sk session_id", "fct_reviews": "review_sk review_id",
+    "fct_transactions": "transaction_sk", "book_performance": "book_sk book_id",
+    "user_stats": "user_sk user_id", "daily_book_stats": "book_dstat_sk",
+    "daily_user_stats": "user_dstat_sk",
+}
+
+_BOOK = ("author_id title genre_id language_code published_date page_count added_to_platform_at "
+         "is_available author_name author_nationality")
+_USER = "country_code signup_at birth_year preferred_genres device_type is_active"
 
+# further columns that may not be null
 NOT_NULL = {
-    "fct_reading_sessions": ["user_sk", "book_sk", "start_date_fk", "started_at"],
-    "fct_reviews": ["user_sk", "book_sk", "created_at_date_fk", "rating"],
-    "fct_transactions": ["subscription_id", "user_sk", "start_date_sk", "payment_status"],
-    "dim_books": ["author_id", "genre_id", "title"],
-    "dim_users": ["email", "country_code", "signup_at"],
+    "stg_books": "author_id genre_id", "stg_subscriptions": "user_id",
+    "stg_payments": "subscription_id user_id", "stg_reading_sessions": "user_id book_id",
+    "stg_reviews": "user_id book_id",
+    "genres": "description", "country_codes": "region continent",
+    "subscription_types": "price description max_books_per_month offline_access priority_support",
+    "dim_authors": "name birth_year total_books", "dim_books": _BOOK, "dim_users": _USER,
+    "dim_date": "full_date day_of_week_num week_num month_num quarter_num year is_weekday",
+    "fct_reading_sessions": "book_sk user_sk start_date_fk started_at ended_at session_duration_min "
+                            "pages_read completion_pct device_type",
+    "fct_reviews": "user_sk book_sk created_at_date_fk rating is_verified_reader",
+    "fct_transactions": "subscription_id user_sk start_date_sk started_at plan_type plan_price "
+                        "renewal_type subs_is_active payment_status",
+    "book_performance": f"{_BOOK} total_readers total_sessions total_reviews",
+    "user_stats": f"{_USER} total_sessions total_pages_read books_started books_completed "
+                  "total_reviews lifetime_payments total_failed_payments pages_read_rank "
+                  "books_completed_rank revenue_rank",
+    "daily_book_stats": "book_sk session_date total_sessions unique_readers total_pages_read",
+    "daily_user_stats": "user_sk session_date total_sessions total_pages_read total_min_spent",
 }
 
-MART_VALUE_CHECKS = [
-    ("fct_transactions", "payment_status", PAYMENT_STATUSES + ["free"]),
-    ("fct_reading_sessions", "device_type", DEVICE_TYPES),
-    ("fct_transactions", "plan_type", PLAN_TYPES),
-]
+# allowed values; null is no value and always passes
+ACCEPTED = {
+    ("stg_authors", "nationality"): AUTHOR_NATIONALITIES, ("stg_users", "device_type"): DEVICE_TYPES,
+    ("stg_subscriptions", "plan_type"): PLAN_TYPES, ("stg_payments", "status"): PAYMENT_STATUSES,
+    ("stg_reviews", "rating"): RATINGS,
+    ("country_codes", "continent"): ["Europe", "Americas", "Asia", "Africa", "Oceania"],
+    ("subscription_types", "plan_type"): PLAN_TYPES,
+    ("dim_authors", "nationality"): COUNTRIES, ("dim_books", "is_available"): YES_NO,
+    ("dim_users", "country_code"): COUNTRIES, ("dim_users", "device_type"): DEVICE_TYPES,
+    ("dim_users", "is_active"): YES_NO, ("dim_date", "is_weekday"): YES_NO,
+    ("fct_reading_sessions", "device_type"): DEVICE_TYPES, ("fct_reviews", "rating"): RATINGS,
+    ("fct_reviews", "is_verified_reader"): YES_NO, ("fct_transactions", "plan_type"): PLAN_TYPES,
+    ("fct_transactions", "plan_price"): [0.0, 9.99, 19.99],
+    ("fct_transactions", "renewal_type"): ["auto", "manual"],
+    ("fct_transactions", "subs_is_active"): YES_NO,
+    ("fct_transactions", "subs_cancel_reason"): CANCEL_REASONS,
+    ("fct_transactions", "payment_status"): PAYMENT_STATUSES + ["free"],
+    ("fct_transactions", "payment_currency"): ["USD", "EUR", "GBP"],
+    ("fct_transactions", "payment_method"): ["credit_card", "paypal", "bank_transfer", "debit_card"],
+    ("book_performance", "is_available"): YES_NO, ("user_stats", "country_code"): COUNTRIES,
+    ("user_stats", "device_type"): DEVICE_TYPES, ("user_stats", "is_active"): YES_NO,
+}
 
-FACT_REFERENCES = [
-    ("fct_reading_sessions", "user_sk", "dim_users", "user_sk"),
+# (table, column, parent table, parent column)
+REFERENCES = [
+    ("stg_books", "author_id", "stg_authors", "author_id"), ("stg_books", "genre_id", "genres", "genre_id"),
+    ("stg_subscriptions", "user_id", "stg_users", "user_id"),
+    ("stg_payments", "subscription_id", "stg_subscriptions", "subscription_id"),
+    ("stg_payments", "user_id", "stg_users", "user_id"),
+    ("stg_reading_sessions", "user_id", "stg_users", "user_id"),
+    ("stg_reading_sessions", "book_id", "stg_books", "book_id"),
+    ("stg_reviews", "user_id", "stg_users", "user_id"), ("stg_reviews", "book_id", "stg_books", "book_id"),
+    ("dim_books", "author_id", "dim_authors", "author_id"),
     ("fct_reading_sessions", "book_sk", "dim_books", "book_sk"),
-    ("fct_reviews", "user_sk", "dim_users", "user_sk"),
-    ("fct_reviews", "book_sk", "dim_books", "book_sk"),
+    ("fct_reading_sessions", "user_sk", "dim_users", "user_sk"),
+    ("fct_reading_sessions", "start_date_fk", "dim_date", "date_key"),
+    ("fct_reviews", "user_sk", "dim_users", "user_sk"), ("fct_reviews", "book_sk", "dim_books", "book_sk"),
+    ("fct_reviews", "created_at_date_fk", "dim_date", "date_key"),
     ("fct_transactions", "user_sk", "dim_users", "user_sk"),
+    ("fct_transactions", "start_date_sk", "dim_date", "date_key"),
+    ("fct_transactions", "end_date_sk", "dim_date", "date_key"),
+    ("book_performance", "book_id", "dim_books", "book_id"), ("user_stats", "user_id", "dim_users", "user_id"),
+    ("daily_book_stats", "book_sk", "dim_books", "book_sk"), ("daily_user_stats", "user_sk", "dim_users", "user_sk"),
 ]
 
-_OUT = ["table_name", "column_name", "check_name", "failures"]
+
+def staged(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The loaded tables and lookups among ``tables`` as staged tables: named ``stg_`` and
+    led by their surrogate key."""
+    return {f"stg_{n}": tables[n].select(surrogate_key(tables[n].columns[0]).alias(sk), *tables[n].columns)
+            for n, sk in STAGED_KEYS.items() if n in tables}
 
 
 def _row_checks(table: str, df: DataFrame) -> DataFrame | None:
     """Not-null and accepted-value checks of one table in a single pass."""
-    checks_: list[tuple[str, str, "F.Column"]] = []
-    key = KEYS.get(table)
-    for c in ([key] if key else []) + NOT_NULL.get(table, []):
-        checks_.append((c, "not_null", F.count_if(F.col(c).isNull())))
-    for t, c, vals in ACCEPTED_VALUE_CHECKS + MART_VALUE_CHECKS:
-        if t == table:
-            allowed = [v for v in vals if v is not None]
-            checks_.append((c, "accepted_values",
-                            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(allowed))))
-    if not checks_:
+    found = [(c, "not_null", F.count_if(F.col(c).isNull()))
+             for c in f"{UNIQUE.get(table, '')} {NOT_NULL.get(table, '')}".split()]
+    found += [(c, "accepted_values", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(values)))
+              for (t, c), values in ACCEPTED.items() if t == table]
+    if not found:
         return None
-    row = df.agg(*[agg.alias(f"_c{i}") for i, (_, _, agg) in enumerate(checks_)])
-    stack = ", ".join(f"'{c}', '{name}', _c{i}" for i, (c, name, _) in enumerate(checks_))
+    row = df.agg(*[agg.alias(f"_c{i}") for i, (_, _, agg) in enumerate(found)])
+    stack = ", ".join(f"'{c}', '{name}', _c{i}" for i, (c, name, _) in enumerate(found))
     return row.selectExpr(f"'{table}' AS table_name",
-                          f"stack({len(checks_)}, {stack}) AS (column_name, check_name, failures)")
+                          f"stack({len(found)}, {stack}) AS (column_name, check_name, failures)")
 
 
 def suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared check on the loaded and built tables: one row per table,
-    column and check with the number of failing rows (0 when it passes).
+    """Every declared check on the given tables: table_name, column_name, check_name and
+    failures (failing rows; 0 when it passes).
 
-    ``tables`` holds the loaded raw tables, the lookups and whichever built
-    tables are present. Not-null and accepted-value checks of a table share one
-    aggregation; uniqueness is one grouped count per key; relationships are
-    anti joins of per-value counts.
+    ``tables`` maps names to loaded tables, lookups and built tables; checks on tables that
+    are absent are left out. All not-null and accepted-value checks of a table share one
+    aggregation, uniqueness is one grouped count per column, and references are anti joins
+    of per-value counts. Pass stored tables: each is read several times.
     """
-    rows: list[DataFrame] = []
-    for t, df in tables.items():
-        rc = _row_checks(t, df)
-        if rc is not None:
-            rows.append(rc)
-        key = KEYS.get(t)
-        if key:
-            dup = q.duplicates(df, key).agg(F.coalesce(F.sum("occurrences"), F.lit(0))
-                                            .alias("failures"))
-            rows.append(dup.select(F.lit(t).alias("table_name"), F.lit(key).alias("column_name"),
-                                   F.lit("unique").alias("check_name"), "failures"))
-    for child, col, parent, field in RELATIONSHIP_CHECKS + FACT_REFERENCES:
-        if child in tables and parent in tables:
-            orphan = q.orphans(tables[child], col, tables[parent], field).agg(
-                F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures"))
-            rows.append(orphan.select(
-                F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                F.lit(f"relationships:{parent}.{field}").alias("check_name"), "failures"))
-    return q.union_all([r.select(*[F.col(c) for c in _OUT[:3]],
-                                 F.col("failures").cast("bigint")) for r in rows])
+    tables = {**tables, **staged(tables)}
+    rows = [r for t, df in tables.items() if (r := _row_checks(t, df)) is not None]
+
+    def one(table: str, column: str, check: str, bad: DataFrame, count: str) -> DataFrame:
+        return bad.agg(F.coalesce(F.sum(count), F.lit(0)).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.lit(check).alias("check_name"), "failures")
+
+    rows += [one(t, c, "unique", q.duplicates(df, c), "occurrences")
+             for t, df in tables.items() for c in UNIQUE.get(t, "").split()]
+    rows += [one(child, col, f"relationships:{parent}.{field}",
+                 q.orphans(tables[child], col, tables[parent], field), "orphan_rows")
+             for child, col, parent, field in REFERENCES if child in tables and parent in tables]
+    return q.union_all([r.withColumn("failures", F.col("failures").cast("bigint")) for r in rows])

@@ -240,7 +240,7 @@ def refresh_hourly(spark: SparkSession, feeds: FeedReader, store: TableStore,
         written.append((name, store.read(name).count()))
     tables = {n: (_fact(store, n)) for n in [
         *HOURLY_FEEDS, "fct_reading_sessions", "fct_reviews", "fct_transactions",
-        "book_performance", "user_stats", "dim_users", "dim_books", "subscriptions",
+        "book_performance", "user_stats", "dim_users", "dim_books", "dim_date", "subscriptions",
         "users", "books"]}
     tables["daily_book_stats"] = read_rollup(store, "daily_book_stats", BOOK_DAY_COLUMNS)
     tables["daily_user_stats"] = read_rollup(store, "daily_user_stats", USER_DAY_COLUMNS)

@@ -1,5 +1,8 @@
+from lectern import entrypoints as E
+from lectern import schemas
 from lectern.operators import quality as q
 from lectern.plans import checks
+from tests.conftest import sf_dir
 
 
 def test_checks_catch_injected_faults(spark):
@@ -18,11 +21,33 @@ def test_checks_catch_injected_faults(spark):
     assert orphans == [("u9", 2)]
 
 
-def test_clean_tables_pass_the_suite(spark):
-    users = spark.createDataFrame([("u1", "mobile")], "user_id string, device_type string")
-    sessions = spark.createDataFrame([("s1", "u1", "b1")],
-                                     "session_id string, user_id string, book_id string")
-    books = spark.createDataFrame([("b1",)], "book_id string")
-    out = checks.suite({"users": users, "reading_sessions": sessions, "books": books})
-    assert out.where("failures > 0").count() == 0
-    assert out.count() > 5
+def test_suite_finds_exactly_the_injected_faults(spark):
+    # made-up tables that pass every declared check
+    clean = {
+        "authors": (schemas.FEEDS["authors"].schema, [("A1", "Ann", "FR", 1950, None, None), ("A2", "Bo", "US", 1960, None, None)]),
+        "books": (schemas.FEEDS["books"].schema, [(f"B{i}", "A1", "t", "GEN01", "en", None, 9, None, True) for i in range(3)]),
+        "genres": (schemas.LOOKUPS["genres"], [("GEN01", "Crime", "x"), ("GEN02", "Poetry", "y")])}
+
+    def failing(tables):
+        out = checks.suite({n: spark.createDataFrame(rows, schema) for n, (schema, rows) in tables.items()}).collect()
+        assert len(out) == 20
+        return {tuple(r) for r in out if r.failures}
+
+    def with_fault(table, row, place, value):
+        schema, rows = clean[table]
+        rows = [list(r) for r in rows]
+        rows[row][place] = value
+        return {**clean, table: (schema, [tuple(r) for r in rows])}
+
+    assert failing(clean) == set()
+    assert failing(with_fault("genres", 1, 1, "Crime")) == {("genres", "genre_name", "unique", 2)}
+    assert failing(with_fault("genres", 1, 2, None)) == {("genres", "description", "not_null", 1)}
+    assert failing(with_fault("authors", 1, 2, "xx")) == {("stg_authors", "nationality", "accepted_values", 1)}
+    assert failing(with_fault("books", 2, 1, "A9")) == {
+        ("stg_books", "author_id", "relationships:stg_authors.author_id", 1)}
+
+
+def test_every_check_runs_on_the_whole_warehouse(spark):
+    out = E.dq_suite(spark, sf_dir("sf0.001")).collect()
+    assert len(out) == len({tuple(r)[:3] for r in out}) == 242
+    assert all(r.failures is not None and r.failures >= 0 for r in out)
