@@ -10,7 +10,8 @@ to be multiplied:
   columns are expanded.
 * A shared column at places p and q leaves at most ``min(n - p, m - q)`` shingles
   to share, and the sizes n and m say how many are needed. Pairs below that are
-  discarded before their overlap is counted.
+  discarded before their overlap is counted, and so are those whose overlap within
+  the expanded columns leaves too much to the others.
 
 Texts with the same set of shingles are one row. Groups of many near-copies would
 still give every pair of their members, so the product runs twice: first each
@@ -144,11 +145,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     held = F.count(F.lit(1)).over(Window.partitionBy("key"))
     shared = stored(columns.withColumn("held", held).where("held > 1").drop("held"), "near-copies-columns")
 
+    fronts = stored(shared.groupBy("node", "n").agg(F.collect_list("key").alias("front")), "near-copies-fronts")
+
     centre = shared.groupBy("key").agg(F.min(F.struct("pos", "n", "node")).alias("c"))
     centre = centre.select("key", "c.*")
     near = (shared.alias("a").join(centre.alias("b"), "key")
             .where((F.col("a.node") != F.col("b.node")) & _possible(percent)))
-    links = _verified(docs, unique, counts, _pairs(near), percent)
+    links = _verified(docs, unique, counts, _promising(_pairs(near), fronts, percent), percent)
 
     groups = linked_components(links, "a", "b")
     known = (shared.join(groups, "node", "left")
@@ -165,7 +168,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     across = (apart.alias("a").join(mixed.withColumn("bin", _size_bin(F.col("n"))).alias("b"),
                                     ["key", "bin"])
               .where((F.col("a.component") != F.col("b.component")) & _possible(percent)))
-    more = _verified(docs, unique, counts, _pairs(across), percent)
+    more = _verified(docs, unique, counts, _promising(_pairs(across), fronts, percent), percent)
 
     groups = linked_components(links.unionByName(more), "a", "b")
     named = unique.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -201,6 +204,17 @@ def _pairs(joined: DataFrame) -> DataFrame:
                          F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
+def _promising(pairs: DataFrame, fronts: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose expanded columns overlap enough. All that two sets share lies in the
+    expanded columns of both or behind those of one, where ``ceil(0.8 n) - 1`` are left."""
+    both = (pairs.join(fronts.select(F.col("node").alias("a"), F.col("n").alias("na"),
+                                     F.col("front").alias("fa")), "a")
+            .join(fronts.select(F.col("node").alias("b"), F.col("n").alias("nb"),
+                                F.col("front").alias("fb")), "b"))
+    most = F.size(F.array_intersect("fa", "fb")) + F.ceil(F.greatest("na", "nb") * percent / 100) - 1
+    return both.where(most >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b")
+
+
 def _verified(docs: DataFrame, unique: DataFrame, counts, pairs: DataFrame,
               percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
@@ -209,7 +223,7 @@ def _verified(docs: DataFrame, unique: DataFrame, counts, pairs: DataFrame,
                    .join(unique.select("node", "doc_id", F.col("s1").alias("of_node")), "node"),
                    "near-copies-nodes")
     # a doc_id that several texts share brings all of them; the set's hash tells them apart
-    sets = shingle_sets(docs.join(nodes, "doc_id").select("text", "node", "of_node"),
+    sets = shingle_sets(docs.join(small_side(nodes), "doc_id").select("text", "node", "of_node"),
                         counts, percent, whole=True).where("s1 = of_node")
     sets = stored(sets.select("node", "n", "keys"), "near-copies-full")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("na"),
