@@ -11,7 +11,7 @@ from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
 from lectern.config import checkpoint_root, scratch_folder
-from lectern.plans import analytics, checks, learning, models, refresh, reports, validation
+from lectern.plans import analytics, checks, learning, models, refresh, reports
 from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
@@ -468,6 +468,16 @@ def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.load_seeds(spark, src.lookup, _fresh_store(spark, "seeds"))
 
 
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds and lookups into a new warehouse folder and publish their staging
+    views; one row per view, read through it."""
+    checkpoint_root(spark)
+    src, store = Sources(spark, data_dir), _fresh_store(spark, "views")
+    refresh.load_all(spark, src.feed, store)
+    refresh.load_seeds(spark, src.lookup, store)
+    return refresh.publish_staging_views(spark, store)
+
+
 def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seven feeds into a new warehouse folder; return saved cursors."""
     src = Sources(spark, data_dir)

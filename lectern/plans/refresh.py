@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.operators import incremental as inc
+from lectern.operators.quality import union_all
 from lectern.plans import checks, models
 from lectern.plans.loads import merge_insert, merge_upsert
 from lectern.sources.store import TableStore
@@ -287,6 +288,21 @@ def load_all(spark: SparkSession, feeds: FeedReader, store: TableStore) -> DataF
     return spark.createDataFrame(rows, "table_name string, cursor timestamp_ntz")
 
 
+def publish_staging_views(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Publish a view ``stg_<table>`` over each stored raw table and lookup, led by its
+    surrogate key, and read every one: view_name, key_column, column_count, row_count,
+    distinct_keys."""
+    parts = []
+    for name, key in checks.STAGED_KEYS.items():
+        store.publish_view(name, f"stg_{name}", lambda df, n=name: checks.staged({n: df})[f"stg_{n}"])
+        view = spark.table(f"stg_{name}")
+        parts.append(view.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
+                     .select(F.lit(f"stg_{name}").alias("view_name"), F.lit(key).alias("key_column"),
+                             F.lit(len(view.columns)).cast("bigint").alias("column_count"),
+                             "row_count", "distinct_keys"))
+    return union_all(parts)
+
+
 def quarantine_sessions(spark: SparkSession, feed: DataFrame, store: TableStore) -> DataFrame:
     """Validate a sessions feed batch against the stored users and books: rows
     breaking a rule go to ``reading_sessions_quarantine`` with their reasons,

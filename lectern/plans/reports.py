@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions import exact_money_sum, month_start, round2
+from lectern.functions import month_start, round2
 from lectern.operators.relational import mode_of
 
 

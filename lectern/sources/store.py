@@ -12,6 +12,7 @@ system (local, HDFS, object stores).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +31,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._views: dict[str, list[tuple[str, Callable[[DataFrame], DataFrame]]]] = {}
 
     # ------------------------------------------------------------ files
     def _versions(self, folder: str) -> list[tuple[int, str, str]]:
@@ -91,6 +93,7 @@ class TableStore:
         """Write ``df`` as a new full snapshot of ``name``; return its folder."""
         path = self._next(name, "v")
         self._writer(df, partition_by).parquet(path)
+        self._show(name)
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -103,13 +106,20 @@ class TableStore:
             return self.write(name, self.read(name).unionByName(df), partition_by)
         path = self._next(name, "a")
         self._writer(df, partition_by).parquet(path)
+        self._show(name)
         return path
 
-    def publish_view(self, name: str) -> DataFrame:
-        """Register the current version of ``name`` as a temporary view."""
-        df = self.read(name)
-        df.createOrReplaceTempView(name)
-        return df
+    def publish_view(self, name: str, view: str,
+                     build: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+        """Register ``build`` of table ``name`` as the temporary view ``view``, replacing one
+        of that name. Whenever this store writes the table, the view follows."""
+        others = [v for v in self._views.get(name, []) if v[0] != view]
+        self._views[name] = [*others, (view, build)]
+        self._show(name)
+
+    def _show(self, name: str) -> None:
+        for view, build in self._views.get(name, []):
+            build(self.read(name)).createOrReplaceTempView(view)
 
     def create_if_absent(self, name: str, schema: StructType) -> bool:
         """Create an empty typed table unless one exists; True when created."""

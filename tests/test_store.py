@@ -1,6 +1,9 @@
 import os
 
+from lectern import entrypoints as E
+from lectern.plans.loads import Sources
 from lectern.sources.store import TableStore
+from tests.conftest import sf_dir
 
 
 def test_versions_segments_and_cursors(spark, tmp_root):
@@ -21,3 +24,22 @@ def test_versions_segments_and_cursors(spark, tmp_root):
     assert store.read_cursor("t") == "2024-02-01T10:00:00"
     assert store.create_if_absent("t", df.schema) is False
     assert store.create_if_absent("u", df.schema) is True and store.read("u").count() == 0
+
+
+def test_views_follow_their_table(spark, tmp_root):
+    store = TableStore(spark, f"{tmp_root}/wh")
+    store.write("t", spark.createDataFrame([(1,)], "id int"))
+    for _ in range(2):                              # publishing again replaces the view
+        store.publish_view("t", "seen", lambda df: df.selectExpr("id * 10 AS ten"))
+    store.append("t", spark.createDataFrame([(2,)], "id int"))
+    assert sorted(r.ten for r in spark.table("seen").collect()) == [10, 20]
+
+
+def test_staging_views_hold_whole_tables(spark):
+    d = sf_dir("sf0.001")
+    rows = {r.view_name: r for r in E.publish_staging_views(spark, d).collect()}
+    src = Sources(spark, d)
+    assert len(rows) == 11 and rows["stg_genres"].row_count == 10
+    r = rows["stg_users"]
+    assert (r.key_column, r.column_count) == ("user_sk", 12)
+    assert r.row_count == r.distinct_keys == src.users.count() == spark.table("stg_users").count()
