@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.words import repeats, small_batches, split_lines, split_words
+from lectern.llm.words import among, repeats, small_batches, split_lines, split_words
 
 TRAINING_DOCS = 8192            # labelled documents that the model is fitted on, at most
 CHAIN = 64                      # lines in a training chain; longer documents give several
@@ -34,7 +34,7 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     share = np.maximum(size, 1)
     columns = [np.log1p(size)]
     for kind in KINDS:
-        total = np.concatenate(([0], np.cumsum(np.isin(w.data, np.frombuffer(kind, np.uint8)))))
+        total = np.concatenate(([0], np.cumsum(among(w.data, kind))))
         columns.append((total[lines.end] - total[lines.begin]) / share)
     line = np.searchsorted(lines.begin, w.begin, side="right") - 1
     count = np.bincount(line, minlength=len(size))

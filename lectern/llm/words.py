@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
+SPACE = b" \t\n\x0b\x0c\r"
 WINDOW = 5                      # words in a shingle
 _BYTE = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) | U64(1)
 _STEP = np.random.default_rng(8).integers(1, 2 ** 63, 64, dtype=np.uint64) | U64(1)
@@ -42,6 +43,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int,
             yield batch.slice(a, b - a)
 
 
+def among(data: np.ndarray, characters: bytes) -> np.ndarray:
+    """Which bytes are one of these ASCII characters."""
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
+    return table[data]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes and where each begins; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -78,7 +86,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     n = len(data)
     if fold_case:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    solid = ~among(data, SPACE)
     edge = np.zeros(n + 1, bool)        # a text begins here
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1])) if n else solid
@@ -110,16 +118,29 @@ def split_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
     return Lines(segment_hashes(data, begin, end, ~feed), text, begin, end)
 
 
+def in_order(h: np.ndarray) -> np.ndarray:
+    """The places of hashes, so that equal ones lie together but for rare strangers that
+    share their leading bits. Much faster than a full sort of the places."""
+    low = U64((1 << max(1, len(h)).bit_length()) - 1)
+    packed = (h & ~low) | np.arange(len(h), dtype=U64)
+    packed.sort()
+    return (packed & low).astype(np.int64)
+
+
 def repeats(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per item, whether its hash occurs elsewhere in its group, and whether it occurs
     earlier in it."""
-    order = np.lexsort((np.arange(len(hashes)), hashes, group))
-    g, h = group[order], hashes[order]
-    same = (g[1:] == g[:-1]) & (h[1:] == h[:-1])
-    twice, later = np.zeros(len(h), bool), np.zeros(len(h), bool)
-    later[order[1:]] = same
-    twice[order[:-1]] = same
-    return twice | later, later
+    key = mix(hashes + group.astype(U64) * _STEP[-1])
+    ranked = np.sort(key)
+    several = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    later = np.zeros(len(key), bool)
+    if not len(several):
+        return later, later.copy()
+    twice = several[np.minimum(np.searchsorted(several, key), len(several) - 1)] == key
+    at = np.flatnonzero(twice)
+    at = at[np.argsort(key[at], kind="stable")]
+    later[at[1:]] = key[at[1:]] == key[at[:-1]]
+    return twice, later
 
 
 def windows(words: Words, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
