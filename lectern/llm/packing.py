@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 MAX_TOKENS = 1024
 END_ID = 0              # closes every document
+SPECIAL = {"<|endoftext|>": 50256}      # marks that are one token wherever a text holds them
 
 # how the vocabulary's byte-level tokenizer splits a text before merging
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,7 @@ def encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def binary_lengths(n: int, longest: int) -> Iterator[int]:
@@ -70,7 +71,7 @@ def pack(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", max_tokens: int
         for batch in batches:
             ids_col, texts = batch.column(0), batch.column(1)
             for i in range(batch.num_rows):
-                ids = np.asarray([*enc.encode_ordinary(texts[i].as_py() or ""), END_ID], "<u4")
+                ids = np.asarray([*enc.encode(texts[i].as_py() or "", allowed_special="all"), END_ID], "<u4")
                 at, doc = 0, ids_col[i].as_py()
                 for length in binary_lengths(len(ids), max_tokens):
                     out.append((doc, at, length, ids[at:at + length].tobytes(), len(ids),

@@ -17,13 +17,12 @@ def test_lengths_are_falling_powers_of_two():
 
 
 def test_pieces_give_the_tokens_back(spark):
-    texts = ["", None, "a", "Tab\tand  spaces \n\n x", "don't 12345 <|endoftext|> ünï çö 漢字 🙂", "word " * 2000, "x" * 5000]
+    texts = ["", None, "a", "Tab\tand  spaces \n\n x", "don't 12345 <|endoftext|> ünï çö 漢字 🙂", "a<|endoftext|><|endoftext|>\n b <|endoftext|", "word " * 2000, "x" * 5000]
     rows = pack(documents(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])).collect()
     pieces = defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids, at = [], 0
         for r in sorted(pieces[i], key=lambda r: r.start):
