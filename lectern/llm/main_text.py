@@ -30,6 +30,8 @@ DEPTH = 32                      # elements nested deeper belong to their ancesto
 # elements without running text
 SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object",
           "canvas", "audio", "video", "select", "textarea", "datalist"}
+# elements that can stand in a head; any other one ends it
+IN_HEAD = {"base", "head", "link", "meta", "noscript", "script", "style", "template", "title"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
          "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
@@ -67,6 +69,8 @@ class Blocks(HTMLParser):
             self.blocks.append((self.open[-1][1] if self.open else "", text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_elements({"head"}, set() if tag == "body" else HOLDERS | {"noscript", "template"})
         if tag == "br":
             self.text.append(" ")
         if tag in EMPTY:
@@ -110,6 +114,8 @@ class Blocks(HTMLParser):
             self.end_elements({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.open.pop()
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
 

@@ -16,6 +16,12 @@ def test_blocks_of_careless_markup():
     assert read_blocks("</p></div>&lt;x&gt;<").blocks == [("", "<x><")]
 
 
+def test_a_head_without_end_tag():
+    for begin in ("<body>", "<p>", "<body><noscript>no</noscript>", ""):
+        page = read_blocks(f"<html><head><meta charset=x><title>t</title><noscript><div>no</div></noscript>{begin}some text")
+        assert [t for _, t in page.blocks] == ["some text"]
+
+
 def test_cuts_what_a_site_repeats_without_being_told(spark):
     def html(i):
         return (f"<html><body><div><p>All rights are with us, ask first.</p></div><div><span>{prose(i, 30)}</span></div>"
