@@ -4,7 +4,8 @@ Pages of one host are made from few templates. Their block elements, named by ta
 class and merged by position, form the site's style tree. Each node gets an importance
 from 0 to 1 by entropy: a text that is spread over many pages counts for one page's
 worth, and so does an arrangement of child elements, so menus and notices come near 0
-and articles near 1. A branch of low importance is cut from every page.
+and articles near 1. A branch of low importance is cut from every page. Pages of one
+host with the same blocks count as one page, so copies do not look like boilerplate.
 
 Names that say what an element is for count too: a node named as an advert, menu,
 comment and so on keeps a quarter of its importance, and one inside an article
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.common import small_side, stored
@@ -170,13 +171,17 @@ def _importance(items: DataFrame) -> DataFrame:
 
 def low_branches(pages: DataFrame) -> DataFrame:
     """host, cut: the style nodes of each site whose texts are left out. ``pages`` is the
-    result of ``parsed`` with a unique ``page`` number."""
-    texts = pages.select("page", "host", F.explode("blocks").alias("b"))
-    content = _importance(texts.select("page", "host", "b.node", F.xxhash64("b.text").alias("what"),
-                                       F.length("b.text").alias("weight")))
-    kids = pages.select("page", "host", F.explode("kids").alias("k"))
-    form = _importance(kids.select("page", "host", "k.node", F.xxhash64("k.kids").alias("what"),
-                                   F.lit(1).alias("weight")))
+    result of ``parsed``."""
+    def different(items: Column) -> DataFrame:
+        """The items of each different page of a host."""
+        return (pages.select("host", F.xxhash64("blocks").alias("page"), items.alias("items"))
+                .groupBy("host", "page").agg(F.min("items").alias("items"))
+                .select("page", "host", F.explode("items").alias("i")).select("page", "host", "i.*"))
+
+    content = _importance(different(F.transform("blocks", lambda b: F.struct(
+        b.node.alias("node"), F.xxhash64(b.text).alias("what"), F.length(b.text).alias("weight")))))
+    form = _importance(different(F.transform("kids", lambda k: F.struct(
+        k.node.alias("node"), F.xxhash64(k.kids).alias("what"), F.lit(1).alias("weight")))))
     form = form.select("host", F.col("node").alias("parent"), F.col("importance").alias("form"))
 
     def named(words: set[str]):
@@ -196,9 +201,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Reads ``page_id``, ``url`` and ``html``; other columns are ignored. White space inside a
     block is one space, and blocks are joined by one. A null or empty page has an empty text,
-    and pages whose url names no host form one site. Rows that repeat are pages of their own;
+    and pages whose url names no host form one site. Rows that repeat each have their text;
     an empty table gives no rows."""
-    read = stored(parsed(pages).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
+    read = stored(parsed(pages), "page-blocks")
     kept = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("cut", F.array().cast("array<string>")), b.node))
     text = F.array_join(F.transform(kept, lambda b: b.text), " ")
     return (read.join(small_side(stored(low_branches(read), "page-branches")), "host", "left")

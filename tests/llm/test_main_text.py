@@ -35,6 +35,14 @@ def test_cuts_what_a_site_repeats_without_being_told(spark):
         assert prose(i + 900, 9) not in got[i].text and got[i].n_chars == len(got[i].text)
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    def html(i):
+        return "<html><body><article>" + "".join(f"<p>{prose(100 * i + k, 30)}</p>" for k in range(10)) + "</article></body>"
+    rows = [(i, f"http://a.example/{i}", html(max(0, i - 299))) for i in range(330)]
+    got = {r.page_id: r.text for r in main_text(pages(spark, rows)).collect()}
+    assert all(got[i] == " ".join(prose(100 * max(0, i - 299) + k, 30) for k in range(10)) for i in range(330))
+
+
 def test_odd_rows_and_empty_tables(spark):
     article = f"<article><p>{prose(1, 20)}</p></article>"
     rows = [(1, None, article), (2, "http://a.example/", None), (3, "no url", ""), (4, "http://b.example", article),
