@@ -8,11 +8,14 @@ and articles near 1. A branch of low importance is cut from every page. Pages of
 host with the same blocks count as one page, so copies do not look like boilerplate.
 
 Names that say what an element is for count too: a node named as an advert, menu,
-comment and so on keeps a quarter of its importance, and one inside an article
-starts with the trust of ``TRUST`` blocks of new text, so small sites work as well."""
+comment and so on keeps a quarter of its importance, or more if the named element holds
+more of the page's running text, as a form around the whole page does. A node inside an
+article starts with the trust of ``TRUST`` blocks of new text, so small sites work as well."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,7 +27,7 @@ from lectern.llm.words import small_batches
 
 LOW = 0.3                       # importance below which a branch is cut
 TRUST = 200                     # blocks
-NAMED_AS_CLUTTER = 0.25
+NAMED_AS_CLUTTER = 0.25         # least importance left to a node by its name
 PRESENTATION = 0.1              # weight of an element's arrangement beside its texts
 DEPTH = 32                      # elements nested deeper belong to their ancestor's node
 
@@ -129,15 +132,43 @@ def read_blocks(html: str) -> Blocks:
     return page
 
 
+@lru_cache(maxsize=1 << 14)
+def clutter_elements(node: str) -> tuple[str, ...]:
+    """The elements around a style node, itself included, that are named as clutter. A
+    header inside an element named as main text heads that text and is none."""
+    found, path, main = [], "", False
+    for step in node.split("/")[1:]:
+        path = f"{path}/{step}"
+        tag, *names = step.split(".")
+        main = main or tag not in ("html", "body") and not MAIN.isdisjoint((tag, *names))
+        if CLUTTER.intersection((tag, *names)) - ({"header"} if main else set()):
+            found.append(path)
+    return tuple(found)
+
+
+def named_shares(blocks: list[tuple[str, str]]) -> dict[str, int]:
+    """For each style node inside elements named as clutter: the percentage of the page's
+    running text that the smallest of them holds. A block counts by the square of its
+    length, since menus are many short texts."""
+    total, inside = 0, Counter()
+    for node, text in blocks:
+        total += len(text) ** 2
+        for element in clutter_elements(node):
+            inside[element] += len(text) ** 2
+    return {node: min(100 * inside[e] // total for e in clutter_elements(node))
+            for node in dict.fromkeys(n for n, _ in blocks) if clutter_elements(node)}
+
+
 def parsed(pages: DataFrame) -> DataFrame:
-    """Each page with its host, text blocks (node, text) and arrangements (node, the
-    names of its child elements)."""
+    """Each page with its host, text blocks (node, text), arrangements (node, the names of
+    its child elements) and the result of ``named_shares`` (node, share)."""
     pair = "array<struct<node: string, {}: string>>"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.list_(pa.struct([("node", pa.string()), (name, pa.string())])) for name in ("text", "kids")]
+        shares = pa.list_(pa.struct([("node", pa.string()), ("share", pa.int32())]))
         for batch in small_batches(batches, 2):
-            hosts, blocks, kids = [], [], []
+            hosts, blocks, kids, named = [], [], [], []
             for url, html in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 found = re.match("[^:/?#]*://([^/?#]*)", url or "")
                 hosts.append(found[1].lower() if found else "")
@@ -147,13 +178,15 @@ def parsed(pages: DataFrame) -> DataFrame:
                 for node, step in page.children:
                     steps.setdefault(node, []).append(step)
                 kids.append([{"node": n, "kids": " ".join(k)} for n, k in steps.items()])
+                named.append([{"node": n, "share": s} for n, s in named_shares(page.blocks).items()])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(hosts, pa.string()), pa.array(blocks, kinds[0]),
-                 pa.array(kids, kinds[1])], ["page_id", "url", "host", "blocks", "kids"])
+                 pa.array(kids, kinds[1]), pa.array(named, shares)],
+                ["page_id", "url", "host", "blocks", "kids", "named"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         parse, f"page_id long, url string, host string, blocks {pair.format('text')}, "
-               f"kids {pair.format('kids')}")
+               f"kids {pair.format('kids')}, named array<struct<node: string, share: int>>")
 
 
 def _importance(items: DataFrame) -> DataFrame:
@@ -184,15 +217,15 @@ def low_branches(pages: DataFrame) -> DataFrame:
         k.node.alias("node"), F.xxhash64(k.kids).alias("what"), F.lit(1).alias("weight")))))
     form = form.select("host", F.col("node").alias("parent"), F.col("importance").alias("form"))
 
-    def named(words: set[str]):
-        return F.arrays_overlap(F.split("node", "[/.]"), F.array(*[F.lit(w) for w in sorted(words)]))
-
+    named = different(F.col("named")).groupBy("host", "node").agg((F.avg("share") / 100).alias("share"))
+    main = F.arrays_overlap(F.split("node", "[/.]"), F.array(*[F.lit(w) for w in sorted(MAIN)]))
     own = F.col("importance") * (1 - PRESENTATION) + F.coalesce("form", F.lit(1.0)) * PRESENTATION
     trusted = (TRUST + F.col("seen") * own) / (TRUST + F.col("seen"))
     rated = (content.withColumn("parent", F.regexp_replace("node", "/[^/]*$", ""))
-             .join(form, ["host", "parent"], "left")
-             .withColumn("value", F.when(named(CLUTTER), own * NAMED_AS_CLUTTER)
-                         .when(named(MAIN), trusted).otherwise(own)))
+             .join(form, ["host", "parent"], "left").join(named, ["host", "node"], "left")
+             .withColumn("value", F.when(main, trusted).otherwise(own)
+                         * F.when(F.col("share").isNull(), 1.0)
+                         .otherwise(F.greatest(F.lit(NAMED_AS_CLUTTER), "share"))))
     return rated.where(F.col("value") < LOW).groupBy("host").agg(F.collect_set("node").alias("cut"))
 
 

@@ -43,6 +43,22 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert all(got[i] == " ".join(prose(100 * max(0, i - 299) + k, 30) for k in range(10)) for i in range(330))
 
 
+def test_a_name_does_not_decide_alone(spark):
+    around = ["<body class='no-sidebar'>{}</body>", "<body><div class='search-open'>{}</div></body>",
+              "<body><form id='page'>{}</form></body>",
+              "<body><article><header><h1>{}</h1></header>{}</article></body>"]
+    rows, want = [], {}
+    for i in range(40):
+        title, text = prose(i, 4), prose(100 + i, 80)
+        menu = "<nav>" + "".join(f"<li>{prose(1000 * i + k, 1)}</li>" for k in range(40)) + "</nav>"
+        form = around[i % 4]
+        inner = f"{menu}<p>{text}</p><div class='comments'>{prose(200 + i, 9)}</div>"
+        rows.append((i, f"http://{i % 4}.example/{i}", form.format(title, inner) if i % 4 == 3 else
+                     form.format(f"<h1>{title}</h1>{inner}")))
+        want[i] = f"{title} {text}"
+    assert {r.page_id: r.text for r in main_text(pages(spark, rows)).collect()} == want
+
+
 def test_odd_rows_and_empty_tables(spark):
     article = f"<article><p>{prose(1, 20)}</p></article>"
     rows = [(1, None, article), (2, "http://a.example/", None), (3, "no url", ""), (4, "http://b.example", article),
