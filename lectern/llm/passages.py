@@ -8,7 +8,10 @@ with the same minimum are joined under several hash functions; where their windo
 overlap, the two texts are compared shingle by shingle.
 
 Each window is compared with the one of the smallest doc_id, not with all others:
-of a passage in many documents, one stays and the rest point to it. Texts that are
+of a passage in many documents, one stays and the rest point to it. That document may
+share only a part of the passage. So where a comparison finds nothing and there are
+other documents, all windows of the signature are searched again by the hashes of
+whole passages of the least length: who has the same one surely shares it. Texts that are
 the same from end to end are one passage, and only the first of them is searched."""
 
 from collections.abc import Iterator
@@ -118,15 +121,74 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                      pa.array(ids[text[c]]), *[pa.array((x - start).astype(np.int32)) for x in (c, l, r)]],
                     ["sig", "doc_id", "c", "l", "r"])
 
-    met = (different.select("doc_id", "text").mapInArrow(cut, kind)
-           .withColumn("s", F.min(F.struct("doc_id", "c", "l", "r")).over(Window.partitionBy("sig")))
-           .where("doc_id > s.doc_id")
+    # windows that meet others; ``more``: there is another document to compare with
+    same = Window.partitionBy("sig").orderBy("doc_id", "c", "l", "r")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alike = stored(different.select("doc_id", "text").mapInArrow(cut, kind)
+                   .withColumn("s", F.first(F.struct("doc_id", "c", "l", "r")).over(whole))
+                   .withColumn("last", F.last("doc_id").over(whole))
+                   .withColumn("more", F.coalesce(F.lag("doc_id").over(same) > F.col("s.doc_id"), F.lit(False)))
+                   .where("last > s.doc_id").drop("last"), "passages-alike")
+    found = stored(_compared(different, alike), "passages-found")
+
+    covered = found.groupBy("doc_id", "source_doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+    missed = (alike.where("more").withColumn("source_doc_id", F.col("s.doc_id"))
+              .join(covered, ["doc_id", "source_doc_id"], "left")
+              .where(~F.coalesce(F.exists("spans", lambda x: F.col("c").between(x.start_word, x.end_word - WINDOW)),
+                                 F.lit(False)))
+              .select("sig", "doc_id", "c"))
+    missed = stored(missed.distinct(), "passages-missed")
+    again = (alike.select("sig", "doc_id", "c", "l", "r")
+             .join(small_side(stored(missed.select("sig").distinct(), "passages-signatures")), "sig", "left_semi")
+             .join(missed.withColumn("open", F.lit(True)), ["sig", "doc_id", "c"], "left")
+             .groupBy("doc_id").agg(F.collect_set(F.struct(
+                 "c", "l", "r", F.coalesce("open", F.lit(False)).alias("open"))).alias("windows")))
+
+    def whole_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1, 1 << 20):
+            words = split_words(batch.column(1), fold_case=True)
+            h, at = windows(words, PASSAGE)
+            first = np.searchsorted(at, words.first)
+            out = []
+            for i, near in enumerate(batch.column(2).to_pylist()):
+                own = h[first[i]:first[i + 1]]
+                n = len(own)
+                left, right, searched = np.full(n, n + width), np.full(n, -1), np.zeros(n, bool)
+                for w in near:          # the passages that hold the window's smallest hash
+                    span = slice(max(w["l"], w["c"] - width + 1), min(w["c"], w["r"] - width + 1) + 1)
+                    left[span] = np.minimum(left[span], w["l"])
+                    right[span] = np.maximum(right[span], w["r"])
+                    searched[span] |= w["open"]
+                c = np.flatnonzero(right >= 0)
+                out.append((own[c].view(np.int64), np.full(len(c), batch.column(0)[i].as_py()), c, left[c],
+                            right[c], searched[c]))
+            if out:
+                sig, ids, *places, searched = (np.concatenate(x) for x in zip(*out))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sig), pa.array(ids), *[pa.array(x.astype(np.int32)) for x in places],
+                     pa.array(searched)], ["sig", "doc_id", "c", "l", "r", "open"])
+
+    second = (different.join(small_side(stored(again, "passages-again")), "doc_id")
+              .select("doc_id", "text", "windows").mapInArrow(whole_passages, f"{kind}, open boolean")
+              .withColumn("s", F.min(F.struct("doc_id", "c", "l", "r")).over(Window.partitionBy("sig")))
+              .where("open"))
+    # both searches may find a passage, one of them only a part of it
+    pair = Window.partitionBy("doc_id", "source_doc_id", "text_hash").orderBy("start_word", F.desc("end_word"))
+    reach = F.max("end_word").over(pair.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.unionByName(_compared(different, second)).unionByName(copies).withColumn("_reach", reach)
+            .where("_reach is null or end_word > _reach").drop("_reach"))
+
+
+def _compared(docs: DataFrame, alike: DataFrame) -> DataFrame:
+    """The passages that documents share around windows (doc_id, c, l, r) and their
+    partners ``s``: c is the place of the same hash in both, l and r end the windows."""
+    width = PASSAGE - WINDOW + 1
+    met = (alike.where("doc_id > s.doc_id")
            .withColumn("left", F.least(F.expr("c - l"), F.expr("s.c - s.l")))
            .withColumn("right", F.least(F.expr("r - c"), F.expr("s.r - s.c")))
            .where(F.col("left") + F.col("right") + 1 >= width)
            .selectExpr("doc_id", "s.doc_id source_doc_id", "c - left a", "c + right b",
                        "s.c - left sa", "s.c + right sb"))
-    met = stored(met, "passages-met")
     # stretches of overlapping windows between two documents
     pair = Window.partitionBy("doc_id", "source_doc_id").orderBy("a", "b", "sa", "sb")
     reach = F.max("b").over(pair.rowsBetween(Window.unboundedPreceding, -1))
@@ -158,7 +220,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                  pa.array(b, pa.int32()), pa.array([x.astype(np.uint32).tobytes() for x in keys], pa.binary())],
                 ["doc_id", "text_hash", "a", "b", "keys"])
 
-    texts = stored(different.join(small_side(stored(spans, "passages-spans")), "doc_id")
+    texts = stored(docs.join(small_side(stored(spans, "passages-spans")), "doc_id")
                    .select("doc_id", "text_hash", "text", "spans")
                    .mapInArrow(shingled, "doc_id long, text_hash long, a int, b int, keys binary"),
                    "passages-texts")
@@ -179,9 +241,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                 [batch.column(0).take(at), start, end, batch.column(1).take(at), batch.column(2).take(at)],
                 ["doc_id", "start_word", "end_word", "source_doc_id", "text_hash"])
 
-    found = both.mapInArrow(compare, "doc_id long, start_word long, end_word long, "
-                                     "source_doc_id long, text_hash long")
-    return found.unionByName(copies).distinct()
+    return both.mapInArrow(compare, "doc_id long, start_word long, end_word long, "
+                                    "source_doc_id long, text_hash long")
 
 
 def without_passages(docs: DataFrame) -> DataFrame:

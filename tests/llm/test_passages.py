@@ -47,6 +47,16 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert 201 not in left and "changed" not in left[200].text
 
 
+def test_an_earlier_part_of_a_passage_hides_nothing(spark):
+    rows = []
+    for i in range(40):
+        passage = prose(5000 + i, 55).split()
+        for k, n in enumerate((49, 55, 55)):
+            rows.append((3 * i + k, f"{prose(1000 * k + i, 59)} x{k} {' '.join(passage[:n])} y{k} {prose(7000 + 100 * k + i, 60)}", "en", "s"))
+    found = {(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in shared_passages(documents(spark, rows)).collect()}
+    assert found == {(3 * i + 2, 3 * i + 1, 60, 115) for i in range(40)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark, "spans", "keys", "a")
     assert {r.doc_id for r in shared_passages(docs).collect()} == {2, 7, 8}
