@@ -14,6 +14,7 @@ from lectern.llm.nearest import nearest
 from lectern.llm.packing import pack
 from lectern.llm.passages import shared_passages
 from lectern.llm.perplexity import judge_quality
+from lectern.llm.secrets import find_secrets
 from lectern.llm.urls import judge_urls
 
 
@@ -64,3 +65,18 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that an earlier document has too."""
     return shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the plain patterns, a digest of their spans, and all
+    spans with the keys and tokens that their structure confirms."""
+    plain = ["assign", "access", "hex"]
+
+    def spelled(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(plain))
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in plain],
+        F.sha2(spelled(base).cast("binary"), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
