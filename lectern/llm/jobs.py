@@ -72,11 +72,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     spans with the keys and tokens that their structure confirms."""
     plain = ["assign", "access", "hex"]
 
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     def spelled(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = F.filter("spans", lambda s: s["kind"].isin(plain))
     return find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in plain],
-        F.sha2(spelled(base).cast("binary"), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain],
+        F.sha2(spelled(of(*plain)).cast("binary"), 256).alias("base_sha256"), spelled(F.col("spans")).alias("spans"))

@@ -1,8 +1,10 @@
 """All keys, tokens and passwords here are made up from fixed numbers and open nothing."""
 
 import base64
+import hashlib
 import re
 
+from lectern.llm.jobs import secret_spans
 from lectern.llm.secrets import find_secrets, secrets_in
 from tests.llm.rows import odd_documents
 
@@ -74,3 +76,15 @@ def test_odd_rows(spark):
     long = spark.createDataFrame([(1, "word " * 300000 + "token=" + "9" * 40, 0)], "doc_id long, text string, start int")
     assert [(s.kind, s.start) for s in find_secrets(long).first().spans] == [("assign", 1500000), ("hex", 1500006)]
     assert find_secrets(df.limit(0)).count() == 0
+
+
+def test_counts_and_digest_of_stored_documents(spark, tmp_root):
+    texts = {1: "token=12345678 " + "0a" * 16, 2: None, 3: RSA.hex()}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_root}/documents.parquet")
+    got = {r.doc_id: r for r in secret_spans(spark, tmp_root).collect()}
+    assert (got[1].n_assign, got[1].n_access, got[1].n_hex, got[1].spans) == (1, 0, 1, "assign:0:14,hex:15:47")
+    assert got[1].base_sha256 == hashlib.sha256(got[1].spans.encode()).hexdigest()
+    assert (got[2].n_assign, got[2].spans, got[2].base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+    end = len(texts[3])
+    assert got[3].spans == f"hex:0:{end},private_key:0:{end}"
+    assert got[3].base_sha256 == hashlib.sha256(f"hex:0:{end}".encode()).hexdigest()
