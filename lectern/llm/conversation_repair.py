@@ -15,6 +15,7 @@ Conversations of any length are cut into blocks of turns. Each block is solved f
 state it may be entered and left in, and only these few weights of a conversation meet.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from typing import Any
@@ -27,6 +28,7 @@ from pyspark.sql.types import StructField, StructType
 from lectern.llm.common import numbered, stored
 
 BLOCK = 2048   # turns that are solved together
+TASK = 20_000  # turns in a task
 
 START, SYSTEM, USER, ASSISTANT = STATES = range(4)   # the last role so far
 ALLOWED = {("s", START): SYSTEM, ("u", START): USER, ("u", SYSTEM): USER,
@@ -222,7 +224,8 @@ def repair(turns: DataFrame) -> DataFrame:
         F.coalesce(F.col("fault") == "truncated", F.lit(False)).alias("truncated"),
         F.floor(F.col("place") / BLOCK).alias("_block"))
     id_type = _arrow_type(conv)
-    solved = marks.groupBy("_block").applyInArrow(
+    # few bytes but much work: the number of tasks follows the turns, not their size
+    solved = marks.repartition(max(1, math.ceil(judged.count() / TASK)), "_block").groupBy("_block").applyInArrow(
         _solve_block(id_type), _spark_schema(conv, "place long, first string, last string, illegal long, "
         "turns array<struct<place: long, copies: long, initial: string>>, "
         "paths array<struct<start: int, end: int, cost: long, edits: string>>"))
