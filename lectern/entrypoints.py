@@ -11,7 +11,7 @@ from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
 from lectern.config import checkpoint_root, scratch_folder
-from lectern.plans import analytics, checks, learning, models, refresh, reports
+from lectern.plans import analytics, billing, checks, erasure, history, learning, models, refresh, reports
 from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
@@ -107,6 +107,14 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).dim_users
 
 
+def dim_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every user with the dates it held, written as a new table."""
+    checkpoint_root(spark)
+    store = _fresh_store(spark, "user-history")
+    history.update_history(store, Sources(spark, data_dir).feed("users"))
+    return store.read(history.HISTORY)
+
+
 def dim_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author dimension with book counts."""
     return Warehouse(spark, data_dir).dim_authors
@@ -348,6 +356,26 @@ def paid_subscriptions_without_payment(spark: SparkSession, data_dir: str) -> Da
     return analytics.paid_subscriptions_without_payment(src.subscriptions, src.payments)
 
 
+# ---------------------------------------------------------------- billing
+
+def plan_book_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books read per reader and month against the allowance of the plan held."""
+    src = Sources(spark, data_dir)
+    return billing.plan_book_allowance(src.sessions, src.subscriptions, src.lookup("subscription_types"))
+
+
+def unpaid_subscription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that paid subscriptions ran without a successful payment, up to 2025-01-31."""
+    src = Sources(spark, data_dir)
+    return billing.unpaid_subscription_gaps(src.subscriptions, src.payments)
+
+
+def author_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue divided over authors by the pages that payers read."""
+    src = Sources(spark, data_dir)
+    return billing.author_revenue_shares(src.payments, src.sessions, src.books)
+
+
 # ----------------------------------------------------------------- checks
 
 _FEED_NAMES = list(schemas.FEEDS)
@@ -499,6 +527,16 @@ def refresh_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_hourly(spark, src.feed, store)
 
 
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds that name users into a new warehouse folder and erase the soft-deleted
+    ones; rows removed and left per table."""
+    checkpoint_root(spark)
+    src, store = Sources(spark, data_dir), _fresh_store(spark, "erasure")
+    for name in erasure.RAW:
+        refresh.load_feed(spark, store, src.feed(name), schemas.FEEDS[name])
+    return erasure.erase_deleted_users(store)
+
+
 # -------------------------------------------- pairs, graphs and sketches
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

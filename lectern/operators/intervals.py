@@ -12,7 +12,7 @@ number of overlapping pairs plus near misses in the same bucket, not with the
 square of a key's interval count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions import epoch_micros
@@ -56,3 +56,47 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
     return hits.select(F.col("k").alias(key),
                        F.least("id", "pid").alias("a"), F.greatest("id", "pid").alias("b"),
                        overlap.alias("overlap_us"))
+
+
+def latest_running(events: DataFrame, periods: DataFrame, key: str, at: str, start: str, end: str,
+                   carry: list[str]) -> DataFrame:
+    """Each different row of ``events`` with the columns ``carry`` of the period that runs at its
+    moment ``at`` for its ``key``: the one that started last, then the one with the largest
+    ``carry``. A period runs from ``start`` until before ``end``, or for good if that is null.
+    Events without a running period, and nulls in ``key``, ``at`` or ``start``, are left out.
+
+    Both sides meet within a key and a calendar year, so that only periods of the event's own
+    time are compared and a busy key is spread over its years.
+    """
+    last = events.select(F.max(F.year(at))).scalar()
+    own = periods.select(F.col(key).alias("_key"), F.col(start).alias("_start"), F.col(end).alias("_end"),
+                         F.struct(F.col(start).alias("_start"), *carry).alias("_period"))
+    years = (own.withColumn("_from", F.year("_start"))
+             .withColumn("_to", F.least(F.year("_end"), last)).where("_from <= _to")
+             .withColumn("_year", F.explode(F.sequence("_from", "_to"))))
+    running = ((F.col(key) == F.col("_key")) & (F.year(at) == F.col("_year"))
+               & (F.col("_start") <= F.col(at)) & (F.col("_end").isNull() | (F.col("_end") > F.col(at))))
+    return (events.join(years, running).groupBy(*events.columns).agg(F.max("_period").alias("_period"))
+            .select(*events.columns, *[F.col(f"_period.{c}").alias(c) for c in carry]))
+
+
+def uncovered_days(runs: DataFrame, covers: DataFrame, key: str) -> DataFrame:
+    """The longest unbroken stretches of days of each run that no cover holds.
+
+    ``runs`` has one row per ``key`` with the dates ``first`` and ``last``; ``covers`` any number
+    with ``start`` and ``end``. All days count, both ends included; covers may overlap, nest
+    and repeat, and those with a null or reversed date cover nothing. Returns the columns of
+    ``runs`` with ``gap_start`` and ``gap_end``.
+    """
+    # one cover per first day: a key never has more of them than days
+    widest = (covers.where("start <= end").groupBy(F.col(key).alias("_key"), F.col("start").alias("_start"))
+              .agg(F.max("end").alias("_end")))
+    runs = runs.where("first <= last")
+    inside = (F.col(key) == F.col("_key")) & (F.col("_start") <= F.col("last")) & (F.col("_end") >= F.col("first"))
+    closing = runs.withColumns({"_start": F.date_add("last", 1), "_end": F.date_add("last", 1)})
+    before = F.max("_end").over(Window.partitionBy(key).orderBy("_start")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    return (runs.join(widest, inside).drop("_key").unionByName(closing)
+            .withColumn("gap_start", F.greatest("first", F.date_add(before, 1)))
+            .withColumn("gap_end", F.date_sub("_start", 1)).where("gap_start <= gap_end")
+            .select(*runs.columns, "gap_start", "gap_end"))

@@ -15,6 +15,9 @@ from lectern.operators import incremental as inc
 from lectern.sources import feeds
 
 
+ERASED_USERS = "erased_users"       # ids whose rows no load may bring back
+
+
 def load_batch(batch: DataFrame, spec: schemas.FeedSpec,
                since=schemas.INITIAL_CURSOR) -> DataFrame:
     """Rows of a conformed feed batch collapsed to one per key, as a load into an
@@ -30,13 +33,20 @@ def versions_table(name: str) -> str:
     return f"{name}__versions"
 
 
+def without_erased(store, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of users that were erased from ``store``."""
+    if "user_id" not in rows.columns or not store.exists(ERASED_USERS):
+        return rows
+    return rows.join(store.read(ERASED_USERS), "user_id", "left_anti").select(*rows.columns)
+
+
 def merge_upsert(store, spec: schemas.FeedSpec, batch: DataFrame) -> DataFrame:
     """Merge a batch of an upsert feed into ``store``; exact in any arrival order.
 
     The extreme versions per key are kept beside the table; the table is their
     collapse. Returns the batch rows (the touched keys).
     """
-    state = versions_table(spec.name)
+    state, batch = versions_table(spec.name), without_erased(store, batch)
     prior = store.read(state).select(*spec.columns) if store.exists(state) \
         else batch.limit(0)
     merged = inc.extreme_versions(prior.unionByName(batch), spec.key, spec.cursor)
@@ -52,7 +62,7 @@ def merge_insert(store, spec: schemas.FeedSpec, batch: DataFrame) -> DataFrame:
     appended as a new segment; a version that precedes the stored one (earlier
     cursor, or equal cursor and smaller remaining columns) replaces it.
     Returns the rows added or replaced, old and new versions (touched keys)."""
-    collapsed = inc.collapse_inserts(batch, spec.key, spec.cursor)
+    collapsed = inc.collapse_inserts(without_erased(store, batch), spec.key, spec.cursor)
     if not store.exists(spec.name):
         collapsed = collapsed.checkpoint(eager=True)
         store.write(spec.name, collapsed)

@@ -443,7 +443,92 @@ BOOK_PAIR_CO_READERS_SQL = (
     "p.shared_readers / (ra.n + rb2.n - p.shared_readers) AS jaccard FROM p JOIN r ra ON "
     "p.book_a = ra.book_id JOIN r rb2 ON p.book_b = rb2.book_id")
 
+PLAN_BOOK_ALLOWANCE_SQL = _with("reading_sessions", "subscriptions") + """,
+held AS (
+    SELECT s.user_id, s.book_id, date_trunc('month', s.started_at)::DATE AS month, p.plan_type,
+           row_number() OVER (PARTITION BY s.session_id
+                              ORDER BY p.started_at DESC, p.subscription_id DESC) AS rn
+    FROM loaded_reading_sessions s JOIN loaded_subscriptions p
+      ON s.user_id = p.user_id AND p.started_at <= s.started_at
+         AND (p.ended_at IS NULL OR p.ended_at > s.started_at)
+    WHERE s.book_id IS NOT NULL),
+books AS (
+    SELECT user_id, month, plan_type, count(DISTINCT book_id) AS books_read
+    FROM held WHERE rn = 1 GROUP BY ALL)
+SELECT b.user_id, b.month, b.plan_type, b.books_read, t.max_books_per_month AS max_books,
+       CASE WHEN t.max_books_per_month = -1 THEN 0
+            WHEN t.max_books_per_month IS NOT NULL
+            THEN greatest(b.books_read - t.max_books_per_month, 0) END AS books_over
+FROM books b LEFT JOIN subscription_types t ON b.plan_type = t.plan_type"""
+
+UNPAID_SUBSCRIPTION_GAPS_SQL = _with("subscriptions", "payments") + """,
+days AS (
+    SELECT subscription_id, user_id, unnest(generate_series(started_at::DATE,
+        least(coalesce(ended_at::DATE - 1, DATE '2025-01-31'), DATE '2025-01-31'),
+        INTERVAL 1 DAY))::DATE AS day
+    FROM loaded_subscriptions WHERE plan_type IN ('basic', 'premium') AND started_at IS NOT NULL),
+unpaid AS (
+    SELECT d.*, day - row_number() OVER (PARTITION BY subscription_id ORDER BY day)::INT AS run
+    FROM days d WHERE NOT EXISTS (
+        SELECT 1 FROM loaded_payments p WHERE p.subscription_id = d.subscription_id
+        AND p.status = 'success' AND d.day BETWEEN p.billing_period_start AND p.billing_period_end)),
+gaps AS (
+    SELECT subscription_id, user_id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days
+    FROM unpaid GROUP BY subscription_id, user_id, run)
+SELECT g.*, (SELECT count(*) FROM loaded_payments p WHERE p.subscription_id = g.subscription_id
+             AND p.status = 'failed' AND p.billing_period_start <= p.billing_period_end
+             AND p.billing_period_start <= g.gap_end AND p.billing_period_end >= g.gap_start
+            ) AS failed_payments
+FROM gaps g"""
+
+AUTHOR_REVENUE_SHARES_SQL = _with("payments", "reading_sessions", "books") + """,
+paid AS (SELECT * FROM loaded_payments WHERE status = 'success' AND amount IS NOT NULL),
+read AS (
+    SELECT p.payment_id, b.author_id, s.pages_read,
+           sum(s.pages_read) OVER (PARTITION BY p.payment_id) AS all_pages
+    FROM paid p JOIN loaded_reading_sessions s ON p.user_id = s.user_id AND s.pages_read > 0
+         AND s.started_at::DATE BETWEEN p.billing_period_start AND p.billing_period_end
+    LEFT JOIN loaded_books b ON s.book_id = b.book_id)
+SELECT date_trunc('month', p.billing_period_start)::DATE AS month, r.author_id, p.currency,
+       sum(coalesce(p.amount * r.pages_read / r.all_pages, p.amount)) AS revenue,
+       count(DISTINCT p.payment_id) AS payments
+FROM paid p LEFT JOIN read r ON p.payment_id = r.payment_id GROUP BY 1, 2, 3"""
+
+_USER_STATE = [c for c in schemas.FEEDS["users"].columns if c not in ("user_id", "last_change_at")]
+_STATE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in _USER_STATE)
+DIM_USERS_HISTORY_SQL = f"""
+WITH dated AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, last_change_at
+                                                ORDER BY {_STATE_ORDER}) AS rn
+                   FROM users WHERE last_change_at > DATE '2000-01-01') WHERE rn = 1),
+compared AS (
+    SELECT *, row({", ".join(_USER_STATE)}) AS state, lag(state) OVER w AS before,
+           row_number() OVER w AS version
+    FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY last_change_at)),
+changed AS (
+    SELECT *, lead(last_change_at) OVER (PARTITION BY user_id ORDER BY last_change_at) AS valid_to
+    FROM compared WHERE version = 1 OR state IS DISTINCT FROM before)
+SELECT md5(user_id) AS user_sk, user_id, {", ".join(_USER_STATE)}, last_change_at AS valid_from,
+       valid_to, valid_to IS NULL AS is_current
+FROM changed"""
+
+ERASE_DELETED_USERS_SQL = _with("users", "subscriptions", "payments", "reading_sessions", "reviews") + """,
+erased AS (SELECT user_id FROM loaded_users WHERE deleted_at IS NOT NULL),
+owners AS (
+    SELECT 'users' AS table_name, user_id FROM loaded_users
+    UNION ALL SELECT 'subscriptions', user_id FROM loaded_subscriptions
+    UNION ALL SELECT 'payments', user_id FROM loaded_payments
+    UNION ALL SELECT 'reading_sessions', user_id FROM loaded_reading_sessions
+    UNION ALL SELECT 'reviews', user_id FROM loaded_reviews)
+SELECT table_name, count(e.user_id) AS rows_removed, count(*) - count(e.user_id) AS rows_left
+FROM owners o LEFT JOIN erased e ON o.user_id = e.user_id GROUP BY table_name"""
+
 ORACLE_SQL: dict[str, str] = {
+    "erase_deleted_users": ERASE_DELETED_USERS_SQL,
+    "plan_book_allowance": PLAN_BOOK_ALLOWANCE_SQL,
+    "unpaid_subscription_gaps": UNPAID_SUBSCRIPTION_GAPS_SQL,
+    "author_revenue_shares": AUTHOR_REVENUE_SHARES_SQL,
+    "dim_users_history": DIM_USERS_HISTORY_SQL,
     **LOAD_SQL,
     "conform_books": CONFORM_BOOKS_SQL,
     "surrogate_keys": SURROGATE_KEYS_SQL,
