@@ -26,11 +26,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, most: int = 1 << 18) -> DataFrame:
+def stored_bytes(df: DataFrame) -> int:
+    """Size of a stored table's files, as the planner knows it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def small_side(df: DataFrame, most: int = 1 << 18, most_bytes: int = 1 << 23) -> DataFrame:
     """A stored table as one side of a join: sent to all tasks if it has at most
-    ``most`` rows, so that the other side stays where it is, and shuffled like any
-    other table beyond that."""
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+    ``most`` rows in files of ``most_bytes``, so that the other side stays where it is, and
+    shuffled like any other table beyond that."""
+    small = stored_bytes(df) <= most_bytes and df.limit(most + 1).count() <= most
+    return F.broadcast(df) if small else df
 
 
 def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:

@@ -168,7 +168,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                     [pa.array(sig), pa.array(ids), *[pa.array(x.astype(np.int32)) for x in places],
                      pa.array(searched)], ["sig", "doc_id", "c", "l", "r", "open"])
 
-    second = (different.join(stored(again, "passages-again"), "doc_id")
+    # the windows may be many, so texts go to them; the ids alone keep the other texts where they are
+    again = stored(again, "passages-again")
+    second = (different.join(small_side(stored(again.select("doc_id"), "passages-open")), "doc_id", "left_semi")
+              .join(again, "doc_id")
               .select("doc_id", "text", "windows").mapInArrow(whole_passages, f"{kind}, open boolean")
               .withColumn("s", F.min(F.struct("doc_id", "c", "l", "r")).over(Window.partitionBy("sig")))
               .where("open"))
@@ -220,7 +223,7 @@ def _compared(docs: DataFrame, alike: DataFrame) -> DataFrame:
                  pa.array(b, pa.int32()), pa.array([x.astype(np.uint32).tobytes() for x in keys], pa.binary())],
                 ["doc_id", "text_hash", "a", "b", "keys"])
 
-    texts = stored(docs.join(stored(spans, "passages-spans"), "doc_id")
+    texts = stored(docs.join(small_side(stored(spans, "passages-spans")), "doc_id")
                    .select("doc_id", "text_hash", "text", "spans")
                    .mapInArrow(shingled, "doc_id long, text_hash long, a int, b int, keys binary"),
                    "passages-texts")
@@ -255,7 +258,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
              .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(
                  F.struct("start_word", "end_word"))).alias("_spans"))
              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans"))
-    spans = stored(spans, "passages-cuts")
+    spans = small_side(stored(spans, "passages-cuts"))
     joined = docs.join(spans, (F.col("doc_id").cast("long") == F.col("_id"))
                        & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
     names = docs.columns
