@@ -28,7 +28,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 def stored_bytes(df: DataFrame) -> int:
     """Size of a stored table's files, as the planner knows it."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def small_side(df: DataFrame, most: int = 1 << 18, most_bytes: int = 1 << 23) -> DataFrame:
