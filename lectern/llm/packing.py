@@ -7,6 +7,7 @@ padding, and all sequences of one length form a bucket that trains as one shape.
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,10 @@ SPECIAL = {"<|endoftext|>": 50256}      # marks that are one token wherever a te
 # how the vocabulary's byte-level tokenizer splits a text before merging
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space in the pattern's sense. The pattern steps back over each run of it, and a run of a
+# million characters exhausts that; long runs are therefore cut out and merged on their own.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 SEQUENCES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
              "sequence_id long, offset long")
 
@@ -36,6 +41,19 @@ def encoder(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def encode(enc, text: str) -> list[int]:
+    """Token ids of a whole text."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # before a word, the run's last character belongs to what follows
+        word = run.end() < len(text) and not text.startswith(tuple(SPECIAL), run.end())
+        end = run.end() - word
+        ids += enc.encode(text[at:run.start()], allowed_special="all")
+        ids += enc._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + enc.encode(text[at:], allowed_special="all")
+
+
 def binary_lengths(n: int, longest: int) -> Iterator[int]:
     """Powers of two, at most ``longest`` each and falling, that add up to ``n``."""
     for _ in range(n // longest):
@@ -71,7 +89,7 @@ def pack(docs: DataFrame, ranks: str = "byte_bpe_50k.tiktoken", max_tokens: int
         for batch in batches:
             ids_col, texts = batch.column(0), batch.column(1)
             for i in range(batch.num_rows):
-                ids = np.asarray([*enc.encode(texts[i].as_py() or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.asarray([*encode(enc, texts[i].as_py() or ""), END_ID], "<u4")
                 at, doc = 0, ids_col[i].as_py()
                 for length in binary_lengths(len(ids), max_tokens):
                     out.append((doc, at, length, ids[at:at + length].tobytes(), len(ids),

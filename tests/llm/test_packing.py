@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lectern.llm.packing import binary_lengths, pack
+from lectern.llm.packing import binary_lengths, encode, encoder, pack
 from tests.llm.rows import documents, odd_documents
 
 
@@ -40,3 +40,14 @@ def test_odd_rows_and_empty_tables(spark):
     assert pack(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         pack(docs, max_tokens=1000)
+
+
+def test_long_runs_of_white_space():
+    enc = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for run in (" " * 10000, "\n" * 10001, " \n\t　\x85" * 2100):
+        for after in ("", "b", " x", "1", ".", "'s", "<|endoftext|>", "\x1cq"):
+            text = f"é a{run}{after}"
+            for whole in (text, run + after, text + text):
+                assert encode(enc, whole) == enc.encode(whole, allowed_special="all")
+    text = "a" + " " * 2_000_000 + "b"
+    assert enc.decode(encode(enc, text)) == text
