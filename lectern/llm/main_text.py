@@ -9,7 +9,8 @@ host with the same blocks count as one page, so copies do not look like boilerpl
 
 Names that say what an element is for count too: a node named as an advert, menu,
 comment and so on keeps a quarter of its importance, or more if the named element holds
-more of the page's running text, as a form around the whole page does. A node inside an
+more of the page's running text, as a form around the whole page does. Reader comments
+beside a main text or its headline have no such share, however long they are. A node inside an
 article starts with the trust of ``TRUST`` blocks of new text, so small sites work as well."""
 
 import re
@@ -53,6 +54,7 @@ CLUTTER = {"nav", "footer", "header", "aside", "form", "button", "menu", "dialog
            "reply", "replies", "share", "social", "related", "recommended", "widget", "popup", "modal",
            "overlay", "copyright", "pagination", "pager", "toolbar", "topbar", "masthead"}
 MAIN = {"article", "main", "content", "post", "entry", "story"}
+COMMENTS = {"comment", "comments", "disqus", "reply", "replies"}
 
 
 class Blocks(HTMLParser):
@@ -146,17 +148,32 @@ def clutter_elements(node: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+@lru_cache(maxsize=1 << 14)
+def heads_or_main(node: str) -> bool:
+    """Whether a style node is a headline or lies in an element named as main text."""
+    return any(step.split(".")[0] == "h1" or not MAIN.isdisjoint(step.split("."))
+               for step in node.split("/")[1:])
+
+
 def named_shares(blocks: list[tuple[str, str]]) -> dict[str, int]:
     """For each style node inside elements named as clutter: the percentage of the page's
     running text that the smallest of them holds. A block counts by the square of its
-    length, since menus are many short texts."""
+    length, since menus are many short texts. Reader comments hold none if a main text or
+    headline stands outside them, in no other clutter than they do themselves."""
     total, inside = 0, Counter()
     for node, text in blocks:
         total += len(text) ** 2
         for element in clutter_elements(node):
             inside[element] += len(text) ** 2
+    nodes = dict.fromkeys(n for n, _ in blocks)
+    main = {clutter_elements(n) for n in nodes if heads_or_main(n)}
+    for element in inside:
+        if not COMMENTS.isdisjoint(element.rsplit("/", 1)[1].split(".")):
+            around = set(clutter_elements(element)) - {element}
+            if any(around.issuperset(m) for m in main):
+                inside[element] = 0
     return {node: min(100 * inside[e] // total for e in clutter_elements(node))
-            for node in dict.fromkeys(n for n, _ in blocks) if clutter_elements(node)}
+            for node in nodes if clutter_elements(node)}
 
 
 def parsed(pages: DataFrame) -> DataFrame:

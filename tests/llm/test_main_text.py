@@ -59,6 +59,22 @@ def test_a_name_does_not_decide_alone(spark):
     assert {r.page_id: r.text for r in main_text(pages(spark, rows)).collect()} == want
 
 
+def test_comments_longer_than_the_article(spark):
+    """Three comments of 40 words under an article of 50, in four made-up page forms."""
+    said = "<div class='{}'>{}</div>"
+    forms = ["<body><article><p>{0}</p></article>{1}</body>", "<body><article><p>{0}</p>{1}</article></body>",
+             "<body class='comments-open'><form id='page'><h1>{2}</h1><p>{0}</p>{1}</form></body>",
+             "<body><div><h1>{2}</h1><p>{0}</p></div>{1}</body>"]
+    rows, want = [], {}
+    for i in range(160):
+        comments = "".join(f"<article class='comment'><div class='content'><p>{prose(1000 + 3 * i + k, 40)}</p></div></article>"
+                           for k in range(3))
+        text, title = prose(i, 50), prose(500 + i, 3)
+        rows.append((i, f"http://{i % 4}.example/{i}", forms[i % 4].format(text, said.format("comments", comments), title)))
+        want[i] = f"{title} {text}" if i % 4 > 1 else text
+    assert {r.page_id: r.text for r in main_text(pages(spark, rows)).collect()} == want
+
+
 def test_odd_rows_and_empty_tables(spark):
     article = f"<article><p>{prose(1, 20)}</p></article>"
     rows = [(1, None, article), (2, "http://a.example/", None), (3, "no url", ""), (4, "http://b.example", article),
