@@ -31,7 +31,8 @@ def unescape(text: Column) -> Column:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """leaf, node, height for every message on the way from a leaf (height 0) to its
     root. ``messages`` has node (a unique id) and parent (null or unknown for a root).
-    A loop of replies has no leaf of its own; it ends where its messages repeat."""
+    A path that runs into a loop of replies ends before its first repeated message; a
+    loop that nothing else answers has no leaf and no path."""
     checkpoint_root(messages.sparkSession)
     jump = (messages.select("node", "parent")
             .join(messages.select(F.col("node").alias("parent")), "parent", "left_semi")
@@ -40,15 +41,21 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     paths = (messages.select("node").join(jump.select(F.col("up").alias("node")), "node", "left_anti")
              .select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("height"))
              .checkpoint(eager=True))
-    step = 1
-    while step < total and not jump.isEmpty():      # no path is longer than all messages
+    step, left, looped = 1, jump.count(), False
+    while step < total and left:                    # no path is longer than all messages
         above = paths.join(jump, "node").select("leaf", F.col("up").alias("node"),
                                                 (F.col("height") + step).alias("height"))
-        paths = paths.unionByName(above).checkpoint(eager=True)
+        paths = paths.unionByName(above)
+        if looped:
+            paths = paths.groupBy("leaf", "node").agg(F.min("height").alias("height"))
+        paths = paths.checkpoint(eager=True)
         jump = (jump.join(jump.select(F.col("node").alias("up"), F.col("up").alias("next")), "up")
                 .select("node", F.col("next").alias("up")).checkpoint(eager=True))
         step *= 2
-    return paths
+        # every round finishes some path of finite length: if none is, all others meet loops
+        before, left = left, jump.count()
+        looped = left == before
+    return paths.groupBy("leaf", "node").agg(F.min("height").alias("height")) if left else paths
 
 
 def format_paths(messages: DataFrame, per_conversation: int = 1) -> DataFrame:

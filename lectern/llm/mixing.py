@@ -169,13 +169,18 @@ def mix(docs: DataFrame, max_repeat: int = MAX_REPEAT) -> DataFrame:
 
 def take_mix(docs: DataFrame, max_repeat: int = MAX_REPEAT) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``: each row as
-    often as ``mix`` takes it. Rows that repeat the same id, source and text are
-    each taken as often as the most taken of them."""
-    plan = (mix(docs, max_repeat).where("copies > 0")
-            .groupBy(F.xxhash64("doc_id", "source", "text_hash").alias("_key"))
-            .agg(F.max("copies").cast("int").alias("_copies")))
-    plan = small_side(stored(plan, "mix-plan"))
+    often as ``mix`` takes it. Of rows that repeat the same id, source and text, one
+    stands for all: it is taken as often as they are together."""
+    plan = stored(mix(docs, max_repeat).select(
+        F.xxhash64("doc_id", "source", "text_hash").alias("_key"), F.col("copies").cast("int").alias("_copies")),
+        "mix-plan")
+    again = stored(plan.groupBy("_key").count().where("count > 1").select("_key"), "mix-repeated")
     key = F.xxhash64("doc_id", "source", F.xxhash64("text"))
-    packed = docs.select(F.struct("*").alias("_doc"), key.alias("_key")).join(plan, "_key")
+    rows = docs.select(F.struct("*").alias("_doc"), key.alias("_key"))
+    if not again.isEmpty():
+        again = small_side(again)
+        rows = rows.join(again, "_key", "left_anti").unionByName(
+            rows.join(again, "_key", "left_semi").dropDuplicates(["_key"]))
+    packed = rows.join(small_side(stored(plan.where("_copies > 0"), "mix-taken")), "_key")
     return (packed.select(F.explode(F.array_repeat("_doc", F.col("_copies"))).alias("_doc"))
             .select("_doc.*"))

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from lectern.llm.common import stored
 
-BLOCK = 4096            # vectors in a block
-QUERY_BLOCK = 1024      # queries that meet a block together
+# Vectors are copied once per block of queries, and queries once per block of vectors.
+# Blocks grow with the table, so that the copies don't, until they reach BLOCK_BYTES.
+BLOCK, QUERY_BLOCK = 4096, 1024     # fewest rows in a block, if the table has more
+BLOCK_BYTES = 1 << 25               # most bytes of vectors in a block
+COPIES = 16                         # copies of a row while blocks can still grow
+PAIRS = 1 << 22                     # estimates held at once
 # the estimate's error lies below WIDTH standard errors but for about 3 in 1000 pairs
 WIDTH = 3.0
 
@@ -52,6 +56,12 @@ def coded(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(encode, CODED)
 
 
+def block_count(rows: int, least: int, width: int) -> int:
+    """Blocks for ``rows`` vectors of ``width`` numbers."""
+    most = max(1, BLOCK_BYTES // (8 * max(1, width)))
+    return max(1, math.ceil(rows / min(most, max(least, math.ceil(rows / COPIES)))))
+
+
 def _matrix(t: pa.Table) -> np.ndarray:
     return t["vector"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
 
@@ -76,8 +86,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     size, rows, queries = clean.select(F.mode(F.size("vector"), True), F.count(F.lit(1)),
                                        F.count_if("is_query")).first()
     clean = clean.where(F.size("vector") == F.lit(size or 0))
-    blocks, query_blocks = (max(1, math.ceil(n / most))
-                            for n, most in ((rows, BLOCK), (queries, QUERY_BLOCK)))
+    blocks, query_blocks = (block_count(n, least, size or 0)
+                            for n, least in ((rows, BLOCK), (queries, QUERY_BLOCK)))
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -99,16 +109,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             width = x.shape[1]
             bits = np.frombuffer(b"".join(data["bits"].to_pylist()), np.uint8).reshape(len(ids), -1)
             signs = np.unpackbits(bits, axis=1, count=width).astype(np.float32) * 2 - 1
-            q_norm = np.linalg.norm(q, axis=1)
-            # estimates of <x, q> / |q|, and how far they may be off
-            est = ((q / q_norm[:, None]) @ rotation(width)).astype(np.float32) @ signs.T
-            est = est / math.sqrt(width) / fit * norm
+            turned = ((q / np.linalg.norm(q, axis=1)[:, None]) @ rotation(width)).astype(np.float32)
+            scale = (norm / fit / math.sqrt(width)).astype(np.float32)
+            # how far estimates of <x, q> / |q| may be off
             error = norm * WIDTH * np.sqrt(np.maximum(1 - fit ** 2, 0) / max(1, width - 1)) / fit + 1e-5 * norm
+            together = max(1, PAIRS // len(ids))
             for i in range(len(q)):
+                if i % together == 0:
+                    estimates = turned[i:i + together] @ signs.T * scale
+                est = estimates[i % together]
                 other = ids != query_ids[i]
-                low = np.where(other, est[i] - error, -np.inf)
+                low = np.where(other, est - error, -np.inf)
                 bar = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-                near = np.flatnonzero(other & (est[i] + error >= bar))
+                near = np.flatnonzero(other & (est + error >= bar))
                 score = x[near] @ q[i]
                 best = np.lexsort((ids[near], -score))[:k]
                 found[0].append(np.full(len(best), query_ids[i]))

@@ -59,3 +59,11 @@ def test_best_branches_come_first(spark):
     got = {r.path_rank: [t.text for t in r.turns] for r in
            format_paths(df, per_conversation=2).withColumn("turns", read_turns(F.col("formatted"))).collect()}
     assert got == {1: ["q", "good", "thanks"], 2: ["q", "bad"]}
+
+
+def test_paths_end_before_a_loop_repeats(spark):
+    # made-up replies: 0 and 1 answer each other, 2 to 41 lead there, 60 to 62 are a plain thread
+    parent = {0: 1, 1: 0, **{i: i - 1 for i in range(2, 42)}, 60: None, 61: 60, 62: 61}
+    got = reply_paths(spark.createDataFrame(list(parent.items()), "node long, parent long")).collect()
+    paths = {leaf: [r.node for r in sorted(got, key=lambda r: r.height) if r.leaf == leaf] for leaf in (41, 62)}
+    assert paths == {41: list(range(41, -1, -1)), 62: [62, 61, 60]} and len(got) == 45

@@ -52,3 +52,13 @@ def test_odd_rows_and_empty_tables(spark):
     assert all(r.copies == 0 for r in rows if r.size == 0)
     assert take_mix(docs).columns == docs.columns
     assert mix(docs.limit(0)).count() == 0 and take_mix(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_meet_their_target_too(spark):
+    docs = documents(spark, [(i % 4, prose(i % 4, 50), "en", "a") for i in range(400)]
+                     + [(1000 + i, prose(i, 30), "en", "b") for i in range(500)])
+    target = {r.source: r.target for r in mix(docs).select("source", "target").distinct().collect()}
+    words = defaultdict(int)
+    for r in take_mix(docs).select("source", "text").collect():
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[s] - target[s]) <= 60 for s in target)

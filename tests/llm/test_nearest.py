@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from lectern.llm.nearest import nearest
+from lectern.llm.nearest import BLOCK_BYTES, block_count, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -24,6 +24,23 @@ def test_finds_the_largest_inner_products(spark):
     assert [i for i, _ in (found[500][k] for k in range(1, 11))] == list(range(501, 511))
 
 
+def test_copies_stay_few_until_blocks_are_full():
+    assert block_count(0, 4096, 64) == block_count(4000, 4096, 64) == 1
+    assert block_count(500_000, 4096, 64) == 16
+    rows = 100_000_000
+    assert rows / block_count(rows, 4096, 64) * 64 * 8 <= BLOCK_BYTES
+
+
+def test_small_blocks_find_the_same(spark, monkeypatch):
+    x = np.random.default_rng(4).standard_normal((400, 8))
+    df = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(x)], SCHEMA)
+    whole = sorted(nearest(df, F.col("vec_id") % 5 == 0, k=3).collect())
+    for name, value in (("BLOCK", 50), ("QUERY_BLOCK", 10), ("PAIRS", 100)):
+        monkeypatch.setattr(f"lectern.llm.nearest.{name}", value)
+    found = sorted(nearest(df, F.col("vec_id") % 5 == 0, k=3).collect())
+    assert len(found) == len(whole) and len(set(found) & set(whole)) >= 0.97 * len(whole)
+
+
 def test_odd_vectors_and_empty_tables(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 0.0]), (3, None), (4, [None, 1.0]), (5, [nan, 1.0]), (6, [inf, 1.0]),
