@@ -11,7 +11,7 @@ from lectern import schemas
 from lectern.functions import surrogate_key
 from lectern.operators import incremental as inc
 from lectern.config import checkpoint_root, scratch_folder
-from lectern.plans import analytics, billing, checks, erasure, history, learning, models, refresh, reports
+from lectern.plans import analytics, billing, checks, erasure, history, learning, models, readers, refresh, reports
 from lectern.sources.store import TableStore
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
@@ -376,6 +376,24 @@ def author_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.author_revenue_shares(src.payments, src.sessions, src.books)
 
 
+def deferred_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue billed, earned and still deferred per month and currency."""
+    return billing.deferred_revenue(Sources(spark, data_dir).payments)
+
+
+# ---------------------------------------------------------------- readers
+
+def peak_concurrent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users reading at once on each day, and when."""
+    return readers.peak_concurrent_readers(Sources(spark, data_dir).sessions)
+
+
+def genre_preference_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who chose each genre against users who read it."""
+    src = Sources(spark, data_dir)
+    return readers.genre_preference_uptake(src.users, src.sessions, src.books, src.lookup("genres"))
+
+
 # ----------------------------------------------------------------- checks
 
 _FEED_NAMES = list(schemas.FEEDS)

@@ -118,11 +118,6 @@ def collapse_inserts(batch: DataFrame, key: str, cursor: str) -> DataFrame:
                                   for c in batch.columns if c != key])
 
 
-def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Source rows whose key is absent from the target (merge by key)."""
-    return source.join(target.select(key), key, "left_anti").select(*source.columns)
-
-
 def after_high_water(source: DataFrame, target: DataFrame, source_col: str,
                      target_col: str) -> DataFrame:
     """Source rows strictly later than the target's maximum of ``target_col``.

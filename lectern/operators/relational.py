@@ -83,18 +83,11 @@ def _ranged_dense_rank(values: DataFrame, bounds: list[float], name: str) -> Dat
 def share_of_total(df: DataFrame, measure: str, name: str,
                    partition: list[str] | None = None, scale: float = 100.0) -> DataFrame:
     """``measure`` as a share of its total over ``partition`` (or the whole
-    table), times ``scale``. The totals are a separate aggregate joined back,
-    so no window collects a partition in one task."""
-    if partition:
-        tot = df.groupBy(*partition).agg(F.sum(measure).alias("_tot"))
-        tot = tot.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(partition)], "_tot")
-        cond = [F.col(p).eqNullSafe(F.col(f"_p{i}")) for i, p in enumerate(partition)]
-        joined = df.join(tot, cond, "left")
-    else:
-        tot = df.agg(F.sum(measure).alias("_tot"))
-        joined = df.withColumn("_tot", tot.select("_tot").scalar())
-    share = F.try_divide(F.col(measure).cast("double"), F.col("_tot").cast("double")) * F.lit(scale)
-    return joined.select(*df.columns, share.alias(name))
+    table), times ``scale``. ``df`` is a grouped table, small enough per partition for
+    one task: a window reads it once, while a total joined back would compute it twice."""
+    total = F.sum(measure).over(Window.partitionBy(*(partition or [])))
+    share = F.try_divide(F.col(measure).cast("double"), total.cast("double")) * F.lit(scale)
+    return df.select(*df.columns, share.alias(name))
 
 
 def mode_of(col: str) -> Column:

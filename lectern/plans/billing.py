@@ -75,3 +75,28 @@ def author_revenue_shares(payments: DataFrame, sessions: DataFrame, books: DataF
     return (paid.join(parts, "payment_id", "left")
             .groupBy(month_start("_from").alias("month"), "author_id", "currency")
             .agg(F.sum(share).alias("revenue"), F.count(F.lit(1)).alias("payments")))
+
+
+def deferred_revenue(payments: DataFrame) -> DataFrame:
+    """Revenue billed, earned and still deferred per currency and month. A successful payment is
+    earned evenly over the days of its billing period, in whole cents. Payments without a usable
+    period are billed in a row without month and never earned.
+
+    Each payment gives one row per month that it touches; the running total goes over
+    the table of months, not over payments."""
+    paid = payments.where("status = 'success' and amount is not null").select(
+        "currency", (F.col("amount").cast("decimal(18,2)") * 100).cast("bigint").alias("cents"),
+        F.col("billing_period_start").alias("first"), F.col("billing_period_end").alias("last"))
+    months = F.when(F.col("first") <= F.col("last"), F.sequence(
+        F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month")))
+    spread = paid.withColumn("month", F.explode_outer(months))
+    until = "cents * (datediff({}, first) + 1) div (datediff(last, first) + 1)"
+    before = F.when(F.col("month") > F.col("first"), F.expr(until.format("date_sub(month, 1)"))).otherwise(0)
+    earned = F.when(F.col("month").isNotNull(), F.expr(until.format("least(last, last_day(month))")) - before)
+    starts = F.col("month").isNull() | (F.col("month") == F.trunc("first", "month"))
+    monthly = spread.groupBy("month", "currency").agg(
+        F.sum(F.when(starts, F.col("cents")).otherwise(0)).alias("billed"), F.sum(earned).alias("earned"))
+    so_far = Window.partitionBy("currency").orderBy("month")
+    deferred = F.when(F.col("month").isNotNull(), F.sum(F.col("billed") - F.col("earned")).over(so_far))
+    return monthly.select("month", "currency", *[(c / 100).cast("double").alias(name) for name, c in (
+        ("billed", F.col("billed")), ("earned", F.col("earned")), ("deferred", deferred))])

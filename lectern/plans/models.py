@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.config import checkpoint_root
 from lectern.functions import (
     CALENDAR_END,
     CALENDAR_START,
@@ -188,25 +189,31 @@ def daily_user_stats(fct_sessions: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- wide marts
 
-def book_performance(dim_books_df: DataFrame, fct_sessions: DataFrame,
-                     fct_reviews_df: DataFrame) -> DataFrame:
-    """Reach, completion and review measures per book, with genre benchmarks.
+def _sum_and_count(*measures: str) -> list[Column]:
+    """What ``_mean`` needs of each measure."""
+    return [f(m).alias(f"_{name}_{m}") for m in measures for name, f in (("sum", F.sum), ("count", F.count))]
 
-    Distinct counts are taken over (book, user) pairs first, so the plan has no
-    Expand of the session rows. Genre means are a small aggregate joined back,
-    not a window, so a big genre never lands in one task.
-    """
+
+def _mean(measure: str) -> Column:
+    """Mean of a measure over groups that hold its sum and count."""
+    return F.try_divide(F.sum(f"_sum_{measure}").cast("double"), F.sum(f"_count_{measure}"))
+
+
+def book_measures(dim_books_df: DataFrame, fct_sessions: DataFrame,
+                  fct_reviews_df: DataFrame) -> DataFrame:
+    """Reach, completion and review measures per book. Sessions are summed per
+    (book, user) first: one pass gives the distinct counts and the other measures,
+    without copying session rows."""
     s = fct_sessions.where(F.col("book_sk").isNotNull())
     per_reader = s.groupBy("book_sk", "user_sk").agg(
-        F.max(F.col("completion_pct") == 100).alias("finished"))
-    readers = per_reader.groupBy("book_sk").agg(
-        F.count("user_sk").alias("total_readers"),
-        F.count(F.when(F.col("finished") & F.col("user_sk").isNotNull(), True)).alias("_done"))
-    reach = s.groupBy("book_sk").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.avg("completion_pct").alias("avg_completion_pct"),
-        F.avg("pages_read").alias("avg_pages_per_session"))
-    reach = reach.join(readers, "book_sk").select(
+        F.count(F.lit(1)).alias("_n"), F.max(F.col("completion_pct") == 100).alias("_finished"),
+        *_sum_and_count("completion_pct", "pages_read"))
+    reach = per_reader.groupBy("book_sk").agg(
+        F.count("user_sk").alias("total_readers"), F.sum("_n").alias("total_sessions"),
+        _mean("completion_pct").alias("avg_completion_pct"),
+        F.count(F.when(F.col("_finished") & F.col("user_sk").isNotNull(), True)).alias("_done"),
+        _mean("pages_read").alias("avg_pages_per_session"))
+    reach = reach.select(
         "book_sk", "total_readers", "total_sessions", "avg_completion_pct",
         round2(ratio("_done", "total_readers")).alias("completion_rate"),
         "avg_pages_per_session")
@@ -218,10 +225,19 @@ def book_performance(dim_books_df: DataFrame, fct_sessions: DataFrame,
                       F.count(F.lit(1)))) * F.lit(100.0)).alias("verified_review_rate"))
     joined = attach_metrics(dim_books_df, [reach, social], "book_sk",
                             zero_cols=["total_readers", "total_sessions", "total_reviews"])
-    joined = joined.select(
+    return joined.select(
         *dim_books_df.columns, "total_readers", "total_sessions", "avg_completion_pct",
         "completion_rate", "avg_pages_per_session", "total_reviews", "avg_rating",
         "verified_review_rate")
+
+
+def book_performance(dim_books_df: DataFrame, fct_sessions: DataFrame,
+                     fct_reviews_df: DataFrame) -> DataFrame:
+    """The measures of every book, with the means of its genre. The measured books
+    are checkpointed, so the means, a small aggregate joined back, don't compute them
+    again."""
+    checkpoint_root(dim_books_df.sparkSession)
+    joined = book_measures(dim_books_df, fct_sessions, fct_reviews_df).checkpoint(eager=True)
     genre = joined.groupBy("genre_id").agg(
         F.avg("avg_rating").alias("genre_avg_rating"),
         F.avg("completion_rate").alias("genre_avg_completion_rate"))
@@ -230,21 +246,25 @@ def book_performance(dim_books_df: DataFrame, fct_sessions: DataFrame,
     return out.select("b.*", "g.genre_avg_rating", "g.genre_avg_completion_rate")
 
 
-def user_stats(dim_users_df: DataFrame, fct_sessions: DataFrame,
-               fct_reviews_df: DataFrame, fct_transactions_df: DataFrame,
-               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Engagement, recency, review and revenue measures per user, with dense
-    ranks over all users."""
+def user_measures(dim_users_df: DataFrame, fct_sessions: DataFrame,
+                  fct_reviews_df: DataFrame, fct_transactions_df: DataFrame,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Engagement, recency, review and revenue measures per user. Sessions are
+    summed per (user, book) first, which counts distinct books without copying
+    session rows."""
     s = fct_sessions.where(F.col("user_sk").isNotNull())
-    engagement = s.groupBy("user_sk").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.sum("pages_read").alias("total_pages_read"),
-        F.avg("session_duration_min").alias("avg_session_duration_min"),
-        F.avg("completion_pct").alias("avg_completion_pct"),
-        F.count_distinct("book_sk").alias("books_started"),
-        F.count_distinct(F.when(F.col("completion_pct") == 100, F.col("book_sk"))
-                         ).alias("books_completed"),
-        F.datediff(F.lit(as_of), F.to_date(F.max("started_at"))).cast("bigint")
+    per_book = s.groupBy("user_sk", "book_sk").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.col("completion_pct") == 100).alias("_finished"),
+        F.max("started_at").alias("_last"),
+        *_sum_and_count("pages_read", "session_duration_min", "completion_pct"))
+    engagement = per_book.groupBy("user_sk").agg(
+        F.sum("_n").alias("total_sessions"),
+        F.sum("_sum_pages_read").alias("total_pages_read"),
+        _mean("session_duration_min").alias("avg_session_duration_min"),
+        _mean("completion_pct").alias("avg_completion_pct"),
+        F.count("book_sk").alias("books_started"),
+        F.count(F.when(F.col("_finished") & F.col("book_sk").isNotNull(), True)).alias("books_completed"),
+        F.datediff(F.lit(as_of), F.to_date(F.max("_last"))).cast("bigint")
         .alias("days_since_last_session"))
     rv = fct_reviews_df.where(F.col("user_sk").isNotNull()).groupBy("user_sk").agg(
         F.count(F.lit(1)).alias("total_reviews"),
@@ -264,12 +284,19 @@ def user_stats(dim_users_df: DataFrame, fct_sessions: DataFrame,
                                        "total_failed_payments"])
     joined = joined.withColumn(
         "lifetime_payments", F.coalesce(F.col("lifetime_payments"), F.lit(0.0)))
-    cols = [*base.columns, "total_sessions", "total_pages_read", "avg_session_duration_min",
-            "avg_completion_pct", "books_started", "books_completed",
-            "days_since_last_session", "total_reviews", "avg_rating_given",
-            "lifetime_payments", "tenure_as_paying_user", "total_failed_payments"]
-    joined = joined.select(*cols)
-    ranked = dense_ranks_desc(joined, {"total_pages_read": "pages_read_rank",
+    return joined.select(
+        *base.columns, "total_sessions", "total_pages_read", "avg_session_duration_min",
+        "avg_completion_pct", "books_started", "books_completed",
+        "days_since_last_session", "total_reviews", "avg_rating_given",
+        "lifetime_payments", "tenure_as_paying_user", "total_failed_payments")
+
+
+def user_stats(dim_users_df: DataFrame, fct_sessions: DataFrame,
+               fct_reviews_df: DataFrame, fct_transactions_df: DataFrame,
+               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The measures of every user, with dense ranks over all users."""
+    measured = user_measures(dim_users_df, fct_sessions, fct_reviews_df, fct_transactions_df, as_of)
+    ranked = dense_ranks_desc(measured, {"total_pages_read": "pages_read_rank",
                                        "books_completed": "books_completed_rank",
                                        "lifetime_payments": "revenue_rank"})
-    return ranked.select(*cols, "pages_read_rank", "books_completed_rank", "revenue_rank")
+    return ranked.select(*measured.columns, "pages_read_rank", "books_completed_rank", "revenue_rank")

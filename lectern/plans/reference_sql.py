@@ -523,7 +523,52 @@ owners AS (
 SELECT table_name, count(e.user_id) AS rows_removed, count(*) - count(e.user_id) AS rows_left
 FROM owners o LEFT JOIN erased e ON o.user_id = e.user_id GROUP BY table_name"""
 
+DEFERRED_REVENUE_SQL = _with("payments") + """, paid AS (
+    SELECT currency, CAST(round(amount * 100) AS BIGINT) AS cents, billing_period_start AS f, billing_period_end AS l
+    FROM loaded_payments WHERE status = 'success' AND amount IS NOT NULL),
+dated AS (SELECT *, l - f + 1 AS days FROM paid WHERE f <= l),
+daily AS (SELECT *, unnest(range(1, days + 1)) AS k FROM dated),
+months AS (
+    SELECT CAST(date_trunc('month', f + CAST(k - 1 AS INTEGER)) AS DATE) AS month, currency,
+           sum(CASE WHEN k = 1 THEN cents ELSE 0 END) AS billed,
+           sum(cents * k // days - cents * (k - 1) // days) AS earned
+    FROM daily GROUP BY ALL)
+SELECT month, currency, CAST(billed / 100 AS DOUBLE) AS billed, CAST(earned / 100 AS DOUBLE) AS earned,
+       CAST(sum(billed - earned) OVER (PARTITION BY currency ORDER BY month) / 100 AS DOUBLE) AS deferred
+FROM months
+UNION ALL
+SELECT NULL, currency, CAST(sum(cents) / 100 AS DOUBLE), NULL, NULL
+FROM paid WHERE (f <= l) IS NOT TRUE GROUP BY currency"""
+
+PEAK_CONCURRENT_READERS_SQL = _with("reading_sessions") + """, v AS (
+    SELECT user_id, started_at AS s, ended_at AS e FROM loaded_reading_sessions
+    WHERE user_id IS NOT NULL AND ended_at > started_at),
+instants AS (
+    SELECT s AS t FROM v UNION
+    SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM v),
+reading AS (SELECT t, count(DISTINCT user_id) AS n FROM instants JOIN v ON s <= t AND t < e GROUP BY t)
+SELECT CAST(t AS DATE) AS day, n AS peak_readers, t AS peak_start FROM reading
+QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY n DESC, t) = 1"""
+
+GENRE_PREFERENCE_UPTAKE_SQL = _with("users", "reading_sessions", "books") + r""", chose AS (
+    SELECT DISTINCT user_id, regexp_replace(part, '^\s+|\s+$', '', 'g') AS genre_id
+    FROM (SELECT user_id, unnest(string_split(preferred_genres, '|')) AS part FROM loaded_users)),
+read AS (
+    SELECT s.user_id, b.genre_id, count(*) AS n FROM loaded_reading_sessions s
+    JOIN loaded_users u ON u.user_id = s.user_id JOIN loaded_books b ON b.book_id = s.book_id GROUP BY ALL)
+SELECT g.genre_id, g.genre_name,
+    (SELECT count(*) FROM chose c WHERE c.genre_id = g.genre_id) AS choosers,
+    (SELECT count(*) FROM read r WHERE r.genre_id = g.genre_id) AS readers,
+    (SELECT count(*) FROM read r JOIN chose c USING (user_id, genre_id) WHERE r.genre_id = g.genre_id) AS choosers_reading,
+    (SELECT coalesce(sum(n), 0) FROM read r WHERE r.genre_id = g.genre_id) AS sessions,
+    (SELECT coalesce(sum(n), 0) FROM read r JOIN chose c USING (user_id, genre_id) WHERE r.genre_id = g.genre_id)
+        AS chooser_sessions
+FROM genres g"""
+
 ORACLE_SQL: dict[str, str] = {
+    "deferred_revenue": DEFERRED_REVENUE_SQL,
+    "peak_concurrent_readers": PEAK_CONCURRENT_READERS_SQL,
+    "genre_preference_uptake": GENRE_PREFERENCE_UPTAKE_SQL,
     "erase_deleted_users": ERASE_DELETED_USERS_SQL,
     "plan_book_allowance": PLAN_BOOK_ALLOWANCE_SQL,
     "unpaid_subscription_gaps": UNPAID_SUBSCRIPTION_GAPS_SQL,

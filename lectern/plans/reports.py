@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions import month_start, round2
-from lectern.operators.relational import mode_of
+from lectern.operators.relational import mode_of, share_of_total
 
 
 def report_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -48,11 +48,9 @@ def report_monthly_revenue(fct_transactions_df: DataFrame) -> DataFrame:
     g = ok.groupBy(month_start("billing_period_start").alias("month"), "plan_type").agg(
         F.sum(F.col("payment_amount").cast("decimal(18,2)")).alias("_rev"),
         mode_of("payment_method").alias("top_payment_method"))
-    total = g.select(F.sum("_rev")).scalar()
-    out = g.select(
+    out = share_of_total(g, "_rev", "_share").select(
         "month", "plan_type",
         round2(F.col("_rev").cast("double")).alias("total_revenue"),
-        round2(F.try_divide(F.col("_rev").cast("double"), total.cast("double")) * F.lit(100.0))
-        .alias("pct_of_total_revenue"),
+        round2("_share").alias("pct_of_total_revenue"),
         "top_payment_method")
     return out.orderBy(F.col("month").asc_nulls_last(), F.col("plan_type").asc_nulls_last())

@@ -78,8 +78,7 @@ def test_user_stats(w):
     u = got["U2"]       # the book they finished elsewhere is not in the catalogue
     assert (u.total_sessions, u.total_pages_read, u.books_started, u.books_completed) == (2, 37, 1, 1)
     u = got["U3"]
-    assert (u.total_sessions, u.total_pages_read, u.lifetime_payments, u.days_since_last_session) == (0, None, 0.0, None) \
-        or (u.total_sessions, u.total_pages_read, u.lifetime_payments) == (0, 0, 0.0)
+    assert (u.total_sessions, u.total_pages_read, u.lifetime_payments, u.days_since_last_session) == (0, 0, 0.0, None)
     assert [(got[i].pages_read_rank, got[i].books_completed_rank, got[i].revenue_rank) for i in ("U1", "U2", "U3")] == \
         [(2, 1, 1), (1, 1, 2), (3, 2, 2)]
 
