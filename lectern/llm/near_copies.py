@@ -2,16 +2,18 @@
 
 The join is a blocked sparse matrix product. Rows are documents, columns are
 shingles, and the product of the matrix with its transpose holds the overlap of
-every two documents. Shuffling by column makes the blocks. Sizes bound what has
-to be multiplied:
+every two documents. Shuffling by column finds the entries that aren't zero. Sizes
+bound what has to be multiplied:
 
 * A document's shingles are sorted rare first. Two documents that are similar
   enough share one among the first ``n - ceil(0.8 n) + 1`` of each, so only these
   columns are expanded.
 * A shared column at places p and q leaves at most ``min(n - p, m - q)`` shingles
   to share, and the sizes n and m say how many are needed. Pairs below that are
-  discarded before their overlap is counted, and so are those whose overlap within
-  the expanded columns leaves too much to the others.
+  discarded before their overlap is counted.
+* Overlaps are counted in blocks of the product, over the expanded columns first. Pairs
+  that these leave too far from the count they need are discarded; only the others are
+  counted over all columns.
 
 Texts with the same set of shingles are one row. Groups of many near-copies would
 still give every pair of their members, so the product runs twice: first each
@@ -33,6 +35,7 @@ from lectern.operators.graph import linked_components
 
 SLOTS = 1 << 20                 # counters for how common a shingle is: 4 MB at any size
 CHUNK = 1 << 12                 # counters per row on the way to their sum
+BLOCK = 1 << 20                 # entries of the right matrix in a block of the product
 
 
 def common_counts(docs: DataFrame) -> np.ndarray:
@@ -145,7 +148,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     held = F.count(F.lit(1)).over(Window.partitionBy("key"))
     shared = stored(columns.withColumn("held", held).where("held > 1").drop("held"), "near-copies-columns")
 
-    fronts = stored(shared.groupBy("node", "n").agg(F.collect_list("key").alias("front")), "near-copies-fronts")
+    fronts = stored(shared.groupBy("node", "n").agg(F.collect_list("key").alias("keys")), "near-copies-fronts")
 
     centre = shared.groupBy("key").agg(F.min(F.struct("pos", "n", "node")).alias("c"))
     centre = centre.select("key", "c.*")
@@ -204,15 +207,56 @@ def _pairs(joined: DataFrame) -> DataFrame:
                          F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
+def overlap_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries of the matrix product that ``pairs`` (a, b) asks for: a, b, na, nb (the
+    sizes of both documents) and shared (how many of their ``keys`` are the same).
+
+    ``sets`` has node, n and keys. The product is cut into blocks of about ``BLOCK``
+    entries of the right matrix. A left row meets all its partners in one block; one with very
+    many partners is copied to as many blocks as they fill. In a block, every entry of the
+    right rows that the left row has too adds one to its pair's count."""
+    size = sets.select(F.col("node").alias("b"), "n")
+    spread = stored(pairs.join(size, "b").groupBy("a").agg(F.sum("n").alias("entries")), "near-copies-spread")
+    blocks = -(-(spread.agg(F.sum("entries")).first()[0] or 1) // BLOCK)
+    part = F.pmod(F.xxhash64("b"), F.ceil(F.col("entries") / BLOCK))
+    placed = (pairs.join(spread, "a")
+              .select("a", "b", F.pmod(F.xxhash64("a", part), F.lit(blocks)).alias("block")))
+    left = placed.select("block", "a").distinct().join(
+        sets.select(F.col("node").alias("a"), F.col("n").alias("na"), "keys"), "a")
+    # new names of its own, which tell its columns from those of the right side
+    left = left.select(*[F.col(c).alias(c) for c in ("block", "a", "na", "keys")])
+    right = placed.join(sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), "keys"), "b").select(
+        "block", "a", "b", "nb", "keys")
+    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(
+        _block_product, "a long, b long, na long, nb long, shared long")
+
+
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of a block's rows: the place of their row, and their left document and
+    column as one number."""
+    keys = rows["keys"].combine_chunks()
+    row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
+    return row, mix(rows["a"].to_numpy().astype(U64))[row] ^ keys.flatten().to_numpy().view(U64)
+
+
+def _block_product(left: pa.Table, right: pa.Table) -> pa.Table:
+    at, (row, asked) = np.argsort(left["a"].to_numpy()), _entries(right)
+    held = np.sort(_entries(left)[1])
+    shared = np.zeros(right.num_rows, np.int64)
+    if len(held):
+        hit = held[np.minimum(np.searchsorted(held, asked), len(held) - 1)] == asked
+        shared = np.bincount(row[hit], minlength=right.num_rows)
+    of = at[np.searchsorted(left["a"].to_numpy(), right["a"].to_numpy(), sorter=at)] if right.num_rows else at[:0]
+    return pa.table({"a": right["a"], "b": right["b"], "na": left["na"].to_numpy()[of], "nb": right["nb"],
+                     "shared": shared})
+
+
 def _promising(pairs: DataFrame, fronts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose expanded columns overlap enough. All that two sets share lies in the
     expanded columns of both or behind those of one, where ``ceil(0.8 n) - 1`` are left."""
-    both = (pairs.join(fronts.select(F.col("node").alias("a"), F.col("n").alias("na"),
-                                     F.col("front").alias("fa")), "a")
-            .join(fronts.select(F.col("node").alias("b"), F.col("n").alias("nb"),
-                                F.col("front").alias("fb")), "b"))
-    most = F.size(F.array_intersect("fa", "fb")) + F.ceil(F.greatest("na", "nb") * percent / 100) - 1
-    return both.where(most >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b")
+    counts = overlap_counts(stored(pairs, "near-copies-met"), fronts)
+    most = F.col("shared") + F.ceil(F.greatest("na", "nb") * percent / 100) - 1
+    return counts.where(most >= _needed(F.col("na"), F.col("nb"), percent)).select("a", "b")
 
 
 def _verified(docs: DataFrame, unique: DataFrame, counts, pairs: DataFrame,
@@ -226,10 +270,5 @@ def _verified(docs: DataFrame, unique: DataFrame, counts, pairs: DataFrame,
     sets = shingle_sets(docs.join(small_side(nodes), "doc_id").select("text", "node", "of_node"),
                         counts, percent, whole=True).where("s1 = of_node")
     sets = stored(sets.select("node", "n", "keys"), "near-copies-full")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("na"),
-                                   F.col("keys").alias("ka")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("n").alias("nb"),
-                              F.col("keys").alias("kb")), "b"))
-    overlap = F.size(F.array_intersect("ka", "kb"))
-    return stored(both.where(overlap >= _needed(F.col("na"), F.col("nb"), percent))
-                  .select("a", "b"), "near-copies-links")
+    linked = F.col("shared") >= _needed(F.col("na"), F.col("nb"), percent)
+    return stored(overlap_counts(pairs, sets).where(linked).select("a", "b"), "near-copies-links")

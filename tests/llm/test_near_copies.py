@@ -1,7 +1,7 @@
 import random
 import re
 
-from lectern.llm.near_copies import near_copy_groups, one_of_each
+from lectern.llm.near_copies import near_copy_groups, one_of_each, overlap_counts
 from tests.llm.rows import documents, odd_documents, prose
 
 UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -58,3 +58,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(i for i in ids if i is not None) == [1, 3, 4, 5, 6, 9, 10, 11] and ids.count(None) == 2
     assert near_copy_groups(docs.limit(0)).count() == 0 and one_of_each(docs.limit(0)).count() == 0
+
+
+def test_blocks_add_up_to_the_overlaps(spark, monkeypatch):
+    r = random.Random(3)
+    sets = {i: r.sample(range(-60, 60), r.randint(1, 50)) for i in range(40)}
+    # document 0 has many partners, so that several blocks share them
+    pairs = [(0, b) for b in range(1, 40)] + [(a, b) for a in range(1, 40) for b in range(a + 1, 40) if r.random() < 0.1]
+    monkeypatch.setattr("lectern.llm.near_copies.BLOCK", 100)
+    got = overlap_counts(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(
+        [(i, len(s), s) for i, s in sets.items()], "node long, n long, keys array<long>")).collect()
+    assert sorted(map(tuple, got)) == sorted(
+        (a, b, len(sets[a]), len(sets[b]), len({*sets[a]} & {*sets[b]})) for a, b in pairs)
