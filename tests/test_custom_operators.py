@@ -134,6 +134,13 @@ def test_co_occurring_pairs_match_brute_force_with_heavy_entities(spark):
     assert got == want
 
 
+def test_pair_counts_add_up_wherever_a_task_sends_them_on(spark, monkeypatch):
+    df = spark.createDataFrame([(f"u{u}", f"b{u * k % 13}") for u in range(40) for k in range(9)], "u string, i string")
+    whole = sorted(co_occurring_pairs(df, "u", "i").collect())
+    monkeypatch.setattr("lectern.operators.pairs.HELD", 50)
+    assert whole and sorted(co_occurring_pairs(df, "u", "i").collect()) == whole
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 3.0), ("b", "a", 3.0), ("b", "c", 1.0), ("c", "b", 1.0),
              ("c", "a", 2.0), ("a", "c", 2.0), ("d", "a", 1.0), ("a", "d", 1.0)]
