@@ -14,7 +14,7 @@ RAW = ["users", "subscriptions", "payments", "reading_sessions", "reviews"]
 KEPT_VERSIONS = [*[versions_table(t) for t in ("users", "subscriptions", "payments")], DATED, STANDING]
 BUILT = ["dim_users", HISTORY, "fct_reading_sessions", "fct_reviews", "fct_transactions",
          "daily_user_stats", "user_stats"]
-PARTITIONS = {"fct_reading_sessions": [DATE_PART], "fct_reviews": [DATE_PART],
+ORDERS = {"fct_reading_sessions": [DATE_PART], "fct_reviews": [DATE_PART],
               "daily_user_stats": ["session_date"]}
 
 
@@ -27,7 +27,7 @@ def _remove(store: TableStore, name: str, erased: DataFrame) -> tuple[int, int]:
     gone = table.join(ids, key, "left_semi").count()
     left = table.count() - gone
     if gone:
-        store.write(name, table.join(ids, key, "left_anti").select(*table.columns), PARTITIONS.get(name))
+        store.write(name, table.join(ids, key, "left_anti").select(*table.columns), ORDERS.get(name))
     return gone, left
 
 

@@ -43,3 +43,12 @@ def test_staging_views_hold_whole_tables(spark):
     r = rows["stg_users"]
     assert (r.key_column, r.column_count) == ("user_sk", 12)
     assert r.row_count == r.distinct_keys == src.users.count() == spark.table("stg_users").count()
+
+
+def test_sorted_tables_have_no_folder_for_each_value(spark, tmp_root):
+    store = TableStore(spark, f"{tmp_root}/wh")
+    df = spark.range(400).selectExpr("id", "date_add(date'2024-01-01', cast(id * 7 % 400 as int)) day")
+    path = store.write("t", df.repartition(2), sorted_by=["day"])
+    store.append("t", df, sorted_by=["day"])
+    assert store.read("t").where("day = '2024-03-01'").count() == 2
+    assert len(spark.read.parquet(path).inputFiles()) <= 2
