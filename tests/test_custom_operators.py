@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.graph import connected_components, pagerank
 from lectern.operators.intervals import overlapping_pairs
-from lectern.operators.pairs import co_occurring_pairs
+from lectern.operators.pairs import co_occurring_pairs, numbered_pairs
 from lectern.plans import analytics
 from lectern.plans.loads import Sources
 from tests.conftest import sf_dir
@@ -160,6 +160,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_takes_numbered_pairs_and_sends_ranks_to_the_edges(spark, monkeypatch):
+    df = spark.createDataFrame([(f"u{u}", f"b{u * k % 13:02}") for u in range(40) for k in range(9)], "u string, i string")
+    items, pairs = numbered_pairs(df, "u", "i")
+    names = {r.id: r.i for r in items.collect()}
+    assert [names[k] for k in sorted(names)] == sorted(names.values())
+    edges = pairs.selectExpr("x src", "y dst", "shared weight").unionByName(pairs.selectExpr("y src", "x dst", "shared weight"))
+    sent = {r.node: r.score for r in pagerank(edges).collect()}
+    monkeypatch.setattr("lectern.operators.graph.SENT", 0)
+    shuffled = {r.node: r.score for r in pagerank(edges).collect()}
+    assert sent.keys() == shuffled.keys() == names.keys()
+    assert all(abs(sent[v] - shuffled[v]) < 1e-12 for v in sent)
+
+
 def test_sketch_estimates_within_bounds(spark):
     s = Sources(spark, sf_dir("sf0.01")).sessions.where(
         F.col("user_id").isNotNull() & F.col("started_at").isNotNull())
