@@ -58,3 +58,14 @@ def test_recommendations_are_unread_available_and_complete(spark):
         assert len(set(books.values())) == min(10, len(offered - read[u])) == max(books)
         assert set(books.values()) <= offered - read[u]
     assert recs.where("score > 0").count() > recs.count() / 4
+
+
+def test_recommendations_do_not_depend_on_how_similar_books_are_dealt(spark, monkeypatch):
+    src = Sources(spark, sf_dir("sf0.001"))
+
+    def found():
+        recs = learning.recommendations(src.sessions, src.reviews, src.books, src.users)
+        return {(r.user_id, r.rank): (r.book_id, round(r.score, 9)) for r in recs.collect()}
+    whole = found()
+    monkeypatch.setattr(learning, "SHARD", 1000)
+    assert whole and found() == whole
