@@ -69,3 +69,11 @@ def test_recommendations_do_not_depend_on_how_similar_books_are_dealt(spark, mon
     whole = found()
     monkeypatch.setattr(learning, "SHARD", 1000)
     assert whole and found() == whole
+
+
+def test_churn_features_are_computed_once(spark):
+    # made-up features: the label follows x
+    f = spark.range(400).selectExpr("cast(id as string) subscription_id", "cast(id % 7 > 3 as double) label",
+                                    "cast(id % 7 as double) x")
+    files = learning.churn_model(f).inputFiles()
+    assert files and all("churn-features" in name for name in files)
