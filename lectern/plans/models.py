@@ -98,13 +98,22 @@ def _dim_key(dim: DataFrame, id_col: str, sk: str) -> DataFrame:
     return dim.select(id_col, sk)
 
 
+def _with_dim_keys(rows: DataFrame, dim_users_df: DataFrame, dim_books_df: DataFrame) -> DataFrame:
+    """``rows`` with the keys of their users and books; unknown ones get none. A dimension's
+    key is the surrogate key of its id, so the joins only tell which ids are known, and
+    the long keys are not shuffled."""
+    known = {"user_id": dim_users_df, "book_id": dim_books_df}
+    for col, dim in known.items():
+        rows = rows.join(dim.select(col, F.lit(True).alias(f"_{col}")), col, "left")
+    return rows.withColumns({sk: F.when(F.col(f"_{col}"), surrogate_key(col))
+                             for col, sk in (("user_id", "user_sk"), ("book_id", "book_sk"))})
+
+
 def fct_reading_sessions(sessions: DataFrame, dim_users_df: DataFrame,
                          dim_books_df: DataFrame) -> DataFrame:
     """One row per loaded session with user, book and calendar keys and the
     signed duration in minute boundaries."""
-    j = (sessions
-         .join(_dim_key(dim_users_df, "user_id", "user_sk"), "user_id", "left")
-         .join(_dim_key(dim_books_df, "book_id", "book_sk"), "book_id", "left"))
+    j = _with_dim_keys(sessions, dim_users_df, dim_books_df)
     return j.select(
         surrogate_key("session_id").alias("session_sk"),
         "session_id", "book_sk", "user_sk",
@@ -118,9 +127,7 @@ def fct_reading_sessions(sessions: DataFrame, dim_users_df: DataFrame,
 def fct_reviews(reviews: DataFrame, dim_users_df: DataFrame,
                 dim_books_df: DataFrame) -> DataFrame:
     """One row per loaded review with user, book and calendar keys."""
-    j = (reviews
-         .join(_dim_key(dim_users_df, "user_id", "user_sk"), "user_id", "left")
-         .join(_dim_key(dim_books_df, "book_id", "book_sk"), "book_id", "left"))
+    j = _with_dim_keys(reviews, dim_users_df, dim_books_df)
     return j.select(
         surrogate_key("review_id").alias("review_sk"),
         "review_id", "user_sk", "book_sk",

@@ -52,3 +52,10 @@ def test_sorted_tables_have_no_folder_for_each_value(spark, tmp_root):
     store.append("t", df, sorted_by=["day"])
     assert store.read("t").where("day = '2024-03-01'").count() == 2
     assert len(spark.read.parquet(path).inputFiles()) <= 2
+
+
+def test_tables_of_hexadecimal_keys_take_half_their_text(spark, tmp_root):
+    store = TableStore(spark, f"{tmp_root}/wh")
+    path = store.write("t", spark.range(20_000).selectExpr("md5(cast(id as string)) k").coalesce(1))
+    size = sum(os.path.getsize(f"{path}/{n}") for n in os.listdir(path) if n.endswith(".parquet"))
+    assert size < 0.65 * 32 * 20_000
