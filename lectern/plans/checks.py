@@ -180,9 +180,25 @@ def staged(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             for n, sk in STAGED_KEYS.items() if n in tables}
 
 
-def _row_checks(table: str, df: DataFrame) -> DataFrame | None:
-    """Not-null and accepted-value checks of one table in a single pass."""
-    found = [(c, "not_null", F.count_if(F.col(c).isNull()))
+def _perhaps_repeated(tables: dict[str, DataFrame]) -> set[tuple[str, str]]:
+    """The (table, column) pairs among ``UNIQUE`` of which two values have the same hash. In all
+    others no value occurs twice. Only the hashes are shuffled, once for a table: their lowest
+    bits number its columns."""
+    parts = []
+    for t, df in tables.items():
+        if columns := UNIQUE.get(t, "").split():
+            hashes = [F.when(F.col(c).isNotNull(), F.shiftleft(F.xxhash64(c), 3) + i) for i, c in enumerate(columns)]
+            parts.append(df.select(F.explode(F.array(*hashes)).alias("h")).where("h is not null")
+                         .groupBy("h").count().where("count > 1")
+                         .select(F.lit(t).alias("t"), F.expr("cast(h & 7 as int)").alias("i")).distinct())
+    return {(r.t, UNIQUE[r.t].split()[r.i]) for r in q.union_all(parts).collect()} if parts else set()
+
+
+def _row_checks(table: str, df: DataFrame, unique: list[str]) -> DataFrame | None:
+    """Not-null and accepted-value checks of one table in a single pass, with the checks of the
+    columns that are known to be ``unique``."""
+    found = [(c, "unique", F.lit(0).cast("bigint")) for c in unique]
+    found += [(c, "not_null", F.count_if(F.col(c).isNull()))
              for c in f"{UNIQUE.get(table, '')} {NOT_NULL.get(table, '')}".split()]
     found += [(c, "accepted_values", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(values)))
               for (t, c), values in ACCEPTED.items() if t == table]
@@ -200,11 +216,14 @@ def suite(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``tables`` maps names to loaded tables, lookups and built tables; checks on tables that
     are absent are left out. All not-null and accepted-value checks of a table share one
-    aggregation, uniqueness is one grouped count per column, and references are anti joins
-    of per-value counts. Pass stored tables: each is read several times.
+    aggregation. Uniqueness is looked up by hashes first; a column in which two are the same
+    gets a grouped count of its values. References are anti joins of per-value counts. Pass
+    stored tables: each is read several times.
     """
     tables = {**tables, **staged(tables)}
-    rows = [r for t, df in tables.items() if (r := _row_checks(t, df)) is not None]
+    repeated = _perhaps_repeated(tables)
+    rows = [r for t, df in tables.items() if (r := _row_checks(
+        t, df, [c for c in UNIQUE.get(t, "").split() if (t, c) not in repeated])) is not None]
 
     def one(table: str, column: str, check: str, bad: DataFrame, count: str) -> DataFrame:
         return bad.agg(F.coalesce(F.sum(count), F.lit(0)).alias("failures")).select(
@@ -212,7 +231,7 @@ def suite(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(check).alias("check_name"), "failures")
 
     rows += [one(t, c, "unique", q.duplicates(df, c), "occurrences")
-             for t, df in tables.items() for c in UNIQUE.get(t, "").split()]
+             for t, df in tables.items() for c in UNIQUE.get(t, "").split() if (t, c) in repeated]
     rows += [one(child, col, f"relationships:{parent}.{field}",
                  q.orphans(tables[child], col, tables[parent], field), "orphan_rows")
              for child, col, parent, field in REFERENCES if child in tables and parent in tables]

@@ -51,3 +51,9 @@ def test_every_check_runs_on_the_whole_warehouse(spark):
     out = E.dq_suite(spark, sf_dir("sf0.001")).collect()
     assert len(out) == len({tuple(r)[:3] for r in out}) == 242
     assert all(r.failures is not None and r.failures >= 0 for r in out)
+
+
+def test_only_columns_with_repeated_values_are_counted(spark):
+    rows = spark.createDataFrame([("GEN01", "Crime"), ("GEN02", "Crime"), (None, None), (None, None)],
+                                 "genre_id string, genre_name string")
+    assert checks._perhaps_repeated({"genres": rows, "unlisted": rows}) == {("genres", "genre_name")}
