@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern import schemas
+from lectern.config import stored
 from lectern.functions import wall_clock
 from lectern.operators.incremental import after_cursor
-from lectern.plans import refresh
+from lectern.plans import models, refresh
 from lectern.plans.loads import Sources
 from lectern.plans.warehouse import Warehouse
 from lectern.sources.store import TableStore
@@ -73,3 +74,26 @@ def test_cursor_reads_the_same_in_any_time_zone(spark):
     finally:
         os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
         time.tzset()
+
+
+def test_an_increment_is_compared_with_open_rows_only(spark, tmp_root, monkeypatch):
+    sizes = {}
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        sizes[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(refresh, "scratch", counted)
+    src, store = Sources(spark, sf_dir("sf0.001")), TableStore(spark, f"{tmp_root}/open")
+    spec, feed = schemas.FEEDS["reading_sessions"], src.feed("reading_sessions")
+    users, books = models.dim_users(src.users), models.dim_books(src.books, src.authors)
+    for rows in (feed.where(F.col("ended_at") < wall_clock("2024-07-01")), feed):
+        refresh.load_feed(spark, store, rows, spec)
+        refresh.update_fact(store, "fct_reading_sessions", spec,
+                            lambda raw: models.fct_reading_sessions(raw, users, books), "started_at")
+        store.save_cursor("fct_reading_sessions.complete", store.read_cursor(spec.name))
+    fact = store.read("fct_reading_sessions")
+    assert _same(models.fct_reading_sessions(src.sessions, users, books), fact)
+    gaps = fact.where("user_sk is null or book_sk is null").count()
+    assert sizes["fct_reading_sessions-open"] <= gaps + 10 < fact.count()
