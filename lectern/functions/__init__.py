@@ -1,6 +1,6 @@
 """Column expressions shared by the warehouse models."""
 
-from lectern.functions.keys import NULL_KEY_TOKEN, surrogate_key
+from lectern.functions.keys import NULL_KEY_TOKEN, packed_key, surrogate_key, unpacked_key
 from lectern.functions.dates import (
     CALENDAR_END,
     CALENDAR_START,
@@ -25,8 +25,10 @@ __all__ = [
     "exact_money_sum",
     "minute_boundaries",
     "month_start",
+    "packed_key",
     "ratio",
     "round2",
     "surrogate_key",
+    "unpacked_key",
     "wall_clock",
 ]

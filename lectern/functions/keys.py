@@ -25,3 +25,13 @@ def surrogate_key(*cols: Column | str) -> Column:
         return F.md5(_as_text(cols[0]))
     parts = [F.coalesce(_as_text(c), F.lit(NULL_KEY_TOKEN)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def packed_key(key: Column | str) -> Column:
+    """A surrogate key in its 16 bytes instead of 32 characters, to group and shuffle by."""
+    return F.unhex(key)
+
+
+def unpacked_key(packed: Column | str) -> Column:
+    """The surrogate key of ``packed_key``."""
+    return F.lower(F.hex(packed))

@@ -7,9 +7,11 @@ from lectern.functions import (
     calendar_key,
     minute_boundaries,
     month_start,
+    packed_key,
     ratio,
     round2,
     surrogate_key,
+    unpacked_key,
 )
 from lectern.plans import models
 
@@ -59,3 +61,10 @@ def test_calendar_days(spark):
     assert (r.day_of_week_num, r.week_num, r.year, r.is_weekday) == (0, 53, 2021, False)
     r = cal.where(F.col("full_date") == "2024-01-01").collect()[0]
     assert (r.day_of_week_num, r.is_weekday, r.quarter_num) == (1, True, 1)
+
+
+def test_packed_keys_come_back_in_half_the_length(spark):
+    df = spark.createDataFrame([("USR1",), ("",), (None,)], "id string").select(surrogate_key("id").alias("k"))
+    packed = df.select("k", packed_key("k").alias("p")).select("k", "p", unpacked_key("p").alias("back")).collect()
+    assert [r.back for r in packed] == [r.k for r in packed] and packed[2].k is None
+    assert [len(r.p) for r in packed[:2]] == [16, 16]
