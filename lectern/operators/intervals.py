@@ -60,24 +60,38 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
 
 def latest_running(events: DataFrame, periods: DataFrame, key: str, at: str, start: str, end: str,
                    carry: list[str]) -> DataFrame:
-    """Each different row of ``events`` with the columns ``carry`` of the period that runs at its
+    """Each row of ``events`` with the columns ``carry`` of the period that runs at its
     moment ``at`` for its ``key``: the one that started last, then the one with the largest
     ``carry``. A period runs from ``start`` until before ``end``, or for good if that is null.
     Events without a running period, and nulls in ``key``, ``at`` or ``start``, are left out.
 
-    Both sides meet within a key and a calendar year, so that only periods of the event's own
-    time are compared and a busy key is spread over its years.
+    The periods of a key are first cut into stretches in which the same one counts. An event then
+    meets one stretch at most, so the events are neither grouped nor sorted by all their columns.
     """
     last = events.select(F.max(F.year(at))).scalar()
     own = periods.select(F.col(key).alias("_key"), F.col(start).alias("_start"), F.col(end).alias("_end"),
                          F.struct(F.col(start).alias("_start"), *carry).alias("_period"))
-    years = (own.withColumn("_from", F.year("_start"))
-             .withColumn("_to", F.least(F.year("_end"), last)).where("_from <= _to")
-             .withColumn("_year", F.explode(F.sequence("_from", "_to"))))
+    # what counts changes only where a period starts or ends
+    changes = (own.select("_key", F.explode(F.array("_start", "_end")).alias("_from"))
+               .where(F.year("_from") <= last).distinct()
+               .withColumn("_until", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))))
+    stretches = (_running(changes.withColumnRenamed("_key", "_whose"), own, "_whose", "_from", last)
+                 .groupBy(F.col("_whose").alias("_key"), F.col("_from").alias("_start"), F.col("_until").alias("_end"))
+                 .agg(F.max("_period").alias("_period")))
+    return _running(events, stretches, key, at, last).select(
+        *events.columns, *[F.col(f"_period.{c}").alias(c) for c in carry])
+
+
+def _running(events: DataFrame, periods: DataFrame, key: str, at: str, last) -> DataFrame:
+    """Pairs of events and periods (_key, _start, _end) that run at their moment. Both sides meet
+    within a key and a calendar year up to ``last``, so that only periods of the event's own time
+    are compared and a busy key is spread over its years."""
+    years = (periods.withColumn("_first_year", F.year("_start"))
+             .withColumn("_last_year", F.least(F.year("_end"), last)).where("_first_year <= _last_year")
+             .withColumn("_year", F.explode(F.sequence("_first_year", "_last_year"))))
     running = ((F.col(key) == F.col("_key")) & (F.year(at) == F.col("_year"))
                & (F.col("_start") <= F.col(at)) & (F.col("_end").isNull() | (F.col("_end") > F.col(at))))
-    return (events.join(years, running).groupBy(*events.columns).agg(F.max("_period").alias("_period"))
-            .select(*events.columns, *[F.col(f"_period.{c}").alias(c) for c in carry]))
+    return events.join(years, running)
 
 
 def uncovered_days(runs: DataFrame, covers: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from lectern import schemas
+from lectern.operators.intervals import latest_running
 from lectern.plans import billing
 
 DAY = dt.date(2024, 1, 1)
@@ -48,6 +49,18 @@ def test_allowance_follows_the_plan_held_at_the_time(spark):
     assert {tuple(x) for x in got.collect()} == rows and len(rows) > 10
 
 
+def test_events_meet_their_period_without_being_grouped(spark):
+    """Grouping by all columns would sort the joined events, which takes the memory of a task, and
+    would merge equal ones."""
+    at = dt.datetime(2024, 5, 1)
+    events = spark.createDataFrame([("u1", at), ("u1", at), ("u1", at + dt.timedelta(400)), ("u2", at)], "who string, at timestamp_ntz")
+    periods = spark.createDataFrame([("u1", at - dt.timedelta(500), None, "a"), ("u1", at, at + dt.timedelta(1), "b"),
+                                     ("u2", at - dt.timedelta(1), at, "c")],
+                                    "who string, start timestamp_ntz, stop timestamp_ntz, plan string")
+    got = latest_running(events, periods, "who", "at", "start", "stop", ["plan"])
+    assert sorted(tuple(x) for x in got.collect()) == [("u1", at, "b"), ("u1", at, "b"), ("u1", at + dt.timedelta(400), "a")]
+
+
 def test_gaps_equal_counting_day_by_day(spark):
     r = random.Random(6)
     day = lambda most=60: DAY + dt.timedelta(days=r.randint(0, most))
