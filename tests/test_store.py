@@ -26,6 +26,18 @@ def test_versions_segments_and_cursors(spark, tmp_root):
     assert store.create_if_absent("u", df.schema) is True and store.read("u").count() == 0
 
 
+def test_reading_a_known_version_starts_no_job(spark, tmp_root):
+    store, sc = TableStore(spark, f"{tmp_root}/wh"), spark.sparkContext
+    store.write("t", spark.createDataFrame([(1,)], "id int"))
+    store.append("t", spark.createDataFrame([(2,)], "id int"))
+    sc.setJobGroup("only-reading", "")
+    tables = [store.read("t"), TableStore(spark, f"{tmp_root}/wh").read("t")]
+    jobs = len(sc.statusTracker().getJobIdsForGroup("only-reading"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == 2                                # the second store looks into both versions
+    assert all(sorted(r.id for r in t.collect()) == [1, 2] for t in tables)
+
+
 def test_views_follow_their_table(spark, tmp_root):
     store = TableStore(spark, f"{tmp_root}/wh")
     store.write("t", spark.createDataFrame([(1,)], "id int"))
